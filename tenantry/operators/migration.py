@@ -152,10 +152,15 @@ def migrate_tables(ds: Dataset, seed: int = 0) -> Dataset:
 
 
 def count_null_tenants(tables: Dataset) -> dict[str, int]:
-    out = {}
-    for name, df in tables.items():
-        out[name] = df.where(F.col("tenant_id").isNull()).count()
-    return out
+    """NULL tenant_id count per table, computed in one job."""
+    parts = [
+        df.agg(F.count_if(F.col("tenant_id").isNull()).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
 
 
 def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed: int = 0, fail: bool = False) -> Migration:
