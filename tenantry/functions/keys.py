@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantry.session import checkpoint_root
+
 DEFAULT_BUCKETS = 4096
 # Offsets are broadcast; refuse to broadcast more buckets than this.
 MAX_BROADCAST_BUCKETS = 2_000_000
@@ -42,13 +44,16 @@ def consecutive_ids(
     start: int,
     name: str = "new_id",
     bucket: Column | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in the order of ``order_by``.
 
     ``bucket`` must be non-decreasing along ``order_by`` (rows of a lower bucket
     come first). Without it, the first order column must be numeric and is
-    bucketed by :func:`numeric_buckets`.
+    bucketed by :func:`numeric_buckets`. With ``partition_by`` the numbering
+    restarts at ``start`` for every value of those columns (for example per file).
     """
+    parts = list(partition_by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if bucket is None:
         first = order_by[0]
@@ -56,17 +61,21 @@ def consecutive_ids(
             raise ValueError("give a bucket expression when the first order key is not a column name")
         bucket = numeric_buckets(df, first)
     keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").count()
-    n_buckets = counts.count()
-    if n_buckets > MAX_BROADCAST_BUCKETS:
-        raise ValueError(f"{n_buckets} buckets are too many to broadcast; use a coarser bucket")
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keyed.groupBy(*parts, "_bucket").count()
+    running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset")
+        *parts, "_bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
+    # Materialise the small offsets table once (in the shared checkpoint folder),
+    # so the input is scanned once for counting and once for numbering.
+    checkpoint_root(df.sparkSession)
+    offsets = offsets.checkpoint(eager=True)
+    n_buckets = offsets.count()
+    if n_buckets > MAX_BROADCAST_BUCKETS:
+        raise ValueError(f"{n_buckets} buckets are too many to broadcast; use a coarser bucket")
+    within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (
-        keyed.join(F.broadcast(offsets), "_bucket")
+        keyed.join(F.broadcast(offsets), [*parts, "_bucket"])
         .withColumn(name, F.lit(int(start)) + F.col("_offset") + F.row_number().over(within) - F.lit(1))
         .drop("_bucket", "_offset")
     )
