@@ -31,6 +31,18 @@ def distinct_ids(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*cols).dropDuplicates(["id"])
 
 
+def distinct_lines_by_order(lines: DataFrame, *columns: str) -> DataFrame:
+    """Order lines naming an order, one row per line id, hash-partitioned by order id.
+
+    Copies of a line are identical and so share their order id. Partitioning by
+    the order id first lets the de-duplication, and any later join or
+    aggregation on the order, reuse that one shuffle of the largest table
+    instead of shuffling once by line id and again by order id.
+    """
+    cols = list(dict.fromkeys(["id", "orderid", *columns]))
+    return lines.where(F.col("orderid").isNotNull()).select(*cols).repartition("orderid").dropDuplicates(["orderid", "id"])
+
+
 def visible_table(name: str, df: DataFrame) -> DataFrame:
     """``df`` with repeated copies removed when the table allows them."""
     return df.dropDuplicates(["id"]) if name in model.REPEATING_TABLES else df

@@ -153,15 +153,19 @@ PURGE_REFERENCES = [
 ]
 
 
-def purge(ds: Dataset, t: int | None) -> tuple[Dataset, Dataset]:
-    """Split every protected table into (rows tenant t sees, the rest)."""
+def flag_purge(ds: Dataset, t: int | None) -> Dataset:
+    """Every protected table with ``deleted``: whether tenant t sees (and so purges) the row."""
     owned = tenancy.owner_columns(ds)
     tv = tenancy.tenant_value(t)
-    deleted, kept = {}, {}
-    for name in model.PROTECTED_TABLES:
-        hit = F.col("_owner").eqNullSafe(tv) & tv.isNotNull()
-        deleted[name] = owned[name].where(hit).drop("_owner")
-        kept[name] = owned[name].where(~hit).drop("_owner")
+    hit = F.coalesce(F.col("_owner") == tv, F.lit(False))
+    return {name: owned[name].withColumn("deleted", hit).drop("_owner") for name in model.PROTECTED_TABLES}
+
+
+def purge(ds: Dataset, t: int | None) -> tuple[Dataset, Dataset]:
+    """Split every protected table into (rows tenant t sees, the rest)."""
+    flagged = flag_purge(ds, t)
+    deleted = {n: df.where(F.col("deleted")).drop("deleted") for n, df in flagged.items()}
+    kept = {n: df.where(~F.col("deleted")).drop("deleted") for n, df in flagged.items()}
     return deleted, kept
 
 

@@ -117,8 +117,9 @@ def check_restrict_delete(parent: DataFrame, children: dict[str, tuple[DataFrame
 
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """(orderid, line_total): the sum of price over each order's distinct lines."""
-    l = lines.select("id", "orderid", "price").dropDuplicates(["id"])
-    return l.where(F.col("orderid").isNotNull()).groupBy("orderid").agg(F.sum("price").alias("line_total"))
+    from tenantry.functions.columns import distinct_lines_by_order
+
+    return distinct_lines_by_order(lines, "price").groupBy("orderid").agg(F.sum("price").alias("line_total"))
 
 
 def check_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry import model
-from tenantry.functions.columns import distinct_ids, utc_day, utc_month
+from tenantry.functions.columns import distinct_ids, distinct_lines_by_order, utc_day, utc_month
 from tenantry.functions.joins import small
 from tenantry.operators import tenancy
 from tenantry.sources.tables import Dataset
@@ -55,7 +55,7 @@ def recent_orders(orders: DataFrame, shoppers: DataFrame, t: int | None, k: int
     cands = tenancy.scope_via(cands, "customerid", visible_shoppers)
     order = [F.col("ordertimestamp").desc_nulls_first(), F.col("id").asc()]
     top = cands.orderBy(*order).limit(k)
-    names = visible_shoppers.select(F.col("id").alias("_sid"), "firstname", "lastname").dropDuplicates(["_sid"])
+    names = visible_shoppers.select(F.col("id").alias("_sid"), "firstname", "lastname")
     top = top.join(names, top["customerid"] == names["_sid"], "inner")
     return _positioned(top, order).select("position", "id", "firstname", "lastname", "total", "ordertimestamp")
 
@@ -204,7 +204,7 @@ def consistency_scoped(ds: Dataset, t: int | None) -> DataFrame:
 
 def cross_tenant_line_details(lines: DataFrame, orders: DataFrame, articles: DataFrame) -> DataFrame:
     """Each distinct line whose order and article both have a tenant, and the two differ."""
-    l = distinct_ids(lines, "orderid", "articleid")
+    l = distinct_lines_by_order(lines, "articleid")
     o = distinct_ids(orders.where(F.col("tenant_id").isNotNull()), "tenant_id").select(
         F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant")
     )
@@ -325,7 +325,7 @@ def top_articles_by_tenant(lines: DataFrame, orders: DataFrame, k: int = 10) ->
     uses a window limited to k rows, which Spark runs as a partial top-k before
     the shuffle, so a tenant owning most of the data never lands in one task whole.
     """
-    l = distinct_ids(lines.where(F.col("articleid").isNotNull()), "orderid", "articleid", "amount")
+    l = distinct_lines_by_order(lines.where(F.col("articleid").isNotNull()), "articleid", "amount")
     o = distinct_ids(orders.where(F.col("tenant_id").isNotNull()), "tenant_id").select(
         F.col("id").alias("_oid"), "tenant_id"
     )
@@ -346,7 +346,7 @@ def brand_sales_by_tenant(lines: DataFrame, orders: DataFrame, articles: DataFra
     Lines are summed per (order tenant, article) before the article join, which
     removes the hot article from the join keys.
     """
-    l = distinct_ids(lines, "orderid", "articleid", "price")
+    l = distinct_lines_by_order(lines, "articleid", "price")
     o = distinct_ids(orders, "tenant_id").select(F.col("id").alias("_oid"), F.col("tenant_id").alias("tenant_id"))
     per_article = (
         l.join(o, l["orderid"] == o["_oid"])
@@ -359,7 +359,7 @@ def brand_sales_by_tenant(lines: DataFrame, orders: DataFrame, articles: DataFra
     per_brand = j.groupBy("tenant_id", "brand_id").agg(
         F.sum("_lines").cast("bigint").alias("lines"), F.sum("_rev").cast(REVENUE).alias("revenue")
     )
-    b = brands.select(F.col("id").alias("_bid"), F.col("name").alias("brand_name")).dropDuplicates(["_bid"])
+    b = brands.select(F.col("id").alias("_bid"), F.col("name").alias("brand_name"))
     return per_brand.join(b, per_brand["brand_id"] == b["_bid"], "left").select(
         "tenant_id", "brand_id", "brand_name", "lines", "revenue"
     )
@@ -367,7 +367,7 @@ def brand_sales_by_tenant(lines: DataFrame, orders: DataFrame, articles: DataFra
 
 def category_sales_monthly(lines: DataFrame, orders: DataFrame, articles: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly units and line revenue per product category (as stored)."""
-    l = distinct_ids(lines, "orderid", "articleid", "amount", "price")
+    l = distinct_lines_by_order(lines, "articleid", "amount", "price")
     o = distinct_ids(orders.where(F.col("ordertimestamp").isNotNull()), "ordertimestamp").select(
         F.col("id").alias("_oid"), utc_month("ordertimestamp").alias("month")
     )

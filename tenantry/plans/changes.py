@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenantry import model, session
 from tenantry.operators import changes, graph, tenancy
@@ -70,16 +71,23 @@ def scope_update_delete(spark: SparkSession, folder: str, t: int = 1, category:
 
 
 def tenant_purge(spark: SparkSession, folder: str, t: int = 3, out_dir: str | None = None) -> DataFrame:
-    """Delete what tenant t sees from the protected tables into new snapshots, and report."""
+    """Delete what tenant t sees from the protected tables into new snapshots, and report.
+
+    Each table is written once, partitioned by a ``deleted`` flag: the new
+    snapshot is its ``deleted=false`` folder, and the removed rows stay aside in
+    ``deleted=true`` for audit. The report reads the written folders.
+    """
     ds = load_dataset(spark, folder)
     target = _snapshot_dir(spark, "purge", out_dir)
-    deleted, kept = changes.purge(ds, t)
-    for name in model.PROTECTED_TABLES:
-        kept[name].write.mode("overwrite").parquet(table_path(target, name))
-        deleted[name].select("id").write.mode("overwrite").parquet(table_path(target, f"_deleted_{name}"))
-    kept_back = {n: spark.read.parquet(table_path(target, n)) for n in model.PROTECTED_TABLES}
-    deleted_back = {n: spark.read.parquet(table_path(target, f"_deleted_{n}")) for n in model.PROTECTED_TABLES}
-    return changes.purge_report(deleted_back, kept_back)
+    for name, df in changes.flag_purge(ds, t).items():
+        df.write.mode("overwrite").partitionBy("deleted").parquet(table_path(target, name))
+    written = {
+        n: spark.read.schema(T.StructType(model.SCHEMAS[n].fields + [T.StructField("deleted", T.BooleanType())])).parquet(table_path(target, n))
+        for n in model.PROTECTED_TABLES
+    }
+    kept = {n: df.where(~F.col("deleted")).drop("deleted") for n, df in written.items()}
+    deleted = {n: df.where(F.col("deleted")).select("id") for n, df in written.items()}
+    return changes.purge_report(deleted, kept)
 
 
 def delete_closure(spark: SparkSession, folder: str, roots: tuple[int, ...] = (102,)) -> DataFrame:

@@ -46,20 +46,18 @@ def restore_dump_to_tables(spark: SparkSession, folder: str, out_dir: str | None
 
 def export_dataset(ds: dict[str, DataFrame], out_dir: str) -> None:
     """Write each table as text-copy files in its own folder; tenants only when present."""
-    for name, df in ds.items():
-        dump.write_export(df, name, f"{out_dir.rstrip('/')}/{name}")
+    dump.write_exports(ds, out_dir)
 
 
 def export_tables_to_dump(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export all shop tables as text-copy folders and return the data lines written."""
+    """Export all shop tables as text-copy folders and return the data lines written.
+
+    The lines are read back from the files, so the result is what was handed over.
+    """
     ds = load_dataset(spark, folder)
     target = out_dir or f"{session.work_dir(spark, 'export')}/dump"
     export_dataset(ds, target)
-    frames = [df.select(F.lit(name).alias("table_name"), dump.export_lines(df).alias("line")) for name, df in ds.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return dump.read_written_lines(spark, target)
 
 
 def tenant_offboarding_export(spark: SparkSession, folder: str, t: int = 2, out_dir: str | None = None) -> DataFrame:
@@ -71,15 +69,11 @@ def tenant_offboarding_export(spark: SparkSession, folder: str, t: int = 2, out_
     ds = tenancy.scope_dataset(load_dataset(spark, folder), t)
     target = out_dir or f"{session.work_dir(spark, 'offboard')}/dump"
     export_dataset(ds, target)
-    frames = []
-    for name in model.SHOP_TABLES:
-        written = spark.read.text(f"{target}/{name}")
-        n = written.where(~F.col("value").startswith("COPY shop.") & (F.col("value") != F.lit(dump.END_LINE)))
-        frames.append(n.agg(F.count("*").alias("rows_exported")).select(F.lit(name).alias("table_name"), "rows_exported"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    counts = dump.read_written_lines(spark, target).groupBy("table_name").agg(F.count("*").alias("rows_exported"))
+    names = spark.createDataFrame([(n,) for n in model.SHOP_TABLES], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("rows_exported", F.lit(0)).cast("bigint").alias("rows_exported")
+    )
 
 
 def _file_line_bucket():

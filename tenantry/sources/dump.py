@@ -276,7 +276,9 @@ def field_text(c: Column, dtype: T.DataType) -> Column:
     """One column in the export's text form (NULL stays NULL)."""
     if isinstance(dtype, T.DecimalType) and dtype.scale == 2 and dtype.precision == 19:
         sign = F.when(c < 0, F.lit("-$")).otherwise(F.lit("$"))
-        return F.concat(sign, F.format_number(F.abs(c), 2))
+        # Amounts below 1,000 need no grouping: a plain cast avoids the number formatter.
+        digits = F.when(F.abs(c) < 1000, F.abs(c).cast("string")).otherwise(F.format_number(F.abs(c), 2))
+        return F.concat(sign, digits)
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("t")).when(~c, F.lit("f"))
     if isinstance(dtype, T.DateType):
@@ -290,46 +292,85 @@ def field_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def export_lines(df: DataFrame) -> Column:
-    """The data line of each row: escaped fields joined by tabs, NULL as ``\\N``."""
-    parts = [
-        F.coalesce(escape(field_text(F.col(f"`{f.name}`"), f.dataType)), F.lit(NULL_FIELD)) for f in df.schema.fields
-    ]
+def _needs_escape(dtype: T.DataType) -> bool:
+    """Only text (and the backslash of binary's hex form) needs escaping; other types print none."""
+    return isinstance(dtype, (T.StringType, T.BinaryType))
+
+
+def line_of(fields: list[T.StructField], prefix: str = "") -> Column:
+    """The data line of a row: fields joined by tabs, text escaped, NULL as ``\\N``."""
+    parts = []
+    for f in fields:
+        text = field_text(F.col(f"{prefix}`{f.name}`"), f.dataType)
+        if _needs_escape(f.dataType):
+            text = escape(text)
+        parts.append(F.coalesce(text, F.lit(NULL_FIELD)))
     return F.concat_ws("\t", *parts)
 
 
+def export_lines(df: DataFrame) -> Column:
+    """The data line of each row of ``df``."""
+    return line_of(df.schema.fields)
+
+
 def header_line(name: str, columns: list[str]) -> str:
     table = f'"{name}"' if name == "order" else name
     return f"COPY shop.{table} ({', '.join(columns)}) FROM stdin;"
 
 
-def framed_lines(df: DataFrame, name: str, parts: int | None = None) -> DataFrame:
-    """The lines of ``df``'s export, laid out so that every output partition holds whole blocks.
+TABLE_COLUMN = "table_name"
 
-    Data lines are spread over ``parts`` groups; each group gets its own header
-    and terminator row, and the rows are repartitioned by group and sorted
-    within each partition as (group, header/data/terminator). A partition may
-    hold several groups, which is still a sequence of complete blocks; a group
-    without data gives an empty block.
-    """
-    spark = df.sparkSession
-    n = parts or max(1, df.rdd.getNumPartitions())
-    header = header_line(name, df.columns)
-    data = df.select(
-        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n)).alias("_g"),
+
+def _data_lines(df: DataFrame, name: str, groups: int) -> DataFrame:
+    """(table_name, _g, _o, value): a table's data lines spread over ``groups`` blocks."""
+    return df.select(
+        F.lit(name).alias(TABLE_COLUMN),
+        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(groups)).alias("_g"),
         F.lit(1).alias("_o"),
         export_lines(df).alias("value"),
     )
-    groups = spark.range(n).select(F.col("id").alias("_g"))
-    marks = groups.select("_g", F.lit(0).alias("_o"), F.lit(header).alias("value")).unionByName(
-        groups.select("_g", F.lit(2).alias("_o"), F.lit(END_LINE).alias("value"))
+
+
+def _block_marks(spark: SparkSession, headers: dict[str, str], groups: int) -> DataFrame:
+    """One header (``_o`` 0) and one terminator (``_o`` 2) per table and block, from one small task."""
+    marks = [F.struct(F.lit(t).alias("t"), F.lit(0).alias("o"), F.lit(h).alias("v")) for t, h in headers.items()]
+    marks += [F.struct(F.lit(t).alias("t"), F.lit(2).alias("o"), F.lit(END_LINE).alias("v")) for t in headers]
+    return spark.range(0, groups, 1, 1).select(F.col("id").alias("_g"), F.explode(F.array(*marks)).alias("m")).select(
+        F.col("m.t").alias(TABLE_COLUMN), "_g", F.col("m.o").alias("_o"), F.col("m.v").alias("value")
     )
-    return data.unionByName(marks).repartition(n, "_g").sortWithinPartitions("_g", "_o")
 
 
-def write_export(df: DataFrame, name: str, path: str, parts: int | None = None) -> None:
-    """Write one table as text-copy files; every file is a sequence of complete blocks."""
-    framed_lines(df, name, parts).select("value").write.mode("overwrite").text(path)
+def write_exports(ds: dict[str, DataFrame], path: str) -> None:
+    """Write every table as text-copy files, one folder per table, in one job.
+
+    Each table's lines are spread over as many blocks as the job has shuffle
+    partitions (at least the default parallelism), so the block count follows
+    the cluster's sizing; every block gets its own header and terminator (a
+    block may be empty, which restores to nothing). Rows are shuffled
+    by (table, block) and sorted within each task as (table, block, header /
+    data / terminator), so every file Spark writes under
+    ``<path>/table_name=<table>/`` is a sequence of complete blocks. Lines are
+    built by JVM expressions where the rows are read.
+    """
+    spark = next(iter(ds.values())).sparkSession
+    n = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    union = _block_marks(spark, {name: header_line(name, df.columns) for name, df in ds.items()}, n)
+    for name, df in ds.items():
+        union = union.unionByName(_data_lines(df, name, n))
+    framed = union.repartition(n, TABLE_COLUMN, "_g").sortWithinPartitions(TABLE_COLUMN, "_g", "_o")
+    framed.select(TABLE_COLUMN, "value").write.mode("overwrite").partitionBy(TABLE_COLUMN).text(path)
+
+
+def table_folder(path: str, name: str) -> str:
+    """The folder :func:`write_exports` writes one table's files into."""
+    return f"{path.rstrip('/')}/{TABLE_COLUMN}={name}"
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(table_name, line): the data lines of the files :func:`write_exports` wrote."""
+    lines = spark.read.schema("value string, table_name string").text(path)
+    header = F.col("value").startswith("COPY shop.") & ~F.col("value").contains("\t")
+    return lines.where(~header & (F.col("value") != F.lit(END_LINE))).select(TABLE_COLUMN, F.col("value").alias("line"))
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

@@ -99,13 +99,15 @@ def test_export_restore_round_trip(spark, odd):
     out = tempfile.mkdtemp(prefix="export-")
     jobs.export_dataset(ds, out)
     for name in model.SHOP_TABLES:
-        files = [f for f in os.listdir(os.path.join(out, name)) if f.startswith("part-")]
+        folder = dump.table_folder(out, name)
+        files = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert files, name
         for f in files:
-            with open(os.path.join(out, name, f), encoding="utf-8") as fh:
+            with open(os.path.join(folder, f), encoding="utf-8") as fh:
                 content = fh.read().split("\n")
             assert content[0].startswith("COPY shop."), (name, f)
             assert content[-2] == "\\.", (name, f)
-    lines = dump.read_export_files(spark, out + "/*")
+    lines = dump.read_export_files(spark, out + "/*/*")
     tables, rejects, _ = dump.restore(lines)
     assert rejects.count() == 0
     for name in model.SHOP_TABLES:
