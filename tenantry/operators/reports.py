@@ -233,18 +233,7 @@ def isolation_test_suite(ds: Dataset, extra_viewers: tuple[int | None, ...] = (N
     counts per (owner, own tenant); the viewers are then matched against those
     few rows. Viewers not in ``tenants`` (no tenant, unknown ids) see nothing.
     """
-    owned = tenancy.owner_columns(ds)
-    parts = []
-    for name in model.PROTECTED_TABLES:
-        df = owned[name]
-        own = F.col("tenant_id") if "tenant_id" in ds[name].columns else F.lit(None).cast("int")
-        parts.append(
-            df.where(F.col("_owner").isNotNull())
-            .groupBy(F.col("_owner").alias("_viewer"), own.alias("_own"))
-            .agg(F.count("*").alias("_n"))
-            .select(F.lit(name).alias("table_name"), "_viewer", "_own", "_n")
-        )
-    counts = _union(parts)
+    counts = owner_counts(ds)
     known = ds["tenants"].select(F.col("id").alias("viewer"), F.lit(True).alias("_known"))
     extra = ds["tenants"].sparkSession.createDataFrame(
         [(v,) for v in extra_viewers], "viewer int"
@@ -277,23 +266,53 @@ def scope_summary(ds: Dataset, t: int | None) -> DataFrame:
     )
 
 
+def owner_counts(ds: Dataset) -> DataFrame:
+    """(table_name, _viewer, _own, _n): stored rows per protected table, owning tenant and own tenant_id.
+
+    Every table is labelled with its owner in one pass of joins and reduced to a
+    handful of rows, so checks over many viewers never rescan the data per viewer.
+    """
+    owned = tenancy.owner_columns(ds)
+    parts = []
+    for name in model.PROTECTED_TABLES:
+        own = F.col("tenant_id") if "tenant_id" in ds[name].columns else F.lit(None).cast("int")
+        parts.append(
+            owned[name].where(F.col("_owner").isNotNull())
+            .groupBy(F.col("_owner").alias("_viewer"), own.alias("_own"))
+            .agg(F.count("*").alias("_n"))
+            .select(F.lit(name).alias("table_name"), "_viewer", "_own", "_n")
+        )
+    return _union(parts)
+
+
+def resolve_settings(settings: DataFrame, tenants: DataFrame) -> DataFrame:
+    """(setting, viewer): the tenant a text setting names, NULL unless it is digits naming a tenant."""
+    ids = small(tenants.select(F.col("id").alias("_tid")).distinct())
+    cand = settings.withColumn(
+        "_t", F.when(F.col("setting").rlike("^[0-9]+$"), F.col("setting").try_cast("int"))
+    )
+    return cand.join(ids, cand["_t"] == ids["_tid"], "left").select("setting", F.col("_tid").alias("viewer"))
+
+
 def scope_no_context(ds: Dataset, settings: tuple[str | None, ...] = (None, "", "x", "99", "1")) -> DataFrame:
     """Visible rows per table for several text tenant settings.
 
     A setting counts only if it is digits naming an id in ``tenants``; anything
     else hides every protected table while the shared tables stay complete.
     """
-    frames = []
-    for s in settings:
-        t = tenancy.known_tenant(ds["tenants"], tenancy.parse_setting(s))
-        scoped = tenancy.scope_dataset(ds, t)
-        for n in model.SHOP_TABLES:
-            frames.append(
-                scoped[n].agg(F.count("*").alias("visible_rows")).select(
-                    F.lit(s).cast("string").alias("setting"), F.lit(n).alias("table_name"), "visible_rows"
-                )
-            )
-    return _union(frames)
+    spark = ds["tenants"].sparkSession
+    resolved = resolve_settings(spark.createDataFrame([(x,) for x in settings], "setting string"), ds["tenants"])
+    tables = F.explode(F.array(*[F.lit(n) for n in model.PROTECTED_TABLES])).alias("table_name")
+    grid = resolved.select("setting", "viewer", tables)
+    counts = owner_counts(ds).groupBy("table_name", "_viewer").agg(F.sum("_n").alias("_n"))
+    protected = grid.join(
+        counts, (grid["table_name"] == counts["table_name"]) & (grid["viewer"] == counts["_viewer"]), "left"
+    ).select("setting", grid["table_name"], F.coalesce("_n", F.lit(0)).cast("bigint").alias("visible_rows"))
+    shared = _union([ds[n].agg(F.count("*").alias("visible_rows")).select(F.lit(n).alias("table_name"), "visible_rows") for n in model.SHARED_TABLES])
+    shared = resolved.select(
+        "setting", F.explode(F.array(*[F.lit(n) for n in model.SHARED_TABLES])).alias("table_name")
+    ).join(small(shared, len(model.SHARED_TABLES)), "table_name")
+    return protected.unionByName(shared.select("setting", "table_name", "visible_rows"))
 
 
 # Sales analytics -----------------------------------------------------------------
