@@ -411,3 +411,60 @@ def out_of_stock_articles(articles: DataFrame, products: DataFrame, stock: DataF
     totals = stock.groupBy(F.col("articleid").alias("_aid")).agg(F.sum("count").cast("bigint").alias("stock_total"))
     j = cands.join(totals, cands["id"] == totals["_aid"], "left")
     return j.where(F.col("stock_total").isNull() | (F.col("stock_total") <= 0)).select("id", "productid", "stock_total")
+
+
+def stock_value_by_tenant(stock: DataFrame, articles: DataFrame, products: DataFrame) -> DataFrame:
+    """Units on hand and their value at the current price, per tenant of the article's product.
+
+    Stock is summed per article before the joins; the current price is the
+    reduced price when set, else the original price. Articles without a product
+    count under a NULL tenant; negative counts are kept as stored.
+    """
+    per_article = stock.where(F.col("articleid").isNotNull()).groupBy(F.col("articleid").alias("_aid")).agg(
+        F.sum("count").alias("_units")
+    )
+    a = articles.select(F.col("id").alias("_aid"), "productid", F.coalesce("reducedprice", "originalprice").alias("_price"))
+    p = products.select(F.col("id").alias("_pid"), "tenant_id")
+    j = per_article.join(a, "_aid").join(p, F.col("productid") == p["_pid"], "left")
+    return j.groupBy("tenant_id").agg(
+        F.count("*").alias("articles"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum(F.col("_units") * F.col("_price")).cast("decimal(38,2)").alias("stock_value"),
+    )
+
+
+def tenant_churn_monthly(orders: DataFrame, quiet_days: int = 90) -> DataFrame:
+    """Per tenant and month: shoppers whose last order fell in that month and who then stayed
+    away for ``quiet_days`` before the newest order in the data.
+
+    Orders count once per id; shoppers are tracked per (tenant, customer).
+    """
+    o = distinct_ids(
+        orders.where(F.col("tenant_id").isNotNull() & F.col("customerid").isNotNull() & F.col("ordertimestamp").isNotNull()),
+        "tenant_id", "customerid", "ordertimestamp",
+    )
+    horizon = o.agg(F.max("ordertimestamp")).first()[0]
+    if horizon is None:
+        return o.sparkSession.createDataFrame([], "tenant_id int, month date, churned bigint")
+    last = o.groupBy("tenant_id", "customerid").agg(F.max("ordertimestamp").alias("_last"))
+    cutoff = F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {int(quiet_days)} DAYS")
+    return (
+        last.where(F.col("_last") < cutoff)
+        .groupBy("tenant_id", utc_month("_last").alias("month"))
+        .agg(F.count("*").alias("churned"))
+    )
+
+
+def revenue_rollup(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per tenant and month with subtotals per tenant and a grand total.
+
+    ``level`` names the grouping: 'month', 'tenant' or 'all'. Orders count once per id.
+    """
+    o = distinct_ids(
+        orders.where(F.col("tenant_id").isNotNull() & F.col("ordertimestamp").isNotNull()), "tenant_id", "ordertimestamp", "total"
+    ).withColumn("month", utc_month("ordertimestamp"))
+    r = o.rollup("tenant_id", "month").agg(
+        F.count("*").alias("orders"), F.sum("total").cast(REVENUE).alias("revenue"), F.grouping_id().alias("_gid")
+    )
+    level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "tenant").otherwise("all")
+    return r.select(level.alias("level"), "tenant_id", "month", "orders", "revenue")

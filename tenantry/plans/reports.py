@@ -185,3 +185,16 @@ def tenant_demo_session(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stock_value_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder, "stock", "articles", "products")
+    return reports.stock_value_by_tenant(ds["stock"], ds["articles"], ds["products"])
+
+
+def tenant_churn_monthly(spark: SparkSession, folder: str, quiet_days: int = 90) -> DataFrame:
+    return reports.tenant_churn_monthly(read_table(spark, folder, "shop_orders"), quiet_days)
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_rollup(read_table(spark, folder, "shop_orders"))

@@ -36,6 +36,9 @@ CASES = [
     ("scope_order_positions", jobs.scope_order_positions, sql.SCOPE_ORDER_POSITIONS),
     ("scope_dataset", jobs.scope_dataset, sql.SCOPE_DATASET),
     ("scope_no_context", jobs.scope_no_context, sql.SCOPE_NO_CONTEXT),
+    ("stock_value_by_tenant", jobs.stock_value_by_tenant, sql.STOCK_VALUE_BY_TENANT),
+    ("tenant_churn_monthly", jobs.tenant_churn_monthly, sql.TENANT_CHURN_MONTHLY),
+    ("revenue_rollup", jobs.revenue_rollup, sql.REVENUE_ROLLUP),
 ]
 
 
