@@ -468,3 +468,42 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "tenant").otherwise("all")
     return r.select(level.alias("level"), "tenant_id", "month", "orders", "revenue")
+
+
+def _top_per_tenant(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first k rows of every tenant in ``order``, numbered 1..k as ``position``.
+
+    The limited window runs as a partial top-k in each task before the shuffle,
+    so a tenant owning most rows never reaches one task whole.
+    """
+    w = Window.partitionBy("tenant_id").orderBy(*order)
+    return df.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
+
+
+def customer_listings(shoppers: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`customer_listing` for every tenant at once."""
+    order = [F.col("lastname").asc_nulls_last(), F.col("firstname").asc_nulls_last(), F.col("id").asc()]
+    s = shoppers.where(F.col("tenant_id").isNotNull()).select("id", "firstname", "lastname", "email", "tenant_id")
+    return _top_per_tenant(s, order, k)
+
+
+def recent_orders_all(orders: DataFrame, shoppers: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`recent_orders` for every tenant at once: orders whose shopper is the order's tenant's."""
+    s = shoppers.where(F.col("tenant_id").isNotNull()).select(
+        F.col("id").alias("_sid"), F.col("tenant_id").alias("_stenant"), "firstname", "lastname"
+    )
+    o = distinct_ids(orders.where(F.col("tenant_id").isNotNull()), "tenant_id", "customerid", "total", "ordertimestamp")
+    j = o.join(s, (o["customerid"] == s["_sid"]) & (o["tenant_id"] == s["_stenant"]))
+    order = [F.col("ordertimestamp").desc_nulls_first(), F.col("id").asc()]
+    return _top_per_tenant(j, order, k).select("tenant_id", "position", "id", "firstname", "lastname", "total", "ordertimestamp")
+
+
+def product_listings(products: DataFrame, brands: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`product_listing` for every tenant at once; the brand name only when it is the same tenant's."""
+    p = products.where(F.col("tenant_id").isNotNull()).select("id", "name", "category", "labelid", "tenant_id")
+    top = _top_per_tenant(p, [F.col("name").asc_nulls_last(), F.col("id").asc()], k)
+    b = brands.where(F.col("tenant_id").isNotNull()).select(
+        F.col("id").alias("_bid"), F.col("tenant_id").alias("_btenant"), F.col("name").alias("label_name")
+    )
+    j = top.join(b, (top["labelid"] == b["_bid"]) & (top["tenant_id"] == b["_btenant"]), "left")
+    return j.select("tenant_id", "position", "id", "name", "category", "label_name")

@@ -153,38 +153,40 @@ def scope_no_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tenant_demo_session(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The demonstration session as one result: per tenant, its customer, order and product
-    listings; then revenue by tenant and the first tenant's visible counts.
+    """The demonstration session as one result: for every tenant its customer, order and
+    product listings; then revenue by tenant and the first tenant's visible counts.
 
-    Each part is a column set of its own, so the parts are stacked as
+    The listings of all tenants come from windows limited to k rows per tenant,
+    so the session is one plan however many tenants there are. The parts have
+    different columns, so they are stacked as
     (section, tenant_id, position, id, label, amount) rows.
     """
     ds = _ds(spark, folder)
-    tenant_ids = [r.id for r in ds["tenants"].select("id").orderBy("id").collect()]
-    parts = []
-    for t in tenant_ids:
-        c = reports.customer_listing(ds["shoppers"], t, k)
-        parts.append(c.select(F.lit("customers").alias("section"), F.lit(t).alias("tenant_id"), "position", "id",
-                              F.concat_ws(" ", "firstname", "lastname").alias("label"), F.lit(None).cast("decimal(38,2)").alias("amount")))
-        o = reports.recent_orders(ds["shop_orders"], ds["shoppers"], t, k)
-        parts.append(o.select(F.lit("orders").alias("section"), F.lit(t).alias("tenant_id"), "position", "id",
-                              F.concat_ws(" ", "firstname", "lastname").alias("label"), F.col("total").cast("decimal(38,2)").alias("amount")))
-        p = reports.product_listing(ds["products"], ds["brands"], t, k)
-        parts.append(p.select(F.lit("products").alias("section"), F.lit(t).alias("tenant_id"), "position", "id",
-                              F.concat_ws(" / ", "name", "label_name").alias("label"), F.lit(None).cast("decimal(38,2)").alias("amount")))
-    r = reports.revenue_by_tenant(ds["tenants"], ds["shoppers"], ds["shop_orders"])
-    parts.append(r.select(F.lit("revenue").alias("section"), "tenant_id", F.lit(None).cast("int").alias("position"),
-                          F.col("total_orders").alias("id"), F.col("tenant_name").alias("label"),
-                          F.col("total_revenue").cast("decimal(38,2)").alias("amount")))
-    first = tenant_ids[0] if tenant_ids else None
-    v = reports.visible_row_counts(ds, first)
-    parts.append(v.select(F.lit("visible_counts").alias("section"), F.lit(first).cast("int").alias("tenant_id"),
-                          F.lit(None).cast("int").alias("position"), F.col("count").alias("id"),
-                          F.col("table_name").alias("label"), F.lit(None).cast("decimal(38,2)").alias("amount")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    none = F.lit(None).cast("decimal(38,2)")
+    customers = reports.customer_listings(ds["shoppers"], k).select(
+        F.lit("customers").alias("section"), "tenant_id", "position", "id",
+        F.concat_ws(" ", "firstname", "lastname").alias("label"), none.alias("amount"),
+    )
+    orders = reports.recent_orders_all(ds["shop_orders"], ds["shoppers"], k).select(
+        F.lit("orders").alias("section"), "tenant_id", "position", "id",
+        F.concat_ws(" ", "firstname", "lastname").alias("label"), F.col("total").cast("decimal(38,2)").alias("amount"),
+    )
+    products = reports.product_listings(ds["products"], ds["brands"], k).select(
+        F.lit("products").alias("section"), "tenant_id", "position", "id",
+        F.concat_ws(" / ", "name", "label_name").alias("label"), none.alias("amount"),
+    )
+    known = ds["tenants"].select(F.col("id").alias("tenant_id"))
+    listings = customers.unionByName(orders).unionByName(products).join(known, "tenant_id", "left_semi")
+    r = reports.revenue_by_tenant(ds["tenants"], ds["shoppers"], ds["shop_orders"]).select(
+        F.lit("revenue").alias("section"), "tenant_id", F.lit(None).cast("int").alias("position"),
+        F.col("total_orders").alias("id"), F.col("tenant_name").alias("label"), F.col("total_revenue").cast("decimal(38,2)").alias("amount"),
+    )
+    first = ds["tenants"].agg(F.min("id")).first()[0]
+    v = reports.visible_row_counts(ds, first).select(
+        F.lit("visible_counts").alias("section"), F.lit(first).cast("int").alias("tenant_id"), F.lit(None).cast("int").alias("position"),
+        F.col("count").alias("id"), F.col("table_name").alias("label"), none.alias("amount"),
+    )
+    return listings.unionByName(r).unionByName(v)
 
 
 def stock_value_by_tenant(spark: SparkSession, folder: str) -> DataFrame:

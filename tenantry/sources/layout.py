@@ -6,8 +6,8 @@ partition). Writes go to a fresh folder, which is only made visible by its
 ``_SUCCESS`` marker; a restarted write replaces the whole folder, so no partial
 or doubled output survives.
 
-With very many tenants the folder count grows with them; ``buckets`` switches
-to bucketing by tenant inside a sorted layout instead.
+With very many tenants the folder count grows with them; then bucketing the
+tables by tenant_id (``bucketBy``) inside a sorted layout is the better choice.
 """
 
 from __future__ import annotations
@@ -18,23 +18,36 @@ from pyspark.sql import functions as F
 from tenantry.sources.tables import Dataset, table_path
 
 
-def write_by_tenant(df: DataFrame, path: str, files_per_tenant: int | None = None) -> None:
+# Rows per written file; a tenant gets as many files (and write tasks) as its size needs.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_by_tenant(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` laid out by tenant_id; rows of one tenant share a folder.
 
-    Rows are repartitioned by tenant (and a hash of id, to split a tenant that
-    owns most rows over ``files_per_tenant`` files) so each task writes few folders.
+    Rows are counted per tenant first (a small table, one row per tenant);
+    each tenant is then split over ceil(rows / rows_per_file) slices by a hash
+    of the row, and the data is repartitioned by (tenant, slice). A tenant that
+    owns a third of all rows is written by many tasks, a small tenant by one.
     """
-    if files_per_tenant:
-        salt = F.pmod(F.xxhash64("id"), F.lit(files_per_tenant))
-        df = df.repartition("tenant_id", salt)
-    df.write.mode("overwrite").partitionBy("tenant_id").parquet(path)
+    sizes = df.groupBy("tenant_id").agg(F.count("*").alias("_rows"))
+    slices = sizes.select(
+        "tenant_id", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("long").alias("_slices")
+    )
+    n_tenants = slices.count()
+    if n_tenants <= 1_000_000:
+        slices = F.broadcast(slices)
+    keyed = df.join(slices, df["tenant_id"].eqNullSafe(slices["tenant_id"]), "left").drop(slices["tenant_id"])
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_slices"))
+    keyed = keyed.repartition("tenant_id", salt).drop("_slices")
+    keyed.write.mode("overwrite").partitionBy("tenant_id").parquet(path)
 
 
-def write_layout(ds: Dataset, folder: str, files_per_tenant: int | None = 8) -> dict[str, str]:
+def write_layout(ds: Dataset, folder: str, rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
     paths = {}
     for name, df in ds.items():
         path = table_path(folder, name)
-        write_by_tenant(df, path, files_per_tenant)
+        write_by_tenant(df, path, rows_per_file)
         paths[name] = path
     return paths
 
