@@ -77,3 +77,28 @@ FROM e WHERE email IS NOT NULL AND email <> ''
 GROUP BY 1 HAVING count(DISTINCT id) >= 2
 """
 
+
+
+def _integrity_audit() -> str:
+    parts = []
+    for t, c in [(t, "id") for t in model.SHOP_TABLES] + model.UNIQUE_COLUMNS:
+        parts.append(
+            f"SELECT 'unique' AS check_name, '{t}' AS table_name, '{c}' AS column_name, count(*) AS violations "
+            f"FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+        )
+    for child, col, parent in model.FOREIGN_KEYS:
+        parts.append(
+            f"SELECT 'foreign_key', '{child}', '{col}', count(*) FROM (SELECT DISTINCT * FROM {child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL))"
+        )
+    for t, c in model.REQUIRED_AFTER_MIGRATION:
+        if c != "id":
+            parts.append(f"SELECT 'not_null', '{t}', '{c}', count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {c} IS NULL")
+    for t, c, values in model.ENUM_COLUMNS:
+        listed = ", ".join(repr(v) for v in values)
+        parts.append(f"SELECT 'enum', '{t}', '{c}', count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})")
+    parts.append("SELECT 'order_total', 'shop_orders', 'total', count(*) FROM (" + CHECK_ORDER_TOTALS + ")")
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE violations > 0"
+
+
+INTEGRITY_AUDIT = _integrity_audit()

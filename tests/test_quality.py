@@ -21,6 +21,7 @@ CASES = [
     ("check_article_prices", jobs.check_article_prices, sql.CHECK_ARTICLE_PRICES),
     ("size_range_lookup", jobs.size_range_lookup, sql.SIZE_RANGE_LOOKUP),
     ("duplicate_emails", jobs.duplicate_emails, sql.DUPLICATE_EMAILS),
+    ("integrity_audit", jobs.integrity_audit, sql.INTEGRITY_AUDIT),
 ]
 
 
