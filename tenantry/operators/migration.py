@@ -166,18 +166,30 @@ def count_null_tenants(tables: Dataset) -> dict[str, int]:
 def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed: int = 0, fail: bool = False) -> Migration:
     """Run the migration, stage the result, and write it only if no tenant is NULL.
 
-    The five migrated tables are written once to ``staging`` (a scratch folder in
-    the shared checkpoint area), which cuts the long lineage; the gate and the
-    reports read the staged copy. Only when every tenant is filled are they
-    copied to ``out_dir``. The input is never modified.
+    Each migrated table is written to ``staging`` (a scratch folder in the
+    shared checkpoint area) as soon as it is computed, and later steps read the
+    staged copy: articles read the staged products, the conflict step the staged
+    articles, orders the staged shoppers. Every step thus runs once and the
+    lineage stays short. Only when every tenant is filled are the tables copied
+    to ``out_dir``. The input is never modified.
     """
     from tenantry.sources.tables import table_path
 
-    tables = migrate_tables(ds, seed)
-    staged: Dataset = {}
-    for name, df in tables.items():
+    spark = ds["tenants"].sparkSession
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(table_path(staging, name))
-        staged[name] = df.sparkSession.read.parquet(table_path(staging, name))
+        return spark.read.schema(df.schema).parquet(table_path(staging, name))
+
+    tenants = ds["tenants"]
+    staged: Dataset = {}
+    staged["brands"] = stage("brands", assign_random_tenant(ds["brands"], tenants, seed, per_row=True))
+    staged["products"] = stage("products", assign_modulo(ds["products"], 3))
+    staged["articles"] = stage("articles", inherit_article_tenant(ds["articles"], staged["products"]))
+    dealt = assign_round_robin(ds["shoppers"], tenants)
+    conflicts = order_tenant_conflicts(ds["shop_orders"], ds["order_positions"], staged["articles"])
+    staged["shoppers"] = stage("shoppers", reassign_customers(dealt, conflicts).drop("changed"))
+    staged["shop_orders"] = stage("shop_orders", inherit_order_tenant(ds["shop_orders"], staged["shoppers"]))
     nulls = count_null_tenants(staged)
     ok = all(v == 0 for v in nulls.values())
     if not ok and fail:
