@@ -42,8 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             return current
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tenantry_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
+        return root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
