@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at runtime,
 # coalesces small shuffle partitions and splits skewed join partitions, which the
 # shop data needs (one article sits on about a tenth of all order lines).
+# Streaming state (every line id seen, open join state) lives in RocksDB on
+# local disk rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
