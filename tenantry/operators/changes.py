@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantry import model
 from tenantry.functions import keys
+from tenantry.functions.joins import skew_safe_join
 from tenantry.operators import tenancy
 from tenantry.sources.tables import Dataset
 
@@ -63,7 +64,7 @@ def update_from(target: DataFrame, source: DataFrame, on: tuple[str, str], set_c
     """
     t_col, s_key = on
     src = source.select(F.col(s_key).alias("_skey"), *[F.col(s).alias(f"_src_{t}") for t, s in set_cols.items()]).dropDuplicates(["_skey"])
-    j = target.join(src, target[t_col] == src["_skey"], "left")
+    j = skew_safe_join(target, src, t_col, "_skey", "left")
     cond = F.col("_skey").isNotNull()
     if where is not None:
         cond = cond & where

@@ -74,7 +74,7 @@ def inherit_tenant(child: DataFrame, fk: str, parent: DataFrame) -> DataFrame:
     repeat a child. Orphans and children of unassigned parents stay NULL.
     """
     p = parent.select(F.col("id").alias("_pid"), F.col("tenant_id").alias("_ptenant")).dropDuplicates(["_pid"])
-    out = child.join(p, child[fk] == p["_pid"], "left")
+    out = joins.skew_safe_join(child, p, fk, "_pid", "left")
     return out.withColumn("tenant_id", F.coalesce(F.col("tenant_id"), F.col("_ptenant"))).select(*child.columns)
 
 
@@ -100,7 +100,7 @@ def order_tenant_conflicts(orders: DataFrame, lines: DataFrame, articles: DataFr
     )
     a = articles.select(F.col("id").alias("_aid"), F.col("tenant_id").alias("_atenant"))
     l = lines.select("orderid", "articleid")
-    joined = o.join(l, o["order_id"] == l["orderid"]).join(a, F.col("articleid") == a["_aid"])
+    joined = joins.skew_safe_join(o.join(l, o["order_id"] == l["orderid"]), a, "articleid", "_aid")
     return joined.groupBy("order_id", "customerid").agg(
         F.countDistinct("_atenant").alias("tenant_count"),
         F.min("_atenant").cast("int").alias("primary_tenant_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantry import model
-from tenantry.functions.joins import small
+from tenantry.functions.joins import skew_safe_join, small
 from tenantry.sources.tables import Dataset
 
 
@@ -53,7 +53,7 @@ def dangling_rows(ds: Dataset, child: str, column: str, parent: str) -> DataFram
     """Child rows (id, value) whose non-NULL ``column`` names no parent id."""
     c = ds[child].where(F.col(column).isNotNull()).select("id", F.col(column).cast("long").alias("value"))
     p = _parent_ids(ds, parent)
-    return c.join(p, c["value"] == p["_pid"], "left_anti")
+    return skew_safe_join(c, p, "value", "_pid", "left_anti")
 
 
 def check_foreign_keys(ds: Dataset, keys: list[tuple[str, str, str]] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantry import model
 from tenantry.functions.columns import distinct_ids, distinct_lines_by_order, utc_day, utc_month
-from tenantry.functions.joins import small
+from tenantry.functions.joins import skew_safe_join, small
 from tenantry.operators import tenancy
 from tenantry.sources.tables import Dataset
 
@@ -209,7 +209,7 @@ def cross_tenant_line_details(lines: DataFrame, orders: DataFrame, articles: Dat
         F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant")
     )
     a = articles.where(F.col("tenant_id").isNotNull()).select(F.col("id").alias("_aid"), F.col("tenant_id").alias("article_tenant"))
-    j = l.join(o, l["orderid"] == o["_oid"]).join(a, F.col("articleid") == a["_aid"])
+    j = skew_safe_join(l.join(o, l["orderid"] == o["_oid"]), a, "articleid", "_aid")
     return j.where(F.col("order_tenant") != F.col("article_tenant")).select(
         "id", "orderid", "articleid", "order_tenant", "article_tenant"
     )

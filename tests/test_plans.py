@@ -72,3 +72,19 @@ def test_results_do_not_depend_on_partitions(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_skew_safe_join_salts_hot_keys(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tenantry.functions import joins
+
+    # Force the salted path: nothing counts as small enough to broadcast.
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    left = spark.range(50_000).select(F.col("id").alias("rid"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("k"))
+    right = spark.range(500).select(F.col("id").alias("pk"), (F.col("id") * 10).alias("v"))
+    assert 7 in joins.hot_keys(left, "k")
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        got = joins.skew_safe_join(left, right, "k", "pk", how)
+        want = left.join(right, left["k"] == right["pk"], how)
+        assert normalise(got.collect()) == normalise(want.collect()), how
