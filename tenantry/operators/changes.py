@@ -140,6 +140,19 @@ def deactivate_scoped(ds: Dataset, t: int | None, category: str) -> DataFrame:
     ).drop("_pid")
 
 
+def delete_scoped(ds: Dataset, table: str, where: Column, t: int | None) -> tuple[DataFrame, DataFrame]:
+    """(rows kept, rows deleted) when tenant t deletes the rows of ``table`` matching ``where``.
+
+    Only rows visible to t are deleted; matching rows of other tenants, and
+    rows no tenant sees, are kept unchanged.
+    """
+    visible = tenancy.scope_dataset(ds, t)[table].where(where).select(F.col("id").alias("_vid")).distinct()
+    rows = ds[table]
+    flagged = skew_safe_join(rows, visible, "id", "_vid", "left")
+    gone = F.col("_vid").isNotNull()
+    return flagged.where(~gone).select(*rows.columns), flagged.where(gone).select(*rows.columns)
+
+
 # Purge ----------------------------------------------------------------------------
 
 # Foreign keys whose dangling references a purge reports: (child, column, parent).

@@ -126,3 +126,11 @@ def test_scopes_are_disjoint_and_cover_owned_rows(spark, sf001):
         owned = tenancy.owner_columns(ds)[name].where(F.col("_owner").isin(tenant_ids))
         assert union.count() == owned.count(), name
         assert union.select("id").distinct().count() == owned.select("id").distinct().count(), name
+
+
+def test_delete_only_visible_rows(shop):
+    from tenantry.operators import changes
+
+    kept, gone = changes.delete_scoped(shop, "articles", F.col("id") >= 100, 1)
+    assert sorted(r.id for r in gone.collect()) == [100, 101]
+    assert sorted(r.id for r in kept.collect()) == [200, 300]
