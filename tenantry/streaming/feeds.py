@@ -132,7 +132,9 @@ def tenant_mismatches(
     Both streams are de-duplicated by (id, created) and joined on the order id
     within ``before_order`` .. ``after_order`` of the order's ``created``; the
     watermarks let Spark drop join state once no partner can arrive any more.
-    The article side is a static table joined per batch.
+    The article side is a static table joined per batch. Rows whose
+    ``created`` is NULL have no place in the arrival window and do not join;
+    keeping them would need join state for every order ever seen.
     """
     l = lines.select("id", "orderid", "articleid", "created").withWatermark("created", delay).dropDuplicates(["id", "created"])
     o = (
