@@ -1,7 +1,9 @@
 """Product category from product name: a multinomial naive Bayes in DataFrame operations.
 
-Features are the lower-cased words of the name and its pairs of neighbouring
-words. Training is two grouped counts (feature per category, products per
+Product names are a product type followed by one free name word, so the
+features are the lower-cased words of the type part (every word but the last
+when there are two or more) and its pairs of neighbouring words; the free word
+would only add noise. Training is two grouped counts (feature per category, products per
 category); prediction joins each product's features to the learned weights and
 takes the best of the nine categories. Everything is a join or an aggregation,
 so training and scoring scale with the catalogue; the learned table holds one
@@ -22,8 +24,9 @@ SMOOTHING = 1.0
 
 
 def features(name: Column) -> Column:
-    """Words of a name and the pairs of neighbouring words, lower-cased."""
-    words = F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}&]+"), lambda w: w != "")
+    """Words of a name's type part and their neighbouring pairs, lower-cased."""
+    all_words = F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}&]+"), lambda w: w != "")
+    words = F.when(F.size(all_words) > 1, F.slice(all_words, 1, F.size(all_words) - 1)).otherwise(all_words)
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
         lambda i: F.when(F.size(words) > 1, F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1))),
