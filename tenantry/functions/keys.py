@@ -4,7 +4,8 @@
 numbering here is exact and distributed instead:
 
 1. Cut the sort order into buckets with an order-preserving expression (by
-   default equal-width ranges of a numeric key, computed from its min and max).
+   default equal-width ranges of a numeric key, re-cut at approximate
+   quantiles when clustered keys crowd one bucket).
 2. Count the rows of each bucket. This is a small table: one row per bucket.
 3. Turn the counts into running offsets and broadcast them; their size is
    bounded by the bucket count, which the caller controls.
@@ -25,17 +26,69 @@ from pyspark.sql import functions as F
 from tenantry.session import checkpoint_root
 
 DEFAULT_BUCKETS = 4096
+# Target rows per bucket: each bucket is numbered by one window task.
+ROWS_PER_BUCKET = 1_000_000
 # Offsets are broadcast; refuse to broadcast more buckets than this.
 MAX_BROADCAST_BUCKETS = 2_000_000
 
 
+def quantile_buckets(df: DataFrame, key: str, buckets: int | None = None, name: str = "_bucket") -> DataFrame:
+    """``df`` with ``name``: the range of its numeric ``key`` between approximate quantiles.
+
+    Without ``buckets``, the rows are counted first and get about one bucket
+    per ``ROWS_PER_BUCKET`` rows (at most ``DEFAULT_BUCKETS``). One aggregation
+    then finds the quantile boundaries and Spark's ``Bucketizer`` places every
+    row by binary search. The bucket never decreases as the key grows (NULL
+    keys come first), which is all the numbering needs; the quantiles only
+    balance the work.
+    """
+    if buckets is None:
+        rows = df.count()
+        buckets = min(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+    if buckets <= 1:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    qs = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 4 * buckets)).first()[0]
+    inner = sorted({float(q) for q in (qs or []) if q is not None})
+    if not inner:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    splits = [float("-inf")] + inner + [float("inf")]
+    keyed = df.withColumn("_kd", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
+    out = Bucketizer(splits=splits, inputCol="_kd", outputCol="_bk").transform(keyed)
+    return out.withColumn(name, F.col("_bk").cast("long")).drop("_kd", "_bk")
+
+
 def numeric_buckets(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """An order-preserving bucket of a numeric ``key``: equal-width ranges between its min and max."""
+    """An order-preserving bucket of a numeric ``key``: equal-width ranges between its min and max.
+
+    Cheap, but clustered keys crowd into few buckets; :func:`consecutive_ids`
+    uses :func:`quantile_buckets` unless given a bucket.
+    """
     lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return F.lit(0).cast("long")
     width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long")
+    # NULL keys sort first, so they take a bucket below every other.
+    return F.coalesce(F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+
+
+def _offsets(keyed: DataFrame, parts: list[str]) -> tuple[DataFrame, int, int]:
+    """(offsets per bucket, bucket count, largest bucket) for rows with a ``_bucket`` column.
+
+    The small offsets table is materialised once in the shared checkpoint
+    folder, so the input is scanned once for counting and once for numbering.
+    """
+    counts = keyed.groupBy(*parts, "_bucket").count()
+    running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *parts, "_bucket", "count", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset")
+    )
+    checkpoint_root(keyed.sparkSession)
+    offsets = offsets.checkpoint(eager=True)
+    n_buckets, largest = offsets.agg(F.count("*"), F.max("count")).first()
+    return offsets.drop("count"), int(n_buckets), int(largest or 0)
 
 
 def consecutive_ids(
@@ -49,8 +102,10 @@ def consecutive_ids(
     """Add ``name`` = start, start+1, ... in the order of ``order_by``.
 
     ``bucket`` must be non-decreasing along ``order_by`` (rows of a lower bucket
-    come first). Without it, the first order column must be numeric and is
-    bucketed by :func:`numeric_buckets`. With ``partition_by`` the numbering
+    come first). Without it, the first order column must be numeric: it is cut
+    into equal-width ranges, and if that leaves a bucket with more than
+    ``ROWS_PER_BUCKET`` rows (clustered keys) it is re-cut at approximate
+    quantiles (:func:`quantile_buckets`). With ``partition_by`` the numbering
     restarts at ``start`` for every value of those columns (for example per file).
     """
     parts = list(partition_by)
@@ -59,23 +114,24 @@ def consecutive_ids(
         first = order_by[0]
         if not isinstance(first, str):
             raise ValueError("give a bucket expression when the first order key is not a column name")
-        bucket = numeric_buckets(df, first)
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy(*parts, "_bucket").count()
-    running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *parts, "_bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset")
-    )
-    # Materialise the small offsets table once (in the shared checkpoint folder),
-    # so the input is scanned once for counting and once for numbering.
-    checkpoint_root(df.sparkSession)
-    offsets = offsets.checkpoint(eager=True)
-    n_buckets = offsets.count()
+        keyed = df.withColumn("_bucket", numeric_buckets(df, first))
+        offsets, n_buckets, largest = _offsets(keyed, parts)
+        if largest > ROWS_PER_BUCKET:
+            keyed = quantile_buckets(df, first)
+            offsets, n_buckets, largest = _offsets(keyed, parts)
+    else:
+        keyed = df.withColumn("_bucket", bucket)
+        offsets, n_buckets, largest = _offsets(keyed, parts)
     if n_buckets > MAX_BROADCAST_BUCKETS:
         raise ValueError(f"{n_buckets} buckets are too many to broadcast; use a coarser bucket")
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
+    off = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [*parts, "_bucket"]], "_offset")
+    cond = None
+    for c in [*parts, "_bucket"]:
+        eq = keyed[c].eqNullSafe(off[f"_o_{c}"])
+        cond = eq if cond is None else cond & eq
     return (
-        keyed.join(F.broadcast(offsets), [*parts, "_bucket"])
+        keyed.join(F.broadcast(off), cond)
         .withColumn(name, F.lit(int(start)) + F.col("_offset") + F.row_number().over(within) - F.lit(1))
-        .drop("_bucket", "_offset")
+        .drop("_bucket", "_offset", *[f"_o_{c}" for c in [*parts, "_bucket"]])
     )

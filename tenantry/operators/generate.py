@@ -31,13 +31,13 @@ MICROS_PER_DAY = 86_400_000_000
 def indexed_pool(pool: DataFrame, order_by: list[str], group: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(pool with ``_idx`` from 0 within each group, sizes per group as ``_n``).
 
-    A numeric first order key is cut into ranges, so even a group holding most
-    of the pool is numbered by many tasks.
+    A numeric first order key is cut into quantile ranges, so even a group
+    holding most of the pool is numbered by many tasks.
     """
     g = group or []
     first = order_by[0]
     numeric = isinstance(pool.schema[first].dataType, (T.LongType, T.IntegerType, T.ShortType))
-    bucket = keys.numeric_buckets(pool, first) if numeric else F.lit(0)
+    bucket = None if numeric else F.lit(0)
     idx = keys.consecutive_ids(pool, order_by, start=0, name="_idx", bucket=bucket, partition_by=g)
     sizes = idx.groupBy(*g).agg(F.count("*").alias("_n")) if g else idx.agg(F.count("*").alias("_n"))
     return idx, sizes

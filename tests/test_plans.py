@@ -88,3 +88,31 @@ def test_skew_safe_join_salts_hot_keys(spark, monkeypatch):
         got = joins.skew_safe_join(left, right, "k", "pk", how)
         want = left.join(right, left["k"] == right["pk"], how)
         assert normalise(got.collect()) == normalise(want.collect()), how
+
+
+def test_numbering_is_exact_for_clustered_keys(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tenantry.functions import keys
+
+    # Dense small ids plus a few huge ones, as after importing rows with far-away ids.
+    df = spark.range(20_000).select(F.col("id").alias("k")).unionByName(
+        spark.range(50).select((F.col("id") + F.lit(5_000_000_000)).alias("k"))
+    ).repartition(7)
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 1000)
+    out = keys.consecutive_ids(df, ["k"], start=1, name="n")
+    rows = sorted((r.k, r.n) for r in out.collect())
+    assert [n for _, n in rows] == list(range(1, len(rows) + 1))
+    sizes = keys.quantile_buckets(df, "k", buckets=64).groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < 2 * 20_050 / 64
+
+
+def test_numbering_keeps_null_keys_first(spark):
+    from pyspark.sql import functions as F
+
+    from tenantry.functions import keys
+
+    df = spark.range(100).select(F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.col("id")).alias("k"), F.col("id").alias("tie"))
+    out = keys.consecutive_ids(df, ["k", "tie"], start=0, name="n").collect()
+    assert sorted(r.n for r in out) == list(range(100))
+    assert {r.n for r in out if r.k is None} == set(range(10))
