@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.functions.joins import skew_safe_join
 from tenantry.operators.quality import normal_email
 from tenantry.session import checkpoint_root
 
@@ -21,9 +22,15 @@ def _normal(c: str) -> F.Column:
 
 
 def star_links(members: DataFrame, key_cols: list[str], id_col: str = "id") -> DataFrame:
-    """Links (src, dst) from every member of a key group to the group's smallest id."""
-    roots = members.groupBy(*key_cols).agg(F.min(id_col).alias("_root"))
-    j = members.join(roots, key_cols)
+    """Links (src, dst) from every member of a key group to the group's smallest id.
+
+    The group minimum is a partial aggregation; members then meet it through a
+    skew-safe join, so one key shared by a large share of the shoppers is split
+    over many tasks.
+    """
+    keyed = members.withColumn("_key", F.concat_ws("\u0001", *[F.col(c) for c in key_cols]))
+    roots = keyed.groupBy(F.col("_key").alias("_rkey")).agg(F.min(id_col).alias("_root"))
+    j = skew_safe_join(keyed, roots, "_key", "_rkey")
     return j.where(F.col(id_col) != F.col("_root")).select(F.col(id_col).alias("src"), F.col("_root").alias("dst"))
 
 
@@ -111,8 +118,10 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
     else:
         raise RuntimeError("delete closure did not converge")
     o = orders.select("id", "customerid", "shippingaddressid").dropDuplicates(["id"])
-    by_customer = o.join(seen_s.select(F.col("id").alias("customerid"), F.col("depth").alias("_dc")), "customerid", "left")
-    by_both = by_customer.join(seen_a.select(F.col("id").alias("shippingaddressid"), F.col("depth").alias("_da")), "shippingaddressid", "left")
+    by_customer = skew_safe_join(o, seen_s.select(F.col("id").alias("_sid"), F.col("depth").alias("_dc")), "customerid", "_sid", "left")
+    by_both = skew_safe_join(
+        by_customer, seen_a.select(F.col("id").alias("_aid"), F.col("depth").alias("_da")), "shippingaddressid", "_aid", "left"
+    )
     o_hit = by_both.where(F.col("_dc").isNotNull() | F.col("_da").isNotNull()).select(
         "id", (F.least("_dc", "_da") + 1).alias("depth")
     )

@@ -52,7 +52,7 @@ def recent_orders(orders: DataFrame, shoppers: DataFrame, t: int | None, k: int
     """
     visible_shoppers = tenancy.scope_direct(shoppers, t)
     cands = distinct_ids(tenancy.scope_direct(orders, t), "customerid", "total", "ordertimestamp")
-    cands = tenancy.scope_via(cands, "customerid", visible_shoppers)
+    cands = skew_safe_join(cands, visible_shoppers.select(F.col("id").alias("_vid")), "customerid", "_vid", "left_semi")
     order = [F.col("ordertimestamp").desc_nulls_first(), F.col("id").asc()]
     top = cands.orderBy(*order).limit(k)
     names = visible_shoppers.select(F.col("id").alias("_sid"), "firstname", "lastname")
