@@ -19,6 +19,22 @@ def small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIM
     return F.broadcast(df) if n <= limit else df
 
 
+def bounded_counts(frames: dict[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, int]:
+    """Row counts of several frames in one job, each capped at ``limit + 1``.
+
+    A capped count answers "at most ``limit`` rows?" for every frame without
+    scanning any of them past that many rows.
+    """
+    if not frames:
+        return {}
+    parts = [df.limit(limit + 1).select(F.lit(name).alias("_name")) for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counted = {r["_name"]: r["count"] for r in union.groupBy("_name").count().collect()}
+    return {name: counted.get(name, 0) for name in frames}
+
+
 def positions(df: DataFrame, order_col: str, name: str = "_pos") -> tuple[DataFrame, int]:
     """A small lookup numbered 0..n-1 in ``order_col`` order, and its row count n.
 
@@ -54,7 +70,15 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float
     return [r["_k"] for r in rows]
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", splits: int = HOT_SPLITS) -> DataFrame:
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "inner",
+    splits: int = HOT_SPLITS,
+    right_rows: int | None = None,
+) -> DataFrame:
     """``left`` joined to ``right`` (unique on ``right_key``) without a hot key landing in one task.
 
     When ``right`` has a bounded size it is broadcast and skew cannot arise.
@@ -62,8 +86,10 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     sample; their left rows are spread over ``splits`` salts by a hash of the
     row, and their right rows are repeated once per salt, so every left row
     still meets its one partner. Other keys join unchanged (salt 0).
+    ``right_rows``, when given, is an upper bound on the rows of ``right``
+    already known to the caller (for example from :func:`bounded_counts`).
     """
-    n = right.limit(BROADCAST_ROW_LIMIT + 1).count()
+    n = right_rows if right_rows is not None else right.limit(BROADCAST_ROW_LIMIT + 1).count()
     if n <= BROADCAST_ROW_LIMIT:
         return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
     hot = hot_keys(left, left_key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantry import model
-from tenantry.functions.joins import skew_safe_join, small
+from tenantry.functions.joins import bounded_counts, skew_safe_join
 from tenantry.sources.tables import Dataset
 
 
@@ -44,26 +44,39 @@ def check_unique(ds: Dataset, columns: list[tuple[str, str]] | None = None) -> D
 
 def _parent_ids(ds: Dataset, parent: str) -> DataFrame:
     ids = ds[parent].select(F.col("id").cast("long").alias("_pid"))
-    if parent in model.SHARED_TABLES:
-        return small(ids.distinct())
-    return ids.distinct() if parent in model.REPEATING_TABLES else ids
+    return ids.distinct() if parent in model.REPEATING_TABLES or parent in model.SHARED_TABLES else ids
 
 
-def dangling_rows(ds: Dataset, child: str, column: str, parent: str) -> DataFrame:
-    """Child rows (id, value) whose non-NULL ``column`` names no parent id."""
+def parent_bounds(ds: Dataset, keys: list[tuple[str, str, str]]) -> dict[str, int]:
+    """Capped row counts of every parent table named in ``keys``, in one job.
+
+    A parent's stored rows bound its distinct ids, so the counts decide which
+    parents are small enough to broadcast in :func:`dangling_rows`.
+    """
+    return bounded_counts({p: ds[p] for p in sorted({p for _, _, p in keys})})
+
+
+def dangling_rows(ds: Dataset, child: str, column: str, parent: str, parent_rows: int | None = None) -> DataFrame:
+    """Child rows (id, value) whose non-NULL ``column`` names no parent id.
+
+    ``parent_rows`` is an optional known bound on the parent's rows (see
+    :func:`parent_bounds`); without it the parent is counted here.
+    """
     c = ds[child].where(F.col(column).isNotNull()).select("id", F.col(column).cast("long").alias("value"))
     p = _parent_ids(ds, parent)
-    return skew_safe_join(c, p, "value", "_pid", "left_anti")
+    return skew_safe_join(c, p, "value", "_pid", "left_anti", right_rows=parent_rows)
 
 
 def check_foreign_keys(ds: Dataset, keys: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """One row per constraint and distinct child id whose key names no parent row."""
+    keys = keys or model.FOREIGN_KEYS
+    bounds = parent_bounds(ds, keys)
     return _union(
         [
-            dangling_rows(ds, child, col, parent)
+            dangling_rows(ds, child, col, parent, bounds[parent])
             .select(F.lit(f"{child}.{col}").alias("constraint_name"), F.col("id").alias("child_id"), "value")
             .dropDuplicates(["child_id"])
-            for child, col, parent in (keys or model.FOREIGN_KEYS)
+            for child, col, parent in keys
         ]
     )
 
@@ -195,7 +208,9 @@ def implied_foreign_keys(ds: Dataset) -> DataFrame:
 
     Candidates: integer columns ending in ``id`` (not the table's own id) against
     every other table whose id has the same type. All child values are tagged and
-    unioned, all parent ids likewise, and one join counts the matches.
+    unioned, all parent ids likewise, and one join counts the matches. Each
+    union is made distinct once over its tagged rows, so the whole candidate
+    set costs two shuffles rather than one per table.
     """
     spark = next(iter(ds.values())).sparkSession
     integer = (T.LongType, T.IntegerType)
@@ -219,16 +234,15 @@ def implied_foreign_keys(ds: Dataset) -> DataFrame:
             ds[t].where(F.col(c).isNotNull())
             .select(F.lit(t).alias("child_table"), F.lit(c).alias("column_name"), F.col(c).cast("long").alias("v"),
                     F.lit(ds[t].schema[c].dataType.simpleString()).alias("vtype"))
-            .distinct()
             for t, c in child_cols
         ]
-    )
+    ).distinct()
     parents = _union(
         [
-            ds[p].select(F.lit(p).alias("parent_table"), F.col("id").cast("long").alias("pid"), F.lit(id_type(p)).alias("ptype")).distinct()
+            ds[p].select(F.lit(p).alias("parent_table"), F.col("id").cast("long").alias("pid"), F.lit(id_type(p)).alias("ptype"))
             for p in sorted({p for _, _, p in candidates})
         ]
-    )
+    ).distinct()
     n_values = values.groupBy("child_table", "column_name").agg(F.count("*").alias("values"))
     matched = (
         values.join(parents, (values["v"] == parents["pid"]) & (values["vtype"] == parents["ptype"]))
@@ -274,8 +288,9 @@ def integrity_audit(ds: Dataset) -> DataFrame:
     """
     uniq = check_unique(ds).groupBy("table_name", "column_name").agg(F.count("*").alias("violations"))
     fk_frames = []
+    bounds = parent_bounds(ds, model.FOREIGN_KEYS)
     for child, col, parent in model.FOREIGN_KEYS:
-        d = dangling_rows(ds, child, col, parent)
+        d = dangling_rows(ds, child, col, parent, bounds[parent])
         if child in model.REPEATING_TABLES:
             d = d.distinct()
         fk_frames.append(d.agg(F.count("*").alias("violations")).select(
