@@ -173,7 +173,7 @@ def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed:
     lineage stays short. Only when every tenant is filled are the tables copied
     to ``out_dir``. The input is never modified.
     """
-    from tenantry.sources.tables import table_path
+    from tenantry.sources.tables import table_path, write_tables
 
     spark = ds["tenants"].sparkSession
 
@@ -196,7 +196,6 @@ def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed:
         raise MigrationGateError(f"tenant_id left NULL: {nulls}")
     written = False
     if ok and out_dir:
-        for name, df in staged.items():
-            df.write.mode("errorifexists").parquet(table_path(out_dir, name))
+        write_tables({table_path(out_dir, name): df for name, df in staged.items()})
         written = True
     return Migration(staged, nulls, written, out_dir if written else None)

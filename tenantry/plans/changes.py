@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tenantry import model, session
 from tenantry.operators import changes, graph, tenancy
-from tenantry.sources.tables import load_dataset, read_table, table_path
+from tenantry.sources.tables import load_dataset, read_table, table_path, write_tables
 
 
 def _snapshot_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -79,8 +79,8 @@ def tenant_purge(spark: SparkSession, folder: str, t: int = 3, out_dir: str | No
     """
     ds = load_dataset(spark, folder)
     target = _snapshot_dir(spark, "purge", out_dir)
-    for name, df in changes.flag_purge(ds, t).items():
-        df.write.mode("overwrite").partitionBy("deleted").parquet(table_path(target, name))
+    flagged = changes.flag_purge(ds, t)
+    write_tables({table_path(target, name): df for name, df in flagged.items()}, "overwrite", ["deleted"])
     written = {
         n: spark.read.schema(T.StructType(model.SCHEMAS[n].fields + [T.StructField("deleted", T.BooleanType())])).parquet(table_path(target, n))
         for n in model.PROTECTED_TABLES

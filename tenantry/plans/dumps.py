@@ -9,7 +9,7 @@ from tenantry import model, session
 from tenantry.functions import keys
 from tenantry.operators import tenancy
 from tenantry.sources import dump
-from tenantry.sources.tables import load_dataset, read_table, table_path
+from tenantry.sources.tables import load_dataset, read_table, table_path, write_tables
 
 ORDER_COLUMNS = ["id", "customerid", "ordertimestamp", "shippingaddressid", "total", "shippingcost", "created", "updated"]
 
@@ -38,9 +38,9 @@ def restore_dump_to_tables(spark: SparkSession, folder: str, out_dir: str | None
     """
     tables, rejects, report = dump.restore(read_table(spark, folder, "dump_lines"))
     target = out_dir or f"{session.work_dir(spark, 'restore')}/tables"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(target, name))
-    rejects.write.mode("overwrite").parquet(table_path(target, "_rejected"))
+    out = {table_path(target, name): df for name, df in tables.items()}
+    out[table_path(target, "_rejected")] = rejects
+    write_tables(out, "overwrite")
     return report
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry.sources.tables import Dataset, table_path
+from tenantry.sources.tables import Dataset, run_concurrently, table_path
 
 
 # Rows per written file; a tenant gets as many files (and write tasks) as its size needs.
@@ -44,11 +44,8 @@ def write_by_tenant(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE
 
 
 def write_layout(ds: Dataset, folder: str, rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
-    paths = {}
-    for name, df in ds.items():
-        path = table_path(folder, name)
-        write_by_tenant(df, path, rows_per_file)
-        paths[name] = path
+    paths = {name: table_path(folder, name) for name in ds}
+    run_concurrently([lambda df=df, path=paths[name]: write_by_tenant(df, path, rows_per_file) for name, df in ds.items()])
     return paths
 
 

@@ -7,8 +7,9 @@ columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry import model
@@ -33,7 +34,56 @@ def load_dataset(spark: SparkSession, folder: str, tables: Iterable[str] | None
     return {t: read_table(spark, folder, t) for t in (tables or model.SHOP_TABLES)}
 
 
+# Independent writes submitted at the same time. Spark's scheduler runs the
+# tasks of concurrent jobs side by side, so a small table does not leave the
+# other executors idle while it is written.
+CONCURRENT_WRITES = 8
+
+
+def run_concurrently(actions: Iterable[Callable[[], None]], limit: int = CONCURRENT_WRITES) -> None:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Actions start in waves of at most ``limit``. After a wave with a failure
+    no further action starts, and the first failure is raised once every
+    action of that wave has ended.
+    """
+    pending = list(actions)
+    errors: list[BaseException] = []
+
+    def guarded(action: Callable[[], None]) -> None:
+        try:
+            action()
+        except BaseException as e:
+            errors.append(e)
+
+    while pending:
+        wave, pending = pending[:limit], pending[limit:]
+        if len(wave) == 1:
+            guarded(wave[0])
+        else:
+            threads = [InheritableThread(target=guarded, args=(a,)) for a in wave]
+            for t in threads:
+                t.start()
+            for t in threads:
+                t.join()
+        if errors:
+            raise errors[0]
+
+
+def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists", partition_by: Iterable[str] = ()) -> None:
+    """Write each DataFrame to its path (the dict's keys) as Parquet, concurrently."""
+    cols = list(partition_by)
+
+    def writer(path: str, df: DataFrame) -> Callable[[], None]:
+        def write() -> None:
+            w = df.write.mode(mode)
+            (w.partitionBy(*cols) if cols else w).parquet(path)
+
+        return write
+
+    run_concurrently([writer(path, df) for path, df in tables.items()])
+
+
 def write_dataset(ds: Dataset, folder: str, mode: str = "errorifexists") -> None:
     """Write every table of ``ds`` as ``<folder>/<table>.parquet``."""
-    for name, df in ds.items():
-        df.write.mode(mode).parquet(table_path(folder, name))
+    write_tables({table_path(folder, name): df for name, df in ds.items()}, mode)
