@@ -183,8 +183,11 @@ def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed:
 
     tenants = ds["tenants"]
     staged: Dataset = {}
-    staged["brands"] = stage("brands", assign_random_tenant(ds["brands"], tenants, seed, per_row=True))
-    staged["products"] = stage("products", assign_modulo(ds["products"], 3))
+    # Brands and products depend on nothing else migrated: staged side by side.
+    first = {"brands": assign_random_tenant(ds["brands"], tenants, seed, per_row=True), "products": assign_modulo(ds["products"], 3)}
+    write_tables({table_path(staging, name): df for name, df in first.items()}, "overwrite")
+    for name, df in first.items():
+        staged[name] = spark.read.schema(df.schema).parquet(table_path(staging, name))
     staged["articles"] = stage("articles", inherit_article_tenant(ds["articles"], staged["products"]))
     dealt = assign_round_robin(ds["shoppers"], tenants)
     conflicts = order_tenant_conflicts(ds["shop_orders"], ds["order_positions"], staged["articles"])
