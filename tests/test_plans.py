@@ -116,3 +116,23 @@ def test_numbering_keeps_null_keys_first(spark):
     out = keys.consecutive_ids(df, ["k", "tie"], start=0, name="n").collect()
     assert sorted(r.n for r in out) == list(range(100))
     assert {r.n for r in out if r.k is None} == set(range(10))
+
+
+def test_bounded_counts_cap_each_frame(spark):
+    from tenantry.functions import joins
+
+    frames = {"small": spark.range(3), "large": spark.range(100), "empty": spark.range(0)}
+    assert joins.bounded_counts(frames, limit=10) == {"small": 3, "large": 11, "empty": 0}
+    assert joins.bounded_counts({}) == {}
+
+
+def test_known_parent_bound_skips_the_count(spark):
+    from tenantry.functions import joins
+
+    left = spark.createDataFrame([(1, 1), (2, 2), (3, 9)], "id long, k long")
+    right = spark.createDataFrame([(1,), (2,)], "pk long")
+    # A bound above the broadcast limit takes the shuffled path; the rows must not change.
+    big = joins.skew_safe_join(left, right, "k", "pk", "left_anti", right_rows=joins.BROADCAST_ROW_LIMIT + 1)
+    bounded = joins.skew_safe_join(left, right, "k", "pk", "left_anti", right_rows=2)
+    assert sorted(r.id for r in big.collect()) == sorted(r.id for r in bounded.collect()) == [3]
+    assert "BroadcastHashJoin" in plan_text(bounded)
