@@ -3,14 +3,14 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. The
 numbering here is exact and distributed instead:
 
-1. Cut the sort order into buckets with an order-preserving expression (by
-   default equal-width ranges of a numeric key, re-cut at approximate
-   quantiles when clustered keys crowd one bucket).
+1. Cut the sort order into buckets that never decrease along it. By default a
+   numeric key is cut at approximate quantiles and each range again into equal
+   steps, so the number of buckets follows the number of rows.
 2. Count the rows of each bucket. This is a small table: one row per bucket.
-3. Turn the counts into running offsets and broadcast them; their size is
-   bounded by the bucket count, which the caller controls.
+3. Turn the counts into running offsets.
 4. Number rows within each bucket with ``row_number()`` partitioned by bucket,
-   and add the bucket's offset.
+   and add the bucket's offset. Few offsets are broadcast; many are joined by
+   bucket, on the partitioning that the window needs anyway.
 
 The result does not depend on how the input is partitioned. The order columns
 must break all ties, or tied rows are numbered in an arbitrary order.
@@ -23,72 +23,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantry.functions import joins
 from tenantry.session import checkpoint_root
 
-DEFAULT_BUCKETS = 4096
 # Target rows per bucket: each bucket is numbered by one window task.
 ROWS_PER_BUCKET = 1_000_000
-# Offsets are broadcast; refuse to broadcast more buckets than this.
-MAX_BROADCAST_BUCKETS = 2_000_000
+# Ranges between quantiles; each is cut further by its own rows.
+RANGES = 256
+_STEP_BITS = 40
 
 
-def quantile_buckets(df: DataFrame, key: str, buckets: int | None = None, name: str = "_bucket") -> DataFrame:
-    """``df`` with ``name``: the range of its numeric ``key`` between approximate quantiles.
+def ordered_buckets(df: DataFrame, key: str, rows: int = ROWS_PER_BUCKET, name: str = "_bucket") -> DataFrame:
+    """``df`` with ``name``: a bucket that never decreases along the numeric ``key``, of about ``rows`` rows.
 
-    Without ``buckets``, the rows are counted first and get about one bucket
-    per ``ROWS_PER_BUCKET`` rows (at most ``DEFAULT_BUCKETS``). One aggregation
-    then finds the quantile boundaries and Spark's ``Bucketizer`` places every
-    row by binary search. The bucket never decreases as the key grows (NULL
-    keys come first), which is all the numbering needs; the quantiles only
-    balance the work.
+    A first pass finds ``RANGES`` approximate quantiles, which follow clustered
+    keys; each range is then cut into equal steps, as many as its rows ask for.
+    NULL keys come first, in a bucket of their own. Only rows with equal keys
+    can make a bucket much larger than ``rows``. The upper bits of a bucket are
+    its range (:func:`bucket_range`).
     """
-    if buckets is None:
-        rows = df.count()
-        buckets = min(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))
-    if buckets <= 1:
-        return df.withColumn(name, F.lit(0).cast("long"))
+    number = F.col(key).cast("double")
+    probs = [i / RANGES for i in range(1, RANGES)]
+    total, cuts = df.agg(F.count("*"), F.percentile_approx(number, probs, 4 * RANGES)).first()
+    if total <= rows:
+        return df.withColumn(name, F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     from pyspark.ml.feature import Bucketizer
 
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 4 * buckets)).first()[0]
-    inner = sorted({float(q) for q in (qs or []) if q is not None})
-    if not inner:
-        return df.withColumn(name, F.lit(0).cast("long"))
-    splits = [float("-inf")] + inner + [float("inf")]
-    keyed = df.withColumn("_kd", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
-    out = Bucketizer(splits=splits, inputCol="_kd", outputCol="_bk").transform(keyed)
-    return out.withColumn(name, F.col("_bk").cast("long")).drop("_kd", "_bk")
-
+    splits = [float("-inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
+    keyed = df.withColumn("_number", F.coalesce(number, F.lit(0.0)))
+    ranged = Bucketizer(splits=splits, inputCol="_number", outputCol="_range").transform(keyed)
+    known = ranged.where(F.col(key).isNotNull()).groupBy(F.col("_range").alias("_r"))
+    ranges = known.agg(F.count("*").alias("_n"), F.min("_number").alias("_lo"), F.max("_number").alias("_hi"))
+    step = F.floor((F.col("_number") - F.col("_lo")) * F.col("_n") / ((F.col("_hi") - F.col("_lo") + 1) * rows))
+    bucket = F.shiftleft(F.col("_range").cast("long"), _STEP_BITS) + step.cast("long")
+    return (
+        ranged.join(F.broadcast(ranges), F.col("_range") == F.col("_r"), "left")
+        .withColumn(name, F.when(F.col(key).isNull(), F.lit(-1).cast("long")).otherwise(bucket))
+        .drop("_number", "_range", "_r", "_n", "_lo", "_hi")
+    )
 
-def numeric_buckets(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """An order-preserving bucket of a numeric ``key``: equal-width ranges between its min and max.
 
-    Cheap, but clustered keys crowd into few buckets; :func:`consecutive_ids`
-    uses :func:`quantile_buckets` unless given a bucket.
-    """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return F.lit(0).cast("long")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    # NULL keys sort first, so they take a bucket below every other.
-    return F.coalesce(F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+def bucket_range(bucket: str | Column) -> Column:
+    """The quantile range that a bucket of :func:`ordered_buckets` lies in; at most ``RANGES`` + 1 values."""
+    return F.shiftright(F.col(bucket) if isinstance(bucket, str) else bucket, _STEP_BITS)
 
 
-def _offsets(keyed: DataFrame, parts: list[str]) -> tuple[DataFrame, int, int]:
-    """(offsets per bucket, bucket count, largest bucket) for rows with a ``_bucket`` column.
+def _offsets(keyed: DataFrame, parts: list[str]) -> tuple[DataFrame, int]:
+    """(offsets per bucket, bucket count) for rows with a ``_bucket`` column.
 
     The small offsets table is materialised once in the shared checkpoint
     folder, so the input is scanned once for counting and once for numbering.
     """
     counts = keyed.groupBy(*parts, "_bucket").count()
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *parts, "_bucket", "count", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset")
-    )
+    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset"))
     checkpoint_root(keyed.sparkSession)
     offsets = offsets.checkpoint(eager=True)
-    n_buckets, largest = offsets.agg(F.count("*"), F.max("count")).first()
-    return offsets.drop("count"), int(n_buckets), int(largest or 0)
+    return offsets, offsets.count()
 
 
 def consecutive_ids(
@@ -102,28 +93,19 @@ def consecutive_ids(
     """Add ``name`` = start, start+1, ... in the order of ``order_by``.
 
     ``bucket`` must be non-decreasing along ``order_by`` (rows of a lower bucket
-    come first). Without it, the first order column must be numeric: it is cut
-    into equal-width ranges, and if that leaves a bucket with more than
-    ``ROWS_PER_BUCKET`` rows (clustered keys) it is re-cut at approximate
-    quantiles (:func:`quantile_buckets`). With ``partition_by`` the numbering
-    restarts at ``start`` for every value of those columns (for example per file).
+    come first). Without it, the first order column must be numeric and is cut
+    by :func:`ordered_buckets`. With ``partition_by`` the numbering restarts at
+    ``start`` for every value of those columns (for example per file).
     """
     parts = list(partition_by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if bucket is None:
-        first = order_by[0]
-        if not isinstance(first, str):
-            raise ValueError("give a bucket expression when the first order key is not a column name")
-        keyed = df.withColumn("_bucket", numeric_buckets(df, first))
-        offsets, n_buckets, largest = _offsets(keyed, parts)
-        if largest > ROWS_PER_BUCKET:
-            keyed = quantile_buckets(df, first)
-            offsets, n_buckets, largest = _offsets(keyed, parts)
-    else:
+    if bucket is not None:
         keyed = df.withColumn("_bucket", bucket)
-        offsets, n_buckets, largest = _offsets(keyed, parts)
-    if n_buckets > MAX_BROADCAST_BUCKETS:
-        raise ValueError(f"{n_buckets} buckets are too many to broadcast; use a coarser bucket")
+    elif isinstance(order_by[0], str):
+        keyed = ordered_buckets(df, order_by[0], ROWS_PER_BUCKET)
+    else:
+        raise ValueError("give a bucket expression when the first order key is not a column name")
+    offsets, n_buckets = _offsets(keyed, parts)
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     off = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [*parts, "_bucket"]], "_offset")
     cond = None
@@ -131,7 +113,7 @@ def consecutive_ids(
         eq = keyed[c].eqNullSafe(off[f"_o_{c}"])
         cond = eq if cond is None else cond & eq
     return (
-        keyed.join(F.broadcast(off), cond)
+        keyed.join(joins.small(off, n_buckets), cond)
         .withColumn(name, F.lit(int(start)) + F.col("_offset") + F.row_number().over(within) - F.lit(1))
         .drop("_bucket", "_offset", *[f"_o_{c}" for c in [*parts, "_bucket"]])
     )

@@ -99,12 +99,15 @@ def test_numbering_is_exact_for_clustered_keys(spark, monkeypatch):
     df = spark.range(20_000).select(F.col("id").alias("k")).unionByName(
         spark.range(50).select((F.col("id") + F.lit(5_000_000_000)).alias("k"))
     ).repartition(7)
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 1000)
+    # Many more buckets than one broadcast may hold, so the offsets are joined by shuffle.
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(keys.joins, "BROADCAST_ROW_LIMIT", 100)
+    monkeypatch.setattr(keys.joins.small, "__defaults__", (None, 100))
     out = keys.consecutive_ids(df, ["k"], start=1, name="n")
     rows = sorted((r.k, r.n) for r in out.collect())
     assert [n for _, n in rows] == list(range(1, len(rows) + 1))
-    sizes = keys.quantile_buckets(df, "k", buckets=64).groupBy("_bucket").count().collect()
-    assert max(r["count"] for r in sizes) < 2 * 20_050 / 64
+    sizes = keys.ordered_buckets(df, "k", 300).groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < 600
 
 
 def test_numbering_keeps_null_keys_first(spark):
