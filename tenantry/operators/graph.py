@@ -1,9 +1,8 @@
 """Iterative graph jobs over shop rows: identity clusters and delete closures.
 
-Both iterate DataFrame joins to a fixed point. Each round's state is written
-with ``checkpoint()`` to the shared checkpoint folder, which cuts the growing
-lineage and lets a lost executor be recovered from the last round rather than
-from the start. Links are built as stars around each group's smallest id, so a
+Both iterate DataFrame joins to a fixed point. Each round's state is written to
+the shared checkpoint folder, which cuts the growing lineage and lets a lost
+executor be recovered from the last round rather than from the start. Links are built as stars around each group's smallest id, so a
 group of any size gives as many links as members, never all pairs.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.joins import skew_safe_join
 from tenantry.operators.quality import normal_email
-from tenantry.session import checkpoint_root
+from tenantry.session import checkpoint_root, stored
 
 
 def _normal(c: str) -> F.Column:
@@ -34,34 +33,38 @@ def star_links(members: DataFrame, key_cols: list[str], id_col: str = "id") -> D
     return j.where(F.col(id_col) != F.col("_root")).select(F.col(id_col).alias("src"), F.col("_root").alias("dst"))
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """(id, component): each vertex labelled with the smallest id reachable from it.
 
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes.
+    Every round rewires links towards the smallest neighbour, alternately for
+    the larger and the smaller neighbours of each vertex. That halves the length
+    of a chain instead of moving a label one link, and ends with a star around
+    the smallest id of each component. Rounds stop when the links stay as they
+    are. A vertex with very many neighbours is split over tasks.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    e = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = e.checkpoint(eager=True)
-    labels = vertices.select(F.col("id").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        incoming = e.join(labels.select(F.col("v").alias("src"), F.col("label").alias("_l")), "src").groupBy(
-            F.col("dst").alias("v")
-        ).agg(F.min("_l").alias("_in"))
-        step = labels.join(incoming, "v", "left").select("v", F.least("label", F.coalesce("_in", "label")).alias("label"))
-        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_lv"], "left").select(
-            "v", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.select("v", F.col("label").alias("_old")), "v").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.select(F.col("v").alias("id"), F.col("label").alias("component"))
+    both = links.select(F.col("src").alias("a"), F.col("dst").alias("b")).where("a <> b")
+    edges = stored(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    before = None
+    while before != (before := _summary(edges)):
+        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _towards_smallest(around).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = stored(larger.where("a <> b").distinct(), "components")
+        smaller = _towards_smallest(larger)
+        rewired = smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smaller.select("a", F.col("low").alias("b")))
+        edges = stored(rewired.where("a <> b").distinct(), "components")
+    ids = vertices.select("id").distinct()
+    return ids.join(edges, ids["id"] == edges["a"], "left").select("id", F.coalesce("b", "id").alias("component"))
+
+
+def _summary(edges: DataFrame) -> tuple:
+    """Number of links and the sum of their hashes, which tell whether a round changed any."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """Links (a, b) with ``low``, the smallest of ``a`` and all its neighbours ``b``."""
+    lowest = edges.groupBy(F.col("a").alias("_a")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    return skew_safe_join(edges, lowest, "a", "_a").select("a", "b", "low")
 
 
 def identity_clusters(shoppers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def identity_clusters(shoppers: DataFrame, addresses: DataFrame) -> DataFrame:
     return out.join(sizes, "cluster_id").select("id", "cluster_id", "size")
 
 
-def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame, lines: DataFrame, roots: list[int], max_rounds: int = 1000) -> DataFrame:
+def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame, lines: DataFrame, roots: list[int]) -> DataFrame:
     """(table_name, id, depth): rows that go or would dangle when the root shoppers go.
 
     Shoppers and addresses reference each other, so they are expanded breadth
@@ -97,14 +100,14 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
     """
     spark = shoppers.sparkSession
     checkpoint_root(spark)
-    s_ref = shoppers.select("id", F.col("currentaddressid").alias("ref")).dropDuplicates(["id"])
-    a_ref = addresses.select("id", F.col("customerid").alias("ref")).dropDuplicates(["id"])
+    s_ref = shoppers.select("id", F.col("currentaddressid").alias("ref"))
+    a_ref = addresses.select("id", F.col("customerid").alias("ref"))
     root_ids = spark.createDataFrame([(int(r),) for r in roots], "id long")
     seen_s = s_ref.join(root_ids, "id", "left_semi").select("id", F.lit(0).alias("depth")).checkpoint(eager=True)
     seen_a = spark.createDataFrame([], "id long, depth int")
     front_s, front_a = seen_s, seen_a
     depth = 0
-    for _ in range(max_rounds):
+    while True:
         depth += 1
         new_a = a_ref.join(front_s.select(F.col("id").alias("ref")), "ref", "left_semi").join(seen_a, "id", "left_anti")
         new_s = s_ref.join(front_a.select(F.col("id").alias("ref")), "ref", "left_semi").join(seen_s, "id", "left_anti")
@@ -115,8 +118,6 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
         seen_a = seen_a.unionByName(new_a).checkpoint(eager=True)
         seen_s = seen_s.unionByName(new_s).checkpoint(eager=True)
         front_s, front_a = new_s, new_a
-    else:
-        raise RuntimeError("delete closure did not converge")
     o = orders.select("id", "customerid", "shippingaddressid").dropDuplicates(["id"])
     by_customer = skew_safe_join(o, seen_s.select(F.col("id").alias("_sid"), F.col("depth").alias("_dc")), "customerid", "_sid", "left")
     by_both = skew_safe_join(
@@ -125,9 +126,11 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
     o_hit = by_both.where(F.col("_dc").isNotNull() | F.col("_da").isNotNull()).select(
         "id", (F.least("_dc", "_da") + 1).alias("depth")
     )
-    l = lines.select("id", "orderid").dropDuplicates(["id"])
-    l_hit = l.join(o_hit.select(F.col("id").alias("orderid"), F.col("depth").alias("_do")), "orderid").select(
-        "id", (F.col("_do") + 1).alias("depth")
+    l_hit = (
+        lines.select("id", "orderid")
+        .join(o_hit.select(F.col("id").alias("orderid"), F.col("depth").alias("_do")), "orderid")
+        .select("id", (F.col("_do") + 1).alias("depth"))
+        .distinct()
     )
     parts = [("shoppers", seen_s), ("addresses", seen_a), ("shop_orders", o_hit), ("order_positions", l_hit)]
     out = None
