@@ -5,25 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry import session
+from tenantry.session import stored, work_dir
 from tenantry.sources import tables
 
+__all__ = ["fold", "read", "stored", "work_dir"]
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tables.read_table(spark, folder, name)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no recomputation
-    of what went before, and plans stay short in loops.
-    """
-    path = session.work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: str | Column, folds: int) -> Column:
     """A stable fold number from the CRC-32 of the key's text."""
     key = F.col(key) if isinstance(key, str) else key

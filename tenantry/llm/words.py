@@ -77,7 +77,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte range: a polynomial over the bytes, read off one running sum."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, (len(data) - 1).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * down[start])
