@@ -52,7 +52,7 @@ def lookup_keys(line: str, length: str, edits: int) -> Column:
     return F.array(*keys)
 
 
-def within(a: str, b: str, edits: int) -> Column:
+def within(a: Column, b: Column, edits: int) -> Column:
     """Whether two array columns of characters are within ``edits`` edits.
 
     Bit d of ``state[e]`` says that the first j characters of ``a`` and the
@@ -107,23 +107,42 @@ def _named(lines: DataFrame) -> DataFrame:
     return lines.withColumn("id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line", "n").alias("b")))
 
 
+def word_bits(line: str) -> Column:
+    """64 bits, each the parity of the words of a line that hash to it; one edit changes three of them at most."""
+    words = F.split(line, " ")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(w), F.lit(64)))))
+
+
 def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """(x, y) ids of all different lines within ``edits`` edits of each other, each pair once."""
+    """(x, y) ids of all different lines within ``edits`` edits of each other, each pair once.
+
+    Lines that meet under a key are first compared by the bits of their words,
+    then, as text, by their edit distance.
+    """
     long = lines.where(F.col("n") >= max(shortest, edits + 1))
 
     def listed(keys: Column, name: str) -> DataFrame:
         # Dealt by key once: repeats of a line meet there, and so do the two sides of the join.
-        return long.select(F.explode(keys).alias("key"), F.col("id").alias(name)).repartition("key").dropDuplicates(["key", name])
+        rows = long.select(F.explode(keys).alias("key"), F.col("id.a").alias(f"{name}a"), F.col("id.b").alias(f"{name}b"))
+        return rows.repartition("key").dropDuplicates(["key", f"{name}a", f"{name}b"])
 
-    met = listed(segment_keys("line", "n", edits), "x").join(listed(lookup_keys("line", "n", edits), "y"), "key").where("x <> y")
-    pairs = tables.stored(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "lines")
+    met = listed(segment_keys("line", "n", edits), "x").join(listed(lookup_keys("line", "n", edits), "y"), "key")
+    x, y = (F.struct(F.col(f"{name}a").alias("a"), F.col(f"{name}b").alias("b")) for name in "xy")
+    pairs = met.where("xa <> ya or xb <> yb").select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
+    pairs = tables.stored(pairs.distinct(), "lines")
     wanted = pairs.select(F.col("x").alias("id")).unionByName(pairs.select(F.col("y").alias("id"))).distinct()
     texts = long.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"])
-    characters = tables.stored(texts, "lines").select("id", F.regexp_extract_all("line", F.lit("(?s)."), F.lit(0)).alias("c"))
-    both = pairs.join(characters.select(F.col("id").alias("x"), F.col("c").alias("a")), "x").join(
-        characters.select(F.col("id").alias("y"), F.col("c").alias("b")), "y"
-    )
-    return both.where(within("a", "b", edits)).select("x", "y")
+    texts = tables.stored(texts.withColumn("bits", word_bits("line")), "lines")
+
+    def beside(pairs: DataFrame, column: str) -> DataFrame:
+        for name in "xy":
+            pairs = pairs.join(texts.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}")), name)
+        return pairs
+
+    alike = beside(pairs, "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
+    both = beside(alike.select("x", "y"), "line")
+    characters = F.struct(*[F.regexp_extract_all(f"line_{name}", F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
+    return both.where(_let(characters, lambda c: within(c["x"], c["y"], edits))).select("x", "y")
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
