@@ -23,7 +23,7 @@ from tenantry.llm.fm_index import FMIndex
 PHRASE_WORDS = 10
 #: Test items are searched in blocks of about so many characters, each in one pass over the corpus.
 BLOCK_CHARS = 16_000_000
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: Letters, digits and all non-ASCII characters form words.
 _CLASSES = words.byte_classes(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 _FOUND = "struct<n_words: long, spans: array<struct<start: int, end: int>>, items: array<string>>"

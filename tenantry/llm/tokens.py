@@ -14,7 +14,7 @@ from tenantry.llm import words
 
 #: Distinct words a worker remembers; beyond that it starts over with the latest ones.
 REMEMBERED = 2_000_000
-_SLICE = 4 << 20
+_SLICE = 1 << 20
 _BLOCK = 2_000
 #: Bytes that begin white space: a space before one of them does not start a word for certain.
 _NOT_A_START = np.zeros(256, bool)
