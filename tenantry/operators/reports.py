@@ -175,19 +175,6 @@ def consistency_audit(lines: DataFrame, orders: DataFrame, articles: DataFrame,
     ).select(F.lit(name).alias("check_name"), "sample_size", "consistent", "inconsistent")
 
 
-def consistency_sample(lines: DataFrame, orders: DataFrame, articles: DataFrame, n: int | None = 100) -> DataFrame:
-    """The consistency audit over the ``n`` stored lines with the lowest ids (all lines when ``n`` is None).
-
-    This is the quick post-migration check: a fixed-size, repeatable sample.
-    The cut is a top-n by id, which Spark runs as a partial top-n per task.
-    """
-    picked = lines.select("id", "orderid", "articleid")
-    if n is not None:
-        picked = picked.orderBy("id").limit(n)
-    name = "Order-Article Consistency Sample" if n is not None else "Order-Article Consistency"
-    return consistency_audit(picked, orders, articles, name)
-
-
 def sampled_consistency_check(lines: DataFrame, orders: DataFrame, articles: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """The consistency audit on a Bernoulli sample of the stored lines, with the mismatch share."""
     sample = lines.select("orderid", "articleid").sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -6,9 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tenantry import model, session
+from tenantry import session
 from tenantry.operators import changes, graph, tenancy
 from tenantry.sources.tables import load_dataset, read_table, table_path, write_tables
 
@@ -73,21 +72,22 @@ def scope_update_delete(spark: SparkSession, folder: str, t: int = 1, category:
 def tenant_purge(spark: SparkSession, folder: str, t: int = 3, out_dir: str | None = None) -> DataFrame:
     """Delete what tenant t sees from the protected tables into new snapshots, and report.
 
-    Each table is written once, partitioned by a ``deleted`` flag: the new
-    snapshot is its ``deleted=false`` folder, and the removed rows stay aside in
-    ``deleted=true`` for audit. The report reads the written folders.
+    Each table is marked once. Its new snapshot holds the kept rows only; the
+    deleted ones are written apart, below ``purged``, for audit. The report reads
+    the written folders.
     """
     ds = load_dataset(spark, folder)
     target = _snapshot_dir(spark, "purge", out_dir)
     flagged = changes.flag_purge(ds, t)
-    write_tables({table_path(target, name): df for name, df in flagged.items()}, "overwrite", ["deleted"])
-    written = {
-        n: spark.read.schema(T.StructType(model.SCHEMAS[n].fields + [T.StructField("deleted", T.BooleanType())])).parquet(table_path(target, n))
-        for n in model.PROTECTED_TABLES
-    }
-    kept = {n: df.where(~F.col("deleted")).drop("deleted") for n, df in written.items()}
-    deleted = {n: df.where(F.col("deleted")).select("id") for n, df in written.items()}
-    return changes.purge_report(deleted, kept)
+    marked = session.work_dir(spark, "purge-marked")
+    write_tables({table_path(marked, name): df for name, df in flagged.items()})
+    rows = {n: spark.read.schema(df.schema).parquet(table_path(marked, n)) for n, df in flagged.items()}
+    kept = {table_path(target, n): df.where(~F.col("deleted")).drop("deleted") for n, df in rows.items()}
+    gone = {table_path(f"{target}/purged", n): df.where(F.col("deleted")).drop("deleted") for n, df in rows.items()}
+    write_tables(kept | gone, "overwrite")
+    written = load_dataset(spark, target, list(flagged))
+    deleted = {n: df.select("id") for n, df in load_dataset(spark, f"{target}/purged", list(flagged)).items()}
+    return changes.purge_report(deleted, written)
 
 
 def delete_closure(spark: SparkSession, folder: str, roots: tuple[int, ...] = (102,)) -> DataFrame:

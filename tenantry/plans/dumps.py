@@ -9,7 +9,7 @@ from tenantry import model, session
 from tenantry.functions import keys
 from tenantry.operators import tenancy
 from tenantry.sources import dump
-from tenantry.sources.tables import load_dataset, read_table, table_path, write_tables
+from tenantry.sources.tables import load_dataset, load_present, read_table, table_path, write_tables
 
 ORDER_COLUMNS = ["id", "customerid", "ordertimestamp", "shippingaddressid", "total", "shippingcost", "created", "updated"]
 
@@ -54,7 +54,7 @@ def export_tables_to_dump(spark: SparkSession, folder: str, out_dir: str | None
 
     The lines are read back from the files, so the result is what was handed over.
     """
-    ds = load_dataset(spark, folder)
+    ds = load_present(spark, folder)
     target = out_dir or f"{session.work_dir(spark, 'export')}/dump"
     export_dataset(ds, target)
     return dump.read_written_lines(spark, target)

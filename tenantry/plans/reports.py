@@ -63,11 +63,6 @@ def consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.consistency_audit(ds["order_positions"], ds["shop_orders"], ds["articles"])
 
 
-def consistency_sample(spark: SparkSession, folder: str, n: int | None = 100) -> DataFrame:
-    ds = _ds(spark, folder, "order_positions", "shop_orders", "articles")
-    return reports.consistency_sample(ds["order_positions"], ds["shop_orders"], ds["articles"], n)
-
-
 def sampled_consistency_check(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     ds = _ds(spark, folder, "order_positions", "shop_orders", "articles")
     return reports.sampled_consistency_check(ds["order_positions"], ds["shop_orders"], ds["articles"], fraction, seed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark import InheritableThread
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry import model
@@ -34,6 +35,18 @@ def load_dataset(spark: SparkSession, folder: str, tables: Iterable[str] | None
     return {t: read_table(spark, folder, t) for t in (tables or model.SHOP_TABLES)}
 
 
+def load_present(spark: SparkSession, folder: str, optional: Iterable[str] = ("tenants",)) -> Dataset:
+    """The shop tables of ``folder``, without those of ``optional`` that it does not hold."""
+    found = {}
+    for name in model.SHOP_TABLES:
+        try:
+            found[name] = read_table(spark, folder, name)
+        except AnalysisException as missing:
+            if name not in optional or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
+
+
 # Independent writes submitted at the same time. Spark's scheduler runs the
 # tasks of concurrent jobs side by side, so a small table does not leave the
 # other executors idle while it is written.

@@ -144,3 +144,13 @@ def test_identity_clusters_match_union_find(spark, folder_name, sf001, odd):
     want = _clusters(ds["shoppers"].collect(), ds["addresses"].collect())
     got = jobs.shopper_identity_clusters(spark, folder).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_purged_rows_are_not_in_the_new_snapshot(spark, sf0001, tmp_path):
+    from tenantry.sources.tables import load_dataset
+
+    jobs.tenant_purge(spark, sf0001, t=2, out_dir=str(tmp_path / "new")).collect()
+    before, after = load_dataset(spark, sf0001, ["shoppers"])["shoppers"], load_dataset(spark, str(tmp_path / "new"), ["shoppers"])["shoppers"]
+    gone = before.where("tenant_id = 2").count()
+    assert gone and after.where("tenant_id = 2").count() == 0
+    assert after.count() == before.count() - gone

@@ -128,3 +128,11 @@ def test_surrogate_keys_are_consecutive(spark, sf001):
     last = read_table(spark, sf001, "shoppers").agg(F.max("id")).first()[0]
     ordered = sorted(out, key=lambda r: (r.file_name, r.line_no))
     assert [r.new_id for r in ordered] == list(range(last + 1, last + 1 + len(ordered)))
+
+
+def test_export_without_tenants(spark, sf0001, tmp_path):
+    for name in os.listdir(sf0001):
+        if name != "tenants.parquet":
+            (tmp_path / name).symlink_to(os.path.join(sf0001, name))
+    names = {r.table_name for r in jobs.export_tables_to_dump(spark, str(tmp_path)).select("table_name").distinct().collect()}
+    assert "tenants" not in names and "shoppers" in names

@@ -39,7 +39,6 @@ CASES = [
     ("stock_value_by_tenant", jobs.stock_value_by_tenant, sql.STOCK_VALUE_BY_TENANT),
     ("tenant_churn_monthly", jobs.tenant_churn_monthly, sql.TENANT_CHURN_MONTHLY),
     ("revenue_rollup", jobs.revenue_rollup, sql.REVENUE_ROLLUP),
-    ("consistency_sample", jobs.consistency_sample, sql.CONSISTENCY_SAMPLE),
 ]
 
 
