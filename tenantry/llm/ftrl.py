@@ -39,7 +39,6 @@ def fit(
     Without examples the model scores everything 0.5.
     """
     lead, squares = np.zeros(size + 1), np.zeros(size + 1)
-    rows = [(np.append(i, size), np.append(v, 1.0)) for i, v in examples]
     order = np.random.default_rng(seed)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -48,8 +47,8 @@ def fit(
         return -free / ((smoothing + np.sqrt(squares[at])) / rate + l2)
 
     for _ in range(epochs):
-        for k in order.permutation(len(rows)):
-            at, value = rows[k]
+        for k in order.permutation(len(examples)):
+            at, value = np.append(examples[k][0], size), np.append(examples[k][1], 1.0)
             w = weights(at)
             gradient = (sigmoid(float(w @ value)) - labels[k]) * value
             grown = squares[at] + gradient**2

@@ -51,7 +51,7 @@ def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         cuts = np.searchsorted(row[order], np.arange(1, last - first))
         for own in np.split(feature[order], cuts):
             at, count = np.unique(own, return_counts=True)
-            found.append((at, count * (SCALE / max(1, len(own)))))
+            found.append((at.astype(np.int32), (count * (SCALE / max(1, len(own)))).astype(np.float32)))
     return found
 
 
