@@ -192,5 +192,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     tagger = train(known.toArrow()["text"].to_pylist())
     found = docs.select("doc_id", find(F.col("text"), tagger).alias("found"))
     exact = F.filter("found", lambda s: s["exact"])
-    counts = [F.size(F.filter("found", lambda s, k=k: s["exact"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(exact, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_digest(exact), 256).alias("base_sha256"), _digest(F.col("found")).alias("spans"))
