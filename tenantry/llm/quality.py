@@ -66,14 +66,39 @@ def scores(texts: pa.Array, model: ftrl.LinearModel) -> np.ndarray:
     return out
 
 
+def _feature_column(text: Column) -> Column:
+    """The features of each text, computed where the text is."""
+
+    def found(texts: pa.Array) -> pa.Array:
+        rows = features(texts)
+        borders = pa.array(np.cumsum([0, *(len(at) for at, _ in rows)]), pa.int32())
+        at = np.concatenate([np.zeros(0, np.int32), *(a for a, _ in rows)])
+        share = np.concatenate([np.zeros(0, np.float32), *(s for _, s in rows)])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(borders, pa.array(x)) for x in (at, share)], ["at", "share"])
+
+    return F.arrow_udf(found, "struct<at: array<int>, share: array<float>>")(text)
+
+
+def _views(column: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a feature column, without copying them."""
+    rows: list[tuple[np.ndarray, np.ndarray]] = []
+    for part in column.chunks:
+        lists = [part.field(name) for name in ("at", "share")]
+        flat = [x.values.to_numpy() for x in lists]
+        cuts = [x.offsets.to_numpy().tolist() for x in lists]
+        rows += [(flat[0][a:b], flat[1][c:d]) for a, b, c, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+    return rows
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id", rows: int = TRAINING_ROWS) -> ftrl.LinearModel:
     """Fit on at most ``rows`` labelled texts, those with the smallest hashes of their keys.
 
-    Rows without a label are ignored; a null text counts as empty.
+    Only features reach the driver, never texts. Rows without a label are
+    ignored; a null text counts as empty.
     """
-    chosen = labelled.where(F.col(label).isNotNull()).select(F.xxhash64(key).alias("h"), F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).alias("y"))
-    got = chosen.orderBy("h", "k").limit(rows).toArrow()
-    return ftrl.fit(features(got["t"].combine_chunks().cast(pa.large_string())), got["y"].to_pylist(), 1 << BITS)
+    chosen = labelled.where(F.col(label).isNotNull()).select(F.xxhash64(key).alias("h"), F.col(key).alias("k"), _feature_column(F.col(text)).alias("x"), F.col(label).alias("y"))
+    got = chosen.orderBy("h", "k").limit(rows).select("x", "y").toArrow()
+    return ftrl.fit(_views(got["x"]), got["y"].to_pylist(), 1 << BITS)
 
 
 def score(text: Column, model: ftrl.LinearModel) -> Column:
