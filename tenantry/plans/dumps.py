@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenantry import model, session
 from tenantry.functions import keys
-from tenantry.operators import tenancy
+from tenantry.operators import quality, tenancy
 from tenantry.sources import dump
-from tenantry.sources.tables import load_dataset, load_present, read_table, table_path, write_tables
+from tenantry.sources.tables import load_dataset, load_present, publish, read_published, read_table, table_path, write_tables
 
 ORDER_COLUMNS = ["id", "customerid", "ordertimestamp", "shippingaddressid", "total", "shippingcost", "created", "updated"]
 
@@ -18,28 +18,37 @@ def dump_scan(spark: SparkSession, folder: str) -> DataFrame:
     return dump.dump_scan(read_table(spark, folder, "dump_lines"))
 
 
-def dump_typed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Order rows of the exports, typed; rejected lines are kept apart (see :func:`typed_orders`)."""
-    good, _ = typed_orders(spark, folder)
-    return good
+def dump_typed_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Order rows of the exports, typed.
 
-
-def typed_orders(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    Lines that do not convert are written to ``rejected.parquet`` under
+    ``out_dir`` (by default a fresh folder in the shared checkpoint area) with
+    file, line number and reason.
+    """
     scanned = dump.scan(read_table(spark, folder, "dump_lines"))
     good, bad = dump.typed_rows(scanned, "order")
-    return good.select("file_name", "line_no", *ORDER_COLUMNS), bad
+    bad.write.parquet(table_path(out_dir or session.work_dir(spark, "typed-load"), "rejected"))
+    return good.select("file_name", "line_no", *ORDER_COLUMNS)
 
 
 def restore_dump_to_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Restore every export in ``dump_lines`` to typed tables and quarantine what does not parse.
 
-    The typed tables and the rejects are written under ``out_dir`` (by default a
-    fresh folder in the shared checkpoint area); the load report is returned.
+    Nothing is written when a restored table repeats an id. Otherwise the typed
+    tables, the rejects (``_rejected``) and the keys that name no restored row
+    (``_dangling``) are written under ``out_dir`` (by default a fresh folder in
+    the shared checkpoint area); the load report is returned.
     """
     tables, rejects, report = dump.restore(read_table(spark, folder, "dump_lines"))
+    repeated = quality.check_unique(tables, [(t, "id") for t in tables]).limit(10).collect() if tables else []
+    if repeated:
+        raise ValueError("nothing restored, ids repeat: " + ", ".join(f"{r.table_name} {r.value}" for r in repeated))
     target = out_dir or f"{session.work_dir(spark, 'restore')}/tables"
     out = {table_path(target, name): df for name, df in tables.items()}
     out[table_path(target, "_rejected")] = rejects
+    foreign = [key for key in model.FOREIGN_KEYS if key[0] in tables and key[2] in tables]
+    if foreign:
+        out[table_path(target, "_dangling")] = quality.check_foreign_keys(tables, foreign)
     write_tables(out, "overwrite")
     return report
 
@@ -97,31 +106,25 @@ def insert_parent_child(spark: SparkSession, folder: str, out_dir: str | None =
     Parents are numbered after the largest order id, children after the largest
     line id, each in (file, line) order; a child links to the earliest parent of
     its file whose old id equals the child's order field, and children without a
-    parent are dropped before numbering. The new orders and lines are written
-    together into one new snapshot folder.
+    parent are dropped before numbering. A field that does not convert is NULL.
+
+    The typed rows to append are written to ``out_dir`` as ``shop_orders`` and
+    ``order_positions`` and published together: until both are complete,
+    ``read_published`` refuses the folder.
     """
+    target = out_dir or f"{session.work_dir(spark, 'import')}/appended"
     scanned = dump.scan(read_table(spark, folder, "dump_lines"))
-    orders = read_table(spark, folder, "shop_orders")
-    lines = read_table(spark, folder, "order_positions")
-    parents = scanned.where((F.col("table_name") == "order") & (F.size("fields") == 8)).select(
-        "file_name", "line_no", F.col("fields")[0].alias("_old_order")
-    )
-    last_order = orders.agg(F.max("id")).first()[0] or 0
-    parents = keys.consecutive_ids(parents, ["file_name", "line_no"], last_order + 1, "new_order_id", _file_line_bucket())
-    first_parent = parents.groupBy("file_name", "_old_order").agg(
-        F.min(F.struct("line_no", "new_order_id")).alias("_p")
-    ).select(F.col("file_name").alias("_pf"), "_old_order", F.col("_p.new_order_id").alias("new_order_id"))
-    children = scanned.where((F.col("table_name") == "order_positions") & (F.size("fields") == 7)).select(
-        "file_name", "line_no", F.col("fields")[1].alias("_old_order")
-    )
-    linked = children.join(
-        first_parent,
-        (children["file_name"] == first_parent["_pf"]) & (children["_old_order"] == first_parent["_old_order"]),
-    ).drop(first_parent["_old_order"]).drop("_pf")
-    last_line = lines.agg(F.max("id")).first()[0] or 0
-    numbered = keys.consecutive_ids(linked, ["file_name", "line_no"], last_line + 1, "new_line_id", _file_line_bucket())
-    result = numbered.select("file_name", "line_no", "new_line_id", "new_order_id")
-    target = out_dir or f"{session.work_dir(spark, 'import')}/snapshot"
-    parents.select("file_name", "line_no", "new_order_id").write.mode("overwrite").parquet(table_path(target, "new_orders"))
-    result.write.mode("overwrite").parquet(table_path(target, "new_order_positions"))
-    return spark.read.parquet(table_path(target, "new_order_positions"))
+
+    def numbered(rows: DataFrame, table: str) -> DataFrame:
+        last = read_table(spark, folder, table).agg(F.max("id")).first()[0] or 0
+        return keys.consecutive_ids(rows.drop("id", "fields", "_count_ok", "_bad"), ["file_name", "line_no"], last + 1, "id", _file_line_bucket())
+
+    parents = dump.converted(scanned, "order").where(F.size("fields") == 8).withColumn("old_id", F.col("fields")[0])
+    numbered(parents, "shop_orders").write.parquet(table_path(target, "shop_orders"))
+    first = spark.read.parquet(table_path(target, "shop_orders")).groupBy("file_name", "old_id").agg(F.min_by("id", "line_no").alias("orderid"))
+    children = dump.converted(scanned, "order_positions").where(F.size("fields") == 7).withColumn("old_id", F.col("fields")[1])
+    linked = children.drop("orderid").join(first, ["file_name", "old_id"]).drop("old_id")
+    numbered(linked, "order_positions").write.parquet(table_path(target, "order_positions"))
+    publish(spark, target, ["shop_orders", "order_positions"])
+    lines = read_published(spark, target)["order_positions"]
+    return lines.select("file_name", "line_no", F.col("id").alias("new_line_id"), F.col("orderid").alias("new_order_id"))

@@ -121,12 +121,12 @@ def dump_scan(lines: DataFrame) -> DataFrame:
 
 # Typed conversion -------------------------------------------------------------------
 
-INTEGER_RE = r"^-?[0-9]+$"
-MONEY_RE = r"^-?\$([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\.[0-9]{2}$"
-DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}$"
-RANGE_RE = r"^\[(-?[0-9]+),(-?[0-9]+)\)$"
+INTEGER_RE = r"^-?[0-9]+\z"
+MONEY_RE = r"^-?\$([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\.[0-9]{2}\z"
+DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}\z"
+RANGE_RE = r"^\[(-?[0-9]+),(-?[0-9]+)\)\z"
 
 
 def convert(raw: Column, dtype: T.DataType) -> Column:
@@ -145,7 +145,7 @@ def convert(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.when(raw.rlike(TIMESTAMP_RE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]x")))
     if isinstance(dtype, T.BinaryType):
-        return F.when(raw.rlike(r"^\\x([0-9a-fA-F]{2})*$"), F.unhex(F.substring(raw, 3, 1 << 30))).otherwise(F.encode(raw, "UTF-8"))
+        return F.when(raw.rlike(r"^\\x([0-9a-fA-F]{2})*\z"), F.unhex(F.substring(raw, 3, 1 << 30))).otherwise(F.encode(raw, "UTF-8"))
     if isinstance(dtype, T.StructType) and [f.name for f in dtype.fields] == ["lo", "hi"]:
         return F.when(
             raw.rlike(RANGE_RE),
@@ -167,14 +167,14 @@ def report_name(export_name: str) -> str:
     return "orders" if export_name == "order" else export_name
 
 
-def typed_rows(scanned: DataFrame, export_name: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows of one exported table converted to the table's schema, and the rejects.
+def converted(scanned: DataFrame, export_name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of one exported table with every field converted to its column's type.
 
     Fields are matched to columns by the names in each block's header, so blocks
     may list their columns in any order; header names the exports spell
-    differently (``customer`` for ``customerid``) are mapped. A row is rejected
-    when its field count differs from its header's, or a non-NULL field does not
-    convert. Rejects keep file, line number and a reason.
+    differently (``customer`` for ``customerid``) are mapped. ``_count_ok`` says
+    whether a row has as many fields as its header, and ``_bad`` names the
+    columns whose text does not convert; those are NULL.
     """
     target = target_table(export_name)
     schema = schema or model.SCHEMAS[target]
@@ -184,15 +184,23 @@ def typed_rows(scanned: DataFrame, export_name: str, schema: T.StructType | None
     rows = rows.withColumn("_count_ok", F.size("fields") == F.size("columns")).withColumn(
         "_m", F.when(F.col("_count_ok"), F.map_from_arrays(names, F.col("fields")))
     )
-    converted, failures = [], []
+    values, failures = [], []
     for f in schema.fields:
         raw = F.col("_m").getItem(f.name)
         val = convert(raw, f.dataType)
-        converted.append(val.alias(f.name))
+        values.append(val.alias(f.name))
         failures.append(F.when(raw.isNotNull() & val.isNull(), F.lit(f.name)))
-    staged = rows.select(
-        "file_name", "line_no", "_count_ok", *converted, F.array_compact(F.array(*failures)).alias("_bad")
-    )
+    return rows.select("file_name", "line_no", "fields", "_count_ok", *values, F.array_compact(F.array(*failures)).alias("_bad"))
+
+
+def typed_rows(scanned: DataFrame, export_name: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of one exported table converted to the table's schema, and the rejects.
+
+    A row is rejected when its field count differs from its header's, or a
+    non-NULL field does not convert. Rejects keep file, line number and a reason.
+    """
+    schema = schema or model.SCHEMAS[target_table(export_name)]
+    staged = converted(scanned, export_name, schema)
     ok = F.col("_count_ok") & (F.size("_bad") == 0)
     good = staged.where(ok).select("file_name", "line_no", *schema.fieldNames())
     reason = F.when(~F.col("_count_ok"), F.lit("field count")).otherwise(F.concat(F.lit("bad "), F.array_join("_bad", ", ")))
@@ -210,42 +218,29 @@ def _alias_expr(c: Column, aliases: dict[str, str]) -> Column:
 def restore(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Typed tables, rejects and a per-table load report from export lines.
 
-    The report has one row per table name that has a block (empty blocks give
-    zeros), summed over all files.
+    Blocks of two names for the same table are restored together. Rows of a
+    table that the shop does not have are rejects. The report has one row per
+    table name that has a block (empty blocks give zeros), summed over all files.
     """
     # The scanned rows feed one conversion per table; write them once to the
     # shared checkpoint folder instead of rescanning the text for every table.
-    checkpoint_root(lines.sparkSession)
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     scanned = scan(lines).checkpoint(eager=True)
-    names = [r.table_name for r in blocks(lines).select("table_name").distinct().collect()]
-    tables, rejects = {}, []
-    for name in names:
+    names = sorted(r.table_name for r in blocks(lines).select("table_name").distinct().collect())
+    known = [n for n in names if target_table(n) in model.SCHEMAS]
+    rejects = scanned.where(~F.col("table_name").isin(known)).select("file_name", "line_no", "table_name", F.lit("unknown table").alias("reason"))
+    tables: dict[str, DataFrame] = {}
+    counted = spark.createDataFrame([(report_name(n), 0, 0) for n in names], "table_name string, loaded int, rejected int")
+    for name in known:
         target = target_table(name)
-        if target not in model.SCHEMAS:
-            continue
         good, bad = typed_rows(scanned, name)
-        tables[target] = good
-        rejects.append(bad)
-    spark = lines.sparkSession
-    all_bad = rejects[0] if rejects else spark.createDataFrame([], "file_name string, line_no bigint, table_name string, reason string")
-    for r in rejects[1:]:
-        all_bad = all_bad.unionByName(r)
-    report_names = spark.createDataFrame([(report_name(n),) for n in names], "table_name string")
-    loaded = None
-    for name in names:
-        target = target_table(name)
-        if target not in tables:
-            continue
-        c = tables[target].agg(F.count("*").alias("rows_loaded")).select(F.lit(report_name(name)).alias("table_name"), "rows_loaded")
-        loaded = c if loaded is None else loaded.unionByName(c)
-    rejected = all_bad.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-    report = report_names.join(loaded, "table_name", "left") if loaded is not None else report_names.withColumn("rows_loaded", F.lit(0))
-    report = report.join(rejected, "table_name", "left").select(
-        "table_name",
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-    )
-    return tables, all_bad, report
+        tables[target] = tables[target].unionByName(good) if target in tables else good
+        rejects = rejects.unionByName(bad)
+        counted = counted.unionByName(good.select(F.lit(report_name(name)).alias("table_name"), F.lit(1).alias("loaded"), F.lit(0).alias("rejected")))
+    counted = counted.unionByName(rejects.select("table_name", F.lit(0).alias("loaded"), F.lit(1).alias("rejected")))
+    report = counted.groupBy("table_name").agg(F.sum("loaded").alias("rows_loaded"), F.sum("rejected").alias("rows_rejected"))
+    return tables, rejects, report
 
 
 # Export ------------------------------------------------------------------------------

@@ -100,3 +100,17 @@ def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists", part
 def write_dataset(ds: Dataset, folder: str, mode: str = "errorifexists") -> None:
     """Write every table of ``ds`` as ``<folder>/<table>.parquet``."""
     write_tables({table_path(folder, name): df for name, df in ds.items()}, mode)
+
+
+PUBLISHED = "published"
+
+
+def publish(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Mark tables written to ``folder`` as complete, all at once; call it after the last write."""
+    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.parquet(table_path(folder, PUBLISHED))
+
+
+def read_published(spark: SparkSession, folder: str) -> Dataset:
+    """The tables that :func:`publish` marked; fails when the writing job did not finish."""
+    names = [r.table_name for r in spark.read.parquet(table_path(folder, PUBLISHED)).collect()]
+    return {n: spark.read.parquet(table_path(folder, n)) for n in names}

@@ -8,13 +8,14 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import normalise
 from tenantry import model
 from tenantry.plans import dumps as jobs
 from tenantry.sources import dump
-from tenantry.sources.tables import load_dataset, read_table
+from tenantry.sources.tables import load_dataset, read_published, read_table
 
 HEADER = re.compile(r'^COPY shop\.("?)([^"\s(]+)\1 \(([^)]*)\) FROM stdin;$')
 
@@ -136,3 +137,51 @@ def test_export_without_tenants(spark, sf0001, tmp_path):
             (tmp_path / name).symlink_to(os.path.join(sf0001, name))
     names = {r.table_name for r in jobs.export_tables_to_dump(spark, str(tmp_path)).select("table_name").distinct().collect()}
     assert "tenants" not in names and "shoppers" in names
+
+
+def _exported(spark, folder, text: list[str]) -> str:
+    rows = [("f.sql", i + 1, t) for i, t in enumerate(text)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{folder}/dump_lines.parquet")
+    return str(folder)
+
+
+ADDRESS = "COPY shop.{} (id, customerid) FROM stdin;"
+
+
+def test_restore_unites_names_and_reports_what_is_wrong(spark, tmp_path):
+    text = [ADDRESS.format("address"), "1\t5", "2\t\\N", "\\.", ADDRESS.format("addresses"), "3\t6", "4\n\t6", "\\."]
+    text += ["COPY shop.customer (id) FROM stdin;", "5", "\\.", "COPY shop.coupons (id) FROM stdin;", "1", "\\."]
+    folder = _exported(spark, tmp_path, text)
+    report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in jobs.restore_dump_to_tables(spark, folder, f"{folder}/out").collect()}
+    assert report == {"address": (2, 0), "addresses": (1, 1), "customer": (1, 0), "coupons": (0, 1)}
+    assert {r.id for r in read_table(spark, f"{folder}/out", "addresses").collect()} == {1, 2, 3}
+    dangling = spark.read.parquet(f"{folder}/out/_dangling.parquet").collect()
+    assert [(r.constraint_name, r.child_id, r.value) for r in dangling] == [("addresses.customerid", 3, 6)]
+
+
+def test_restore_refuses_repeated_ids(spark, tmp_path):
+    folder = _exported(spark, tmp_path, [ADDRESS.format("address"), "1\t5", "1\t6", "\\."])
+    with pytest.raises(ValueError, match="addresses 1"):
+        jobs.restore_dump_to_tables(spark, folder, f"{folder}/out")
+    assert not os.path.exists(f"{folder}/out")
+
+
+def test_typed_load_keeps_rejects(spark, sf001, tmp_path):
+    loaded = jobs.dump_typed_load(spark, sf001, str(tmp_path)).count()
+    rejected = spark.read.parquet(f"{tmp_path}/rejected.parquet")
+    everything = jobs.dump_scan(spark, sf001).where("table_name = 'order'").count()
+    assert rejected.count() == everything - loaded and rejected.where("reason IS NULL").count() == 0
+
+
+def test_import_publishes_orders_and_lines_together(spark, sf001, tmp_path):
+    out = str(tmp_path / "whole")
+    pairs = jobs.insert_parent_child(spark, sf001, out)
+    new = read_published(spark, out)
+    assert new["order_positions"].join(new["shop_orders"].select(F.col("id").alias("orderid")), "orderid").count() == pairs.count() > 0
+    assert new["order_positions"].where("price IS NOT NULL AND articleid IS NOT NULL").count() > 0.9 * pairs.count()
+    broken = str(tmp_path / "broken")
+    spark.range(1).write.parquet(f"{broken}/order_positions.parquet")
+    with pytest.raises(AnalysisException):
+        jobs.insert_parent_child(spark, sf001, broken)
+    with pytest.raises(AnalysisException):
+        read_published(spark, broken)
