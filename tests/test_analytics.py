@@ -5,8 +5,12 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import duck
+import pytest
+
+from conftest import assert_same, duck
+from tenantry import model
 from tenantry.plans import analytics as jobs
+from tenantry.plans import analytics_sql
 from tenantry.plans.reports_sql import UTC_DAY
 
 
@@ -63,3 +67,11 @@ def test_classifier_predicts_listed_categories(spark, sf001):
     ).fetchall()
     assert sorted(r.id for r in out) == sorted(t[0] for t in targets)
     assert all(r.predicted_category in model.CATEGORIES for r in out)
+
+
+@pytest.mark.parametrize("name", ["stock_count_audit", "stockout_periods", "cohort_retention"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reports_equal_reference_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    con = duck(path, [*model.SHOP_TABLES, "stock_movements"])
+    assert_same(getattr(jobs, name)(spark, path), con, getattr(analytics_sql, name.upper()))
