@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantry import model
-
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -41,12 +39,3 @@ def distinct_lines_by_order(lines: DataFrame, *columns: str) -> DataFrame:
     """
     cols = list(dict.fromkeys(["id", "orderid", *columns]))
     return lines.where(F.col("orderid").isNotNull()).select(*cols).repartition("orderid").dropDuplicates(["orderid", "id"])
-
-
-def visible_table(name: str, df: DataFrame) -> DataFrame:
-    """``df`` with repeated copies removed when the table allows them."""
-    return df.dropDuplicates(["id"]) if name in model.REPEATING_TABLES else df
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)

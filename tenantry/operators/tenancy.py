@@ -53,14 +53,6 @@ def parse_setting(setting: str | int | None, strict: bool = False) -> int | None
     return None
 
 
-def known_tenant(tenants: DataFrame, t: int | None) -> int | None:
-    """``t`` if it is an id in ``tenants``, else ``None`` (an unknown tenant sees nothing)."""
-    if t is None:
-        return None
-    found = tenants.where(F.col("id") == tenant_value(t)).limit(1).count()
-    return t if found else None
-
-
 def scope_direct(df: DataFrame, t: int | None) -> DataFrame:
     """Rows of a table with its own ``tenant_id`` that belong to ``t``."""
     return df.where(F.col("tenant_id") == tenant_value(t))

@@ -51,10 +51,18 @@ def order_total_repair(spark: SparkSession, folder: str, out_dir: str | None = N
     return repairs
 
 
-def scope_write_check(spark: SparkSession, folder: str, t: int = 1) -> DataFrame:
-    """Every address taken as a new row written by tenant t, flagged accepted or not."""
+def scope_write_check(spark: SparkSession, folder: str, t: int = 1, out_dir: str | None = None, partial: bool = False) -> DataFrame:
+    """Every address taken as a new row written by tenant t, flagged accepted or not.
+
+    With ``out_dir`` the batch is also written there: a single rejected row fails
+    all of it, unless ``partial`` is set; then accepted rows go to ``addresses``
+    and the others to ``rejected``.
+    """
     ds = load_dataset(spark, folder, ["addresses", "shoppers"])
     visible = tenancy.scope_direct(ds["shoppers"], t)
+    if out_dir:
+        accepted, rejected = changes.check_writes(visible, ds["addresses"], "customerid", fail=not partial)
+        write_tables({table_path(out_dir, "addresses"): accepted, table_path(out_dir, "rejected"): rejected})
     return changes.write_check_flags(ds["addresses"].select("id", "customerid"), visible, "customerid").select("id", "accepted")
 
 

@@ -97,11 +97,6 @@ def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists", part
     run_concurrently([writer(path, df) for path, df in tables.items()])
 
 
-def write_dataset(ds: Dataset, folder: str, mode: str = "errorifexists") -> None:
-    """Write every table of ``ds`` as ``<folder>/<table>.parquet``."""
-    write_tables({table_path(folder, name): df for name, df in ds.items()}, mode)
-
-
 PUBLISHED = "published"
 
 

@@ -154,3 +154,12 @@ def test_purged_rows_are_not_in_the_new_snapshot(spark, sf0001, tmp_path):
     gone = before.where("tenant_id = 2").count()
     assert gone and after.where("tenant_id = 2").count() == 0
     assert after.count() == before.count() - gone
+
+
+def test_batch_with_rejected_rows_is_written_only_in_part(spark, sf0001, tmp_path):
+    with pytest.raises(changes.WriteRejected):
+        jobs.scope_write_check(spark, sf0001, out_dir=str(tmp_path / "all"))
+    assert not (tmp_path / "all").exists()
+    flags = jobs.scope_write_check(spark, sf0001, out_dir=str(tmp_path / "some"), partial=True).collect()
+    for name, accepted in (("addresses", True), ("rejected", False)):
+        assert read_table(spark, str(tmp_path / "some"), name).count() == sum(r.accepted == accepted for r in flags)
