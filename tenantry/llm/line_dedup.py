@@ -92,6 +92,28 @@ def within(a: Column, b: Column, edits: int) -> Column:
     return F.when(end.between(0, 2 * edits), F.getbit(last, end) == 1).otherwise(False)
 
 
+def without_shared_ends(a: Column, b: Column) -> Column:
+    """(x, y): two texts cut down to what lies between their shared start and shared end.
+
+    The edit distance of the rest is that of the whole texts. The shared start is
+    found in blocks of halving size. Turning the texts round brings their ends to
+    the front; the second time turns them back.
+    """
+    sizes = F.array(*[F.lit(2**power) for power in range(17, -1, -1)])
+
+    def cut_and_turn(pair: Column) -> Column:
+        def grown(same: Column, size: Column) -> Column:
+            equal = F.substring(pair["x"], same + 1, size) == F.substring(pair["y"], same + 1, size)
+            return same + F.when(equal, size).otherwise(0)
+
+        def rest(same: Column) -> Column:
+            return F.struct(*[F.reverse(F.substring(pair[name], same + 1, F.char_length(pair[name]))).alias(name) for name in "xy"])
+
+        return _let(F.aggregate(sizes, F.lit(0), grown), rest)
+
+    return _let(_let(F.struct(a.alias("x"), b.alias("y")), cut_and_turn), cut_and_turn)
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -141,8 +163,12 @@ def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -
 
     alike = beside(pairs, "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
     both = beside(alike.select("x", "y"), "line")
-    characters = F.struct(*[F.regexp_extract_all(f"line_{name}", F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
-    return both.where(_let(characters, lambda c: within(c["x"], c["y"], edits))).select("x", "y")
+
+    def close(rest: Column) -> Column:
+        characters = F.struct(*[F.regexp_extract_all(rest[name], F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
+        return _let(characters, lambda c: within(c["x"], c["y"], edits))
+
+    return both.where(_let(without_shared_ends(F.col("line_x"), F.col("line_y")), close)).select("x", "y")
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
