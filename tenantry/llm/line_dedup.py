@@ -20,36 +20,38 @@ EDITS = 2
 SHORTEST = 24
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start and length of segment ``i`` of a line; the last segments take the remainder."""
-    size, rest = F.floor(length / (edits + 1)), length % (edits + 1)
-    longer = F.greatest(F.lit(0), F.lit(i) - (edits + 1 - rest))
-    return size * i + longer, size + (F.lit(i) >= edits + 1 - rest).cast("int")
+def _places(edits: int, looked_up: bool) -> list[tuple[int, int, int]]:
+    """(less, i, shift): segment ``i`` of a line ``less`` characters shorter, moved by ``shift`` in this one.
 
-
-def _part(line: str, start: Column, size: Column) -> Column:
-    return F.substring(F.col(line), (start + 1).cast("int"), size.cast("int"))
-
-
-def segment_keys(line: str, length: str, edits: int) -> Column:
-    """Keys under which a line is listed: its length, and place and text of each segment."""
-    return F.array(*[F.xxhash64(F.col(length), F.lit(i), _part(line, *_segment(F.col(length), i, edits))) for i in range(edits + 1)])
+    A line is listed under its own segments. It is looked up by all segments that
+    an equally long or shorter line within ``edits`` edits could share: before
+    segment i there are at most i edits if it is the first to match, and after it
+    at most ``edits`` - i, which leaves few shifts for each segment.
+    """
+    if not looked_up:
+        return [(0, i, 0) for i in range(edits + 1)]
+    return [
+        (less, i, shift)
+        for less in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)
+    ]
 
 
-def lookup_keys(line: str, length: str, edits: int) -> Column:
-    """Keys of all segments that an equally long or shorter line within ``edits`` edits could share.
+def keyed(lines: DataFrame, edits: int, looked_up: bool) -> DataFrame:
+    """``lines`` once per place, with the key of the segment there: its length of line, number and text.
 
-    Before segment i there are at most i edits if it is the first to match, and
-    after it at most ``edits`` - i, which leaves few shifts for each segment.
+    Keys are computed after the places are dealt out, which keeps the compiled code short.
     """
-    keys = []
-    for less in range(edits + 1):
-        shorter = F.col(length) - less
-        for i in range(edits + 1):
-            start, size = _segment(shorter, i, edits)
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(F.xxhash64(shorter, F.lit(i), _part(line, start + shift, size)))
-    return F.array(*keys)
+    places = [F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift")) for less, i, shift in _places(edits, looked_up)]
+    rows = lines.select("*", F.inline(F.array(*places)))
+    length = F.col("n") - F.col("less")
+    # The last segments are one longer, as far as the remainder goes.
+    usual = edits + 1 - length % (edits + 1)
+    size = F.floor(length / (edits + 1)).cast("int")
+    start = size * F.col("i") + F.greatest(F.lit(0), F.col("i") - usual) + F.col("shift")
+    part = F.substring(F.col("line"), start + 1, size + (F.col("i") >= usual).cast("int"))
+    return rows.withColumn("key", F.xxhash64(length, "i", part))
 
 
 def within(a: Column, b: Column, edits: int) -> Column:
@@ -143,26 +145,26 @@ def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -
     """
     long = lines.where(F.col("n") >= max(shortest, edits + 1))
 
-    def listed(keys: Column, name: str) -> DataFrame:
+    def listed(looked_up: bool, name: str) -> DataFrame:
         # Dealt by key once: repeats of a line meet there, and so do the two sides of the join.
-        rows = long.select(F.explode(keys).alias("key"), F.col("id.a").alias(f"{name}a"), F.col("id.b").alias(f"{name}b"))
-        return rows.repartition("key").dropDuplicates(["key", f"{name}a", f"{name}b"])
-
-    met = listed(segment_keys("line", "n", edits), "x").join(listed(lookup_keys("line", "n", edits), "y"), "key")
-    x, y = (F.struct(F.col(f"{name}a").alias("a"), F.col(f"{name}b").alias("b")) for name in "xy")
-    pairs = met.where("xa <> ya or xb <> yb").select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
-    pairs = tables.stored(pairs.distinct(), "lines")
-    wanted = pairs.select(F.col("x").alias("id")).unionByName(pairs.select(F.col("y").alias("id"))).distinct()
-    texts = long.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"])
+        # Half of the id is enough to meet; lines that share it are told apart by the whole id below.
+        rows = keyed(long.select("line", "n", F.col("id.a").alias(name)), edits, looked_up)
+        return rows.select("key", name).repartition("key").dropDuplicates()
+
+    met = listed(False, "x").join(listed(True, "y"), "key").where("x <> y")
+    met = tables.stored(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "lines")
+    wanted = met.select(F.col("x").alias("half")).unionByName(met.select(F.col("y").alias("half"))).distinct()
+    texts = long.select("id", "line", F.col("id.a").alias("half")).join(wanted, "half", "left_semi").dropDuplicates(["id"])
     texts = tables.stored(texts.withColumn("bits", word_bits("line")), "lines")
 
-    def beside(pairs: DataFrame, column: str) -> DataFrame:
+    def beside(pairs: DataFrame, key: str, *columns: str) -> DataFrame:
         for name in "xy":
-            pairs = pairs.join(texts.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}")), name)
+            found = texts.select(F.col(key).alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+            pairs = pairs.join(found, name)
         return pairs
 
-    alike = beside(pairs, "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
-    both = beside(alike.select("x", "y"), "line")
+    alike = beside(met, "half", "id", "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
+    both = beside(alike.select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")), "id", "line")
 
     def close(rest: Column) -> Column:
         characters = F.struct(*[F.regexp_extract_all(rest[name], F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
