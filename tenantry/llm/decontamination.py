@@ -121,6 +121,8 @@ def search(texts: pa.Array, before: pa.Array, phrases: Phrases) -> pa.Array:
         change = np.zeros(len(row) + 1, np.int32)
         np.add.at(change, place, 1)
         np.add.at(change, place + phrases.lengths[phrase], -1)
+        # Summed over all texts: a phrase that ends a text is closed at the first word of the next.
+        covered = np.cumsum(change) > 0
         starts = np.searchsorted(row, np.arange(last - first + 1))
         hit_row = row[place]
         found: dict[int, np.ndarray] = {int(r): phrase[hit_row == r] for r in np.unique(hit_row)}
@@ -128,7 +130,7 @@ def search(texts: pa.Array, before: pa.Array, phrases: Phrases) -> pa.Array:
             old = earlier[first + k] or {"spans": [], "items": []}
             spans, items = old["spans"], old["items"]
             if k in found:
-                inside = np.cumsum(change[starts[k] : starts[k + 1]]) > 0
+                inside = covered[starts[k] : starts[k + 1]]
                 for span in spans:
                     inside[span["start"] : span["end"]] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]))).reshape(-1, 2)

@@ -84,6 +84,14 @@ def test_contamination_equals_a_scan_for_every_window(spark, folder, texts):
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256) == (len(words), len(hit), len(items), digest)
 
 
+def test_neighbouring_texts_that_end_in_a_phrase_keep_all_their_words():
+    phrase = "a b c d e f g h i j"
+    phrases = decontamination.Phrases.of(pa.array([phrase], pa.large_string()), ["1"])
+    texts = pa.array([phrase, phrase, "x " + phrase, phrase + " x"])
+    found = decontamination.search(texts, pa.nulls(4, decontamination._FOUND_ARROW), phrases).to_pylist()
+    assert [(s["start"], s["end"]) for row in found for s in row["spans"]] == [(0, 10), (0, 10), (1, 11), (0, 10)]
+
+
 def test_shards_return_the_ids_of_every_key(spark, folder, texts):
     tokenizer = tokens.encoder(shards.tokenizer_file()).tokenizer
     got = {r.doc_id: r for r in shards.document_tokens(spark, folder).collect()}
