@@ -29,6 +29,8 @@ from tenantry.operators.graph import connected_components
 SHINGLE_WORDS = 4
 #: Two sets link when 100 * shared >= PERCENT * union.
 PERCENT = 85
+#: What counts as a near copy when only one document of each group is kept.
+COPY_WORDS, COPY_PERCENT = 5, 80
 #: Sizes of one band differ by less than this factor.
 BAND = 1.3
 _BITMAP_LONGS = 8
@@ -101,19 +103,19 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int) -> DataFrame:
+def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: int, width: int) -> DataFrame:
     """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole, size, keys, owners = [], [], [], []
             seen: set[int] = set()
-            for shingles in shingle_sets(batch.column(1)):
+            for shingles in shingle_sets(batch.column(1), width):
                 whole.append(set_hash(shingles) if len(shingles) else 0)
                 size.append(len(shingles))
                 if len(shingles) and whole[-1] not in seen:
                     seen.add(whole[-1])
-                    keys.append(tile_keys(shingles))
+                    keys.append(tile_keys(shingles, percent))
                     owners.append(np.full(len(keys[-1]), whole[-1]))
             key_, owner = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
             group = ((key_ >> np.uint64(40)) % np.uint64(tiles)).astype(np.int32)
@@ -214,7 +216,7 @@ def _open_pairs(tiles: DataFrame, sets: DataFrame, component: DataFrame, percent
     return rows.groupBy("tile").applyInArrow(compare, "src long, dst long").distinct()
 
 
-def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs``.
 
     ``component_id`` is the smallest key reachable over links. Texts without
@@ -223,7 +225,7 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent
     """
     docs = docs.where(F.col(key).isNotNull())
     tiles = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = tables.stored(_hash_documents(docs, key, text, tiles), "jaccard")
+    packed = tables.stored(_hash_documents(docs, key, text, tiles, percent, width), "jaccard")
     members = tables.stored(_members(packed), "jaccard")
     shared = tables.stored(_shared_tiles(packed), "jaccard")
 
@@ -233,7 +235,7 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent
     kind = pa.struct([("whole", pa.int64()), ("size", pa.int64()), ("bitmap", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([{"whole": set_hash(s) if len(s) else 0, "size": len(s), "bitmap": bitmap(s), "shingles": s.tobytes()} for s in shingle_sets(texts)], kind)
+        return pa.array([{"whole": set_hash(s) if len(s) else 0, "size": len(s), "bitmap": bitmap(s), "shingles": s.tobytes()} for s in shingle_sets(texts, width)], kind)
 
     described = sets.select(F.arrow_udf(describe, "struct<whole: long, size: long, bitmap: array<long>, shingles: binary>")("_text").alias("s"))
     sets = tables.stored(described.select("s.*").dropDuplicates(["whole"]), "jaccard")
@@ -261,5 +263,5 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all columns."""
-    copies = tables.stored(components(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")), "jaccard")
+    copies = tables.stored(components(docs, percent=COPY_PERCENT, width=COPY_WORDS).where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")), "jaccard")
     return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")

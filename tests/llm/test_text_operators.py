@@ -43,11 +43,12 @@ def lowered(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
 
 
-def test_components_equal_all_pairs(spark, folder, texts):
+def groups(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+    """(number of shingles, first text of the group) of every text, from comparing all pairs."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     root = list(range(len(texts)))
 
     def find(x):
@@ -57,11 +58,24 @@ def test_components_equal_all_pairs(spark, folder, texts):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
+    return [(len(s), find(i)) for i, s in enumerate(sets)]
+
+
+def test_components_equal_all_pairs(spark, folder, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.document_components(spark, folder).collect()}
-    assert got == {3 * i: (len(s), 3 * find(i)) for i, s in enumerate(sets)}
+    assert got == {3 * i: (n, 3 * first) for i, (n, first) in enumerate(groups(texts, 4, 85))}
+
+
+def test_one_document_stays_of_texts_that_share_four_fifths_of_five_word_runs(spark):
+    base = [[f"w{k}x{i}" for i in range(40 + 7 * k)] for k in range(12)]
+    near = [[*b[: len(b) // 2], "new", *b[len(b) // 2 + 1 :]] for b in base] + [[*b, *"abcdefghi"] for b in base]
+    texts = [" ".join(words) for words in base + near]
+    kept = jaccard_join.keep_one(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "")
+    wanted = {first for _, first in groups(texts, 5, 80)}
+    assert {r.doc_id for r in kept.collect()} == wanted != {first for _, first in groups(texts, 4, 85)}
 
 
 def test_contamination_equals_a_scan_for_every_window(spark, folder, texts):
