@@ -2,8 +2,9 @@
 
 The tagger (:mod:`tenantry.llm.tagger`) learns from spans that the patterns
 mark, and from rewritten forms of them (``name (at) host``, a phone number
-without its plus sign). Every kind of data looked for has a digit or an ``@``,
-so texts are read in overlapping windows around those characters. Spans of all
+without its plus sign). Every kind of data looked for has a digit, an ``@`` or
+the word *at* in its place, so texts are read in overlapping windows around
+those clues. Spans of all
 windows of a text are then reconciled: the surest win, and patterns always stay.
 """
 
@@ -26,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 #: At most so many texts are fetched to fit the tagger.
 TRAINING_ROWS = 1_000
+#: How often the tagger sees each text with personal data in rewritten form.
+REWRITTEN = 4
 #: A span is added only if the tagger is at least this sure of each of its characters.
 SURE = 0.9
 
@@ -34,9 +37,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CLUE = re.compile(r"[0-9@]")
+#: An @ with its blanks, also written out: in brackets, or as a word of its own.
+_AT = r"(?i:\x20?(?:@|[(\[]\x20?at\x20?[)\]])\x20?|[\x09-\x0D\x20]at[\x09-\x0D\x20])"
+_ANY_AT = re.compile(_AT)
+_CLUE = re.compile(f"[0-9]|{_AT}")
 _SIGNS = "@.+-()_%=\":/,' \n"
-_REWRITES = {0: (("@", " (at) "), ("@", " at "), ("@", " @ ")), 1: ((".", "[.]"), (".", " . ")), 2: (("", ""),), 3: (("+", ""), ("+", "00"))}
+_REWRITES = {0: (("@", " (at) "), ("@", " [at] "), ("@", "(at)"), ("@", " at "), ("@", " @ ")), 1: ((".", "[.]"), (".", " . ")), 2: (("", ""),), 3: (("+", ""), ("+", "00"))}
 
 
 def _luhn(digits: str) -> bool:
@@ -74,15 +80,18 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _symbols(text: str) -> np.ndarray:
-    """Each character's class: digit, small or capital ASCII letter, other letter, or one of a few signs."""
+    """Each character's class: digit, small or capital ASCII letter, other letter, one of a few signs, or part of an @ in any form."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     classes = np.full(128, 4)
     classes[48:58], classes[65:91], classes[97:123] = 1, 2, 3
     classes[[ord(c) for c in _SIGNS]] = np.arange(5, 5 + len(_SIGNS))
-    return np.where(points < 128, classes[np.minimum(points, 127)], 3)
+    symbols = np.where(points < 128, classes[np.minimum(points, 127)], 3)
+    for at in _ANY_AT.finditer(text):
+        symbols[at.start() : at.end()] = N_SYMBOLS - 1
+    return symbols
 
 
-N_SYMBOLS = 5 + len(_SIGNS)
+N_SYMBOLS = 6 + len(_SIGNS)
 
 
 def _windows(text: str) -> list[int]:
@@ -97,17 +106,26 @@ def _cut(symbols: np.ndarray, start: int) -> np.ndarray:
     return np.pad(part, (0, WINDOW - len(part)))
 
 
+def _rewritten(span: str, kind: int, words: list[str], draw: np.random.Generator) -> str:
+    """Another way to write the data of a span; most addresses also get a name and a host of other words of the text."""
+    old, new = _REWRITES[kind][draw.integers(len(_REWRITES[kind]))]
+    if kind == 0 and words and draw.integers(4):
+        name, host = (".".join(draw.choice(words, draw.integers(1, 4))) for _ in range(2))
+        span = f"{name}@{host}.{span.rsplit('.', 1)[1]}"
+    return span.replace(old, new) if old else span
+
+
 def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of symbols and tags from pattern spans; every other text has its spans rewritten."""
+    """Windows of symbols and tags from pattern spans; texts with spans also appear with them rewritten."""
     draw = np.random.default_rng(seed)
     symbols, tags = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)]
-    for number, text in enumerate(texts):
+    for text, changed in ((t, c) for t in texts for c in ([False] + [True] * REWRITTEN if exact_spans(t) else [False])):
         parts, marks, last = [], [], 0
+        words = re.findall("[A-Za-z]+", text) if changed else []
         for start, kind, end in exact_spans(text):
             if start < last:
                 continue
-            old, new = _REWRITES[kind][draw.integers(len(_REWRITES[kind]))] if number % 2 else ("", "")
-            span = text[start:end].replace(old, new) if old else text[start:end]
+            span = _rewritten(text[start:end], kind, words, draw) if changed else text[start:end]
             parts += [text[last:start], span]
             marks += [np.zeros(start - last, np.int64), np.append(1 + 2 * kind, np.full(len(span) - 1, 2 + 2 * kind))]
             last = end
@@ -115,8 +133,9 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
         mark = np.concatenate([*marks, np.zeros(len(text) - last, np.int64)])
         known = _symbols(whole)
         for start in _windows(whole):
-            symbols.append(_cut(known, start)[None])
-            tags.append(_cut(mark, start)[None])
+            if not changed or mark[start : start + WINDOW].any():
+                symbols.append(_cut(known, start)[None])
+                tags.append(_cut(mark, start)[None])
     return np.concatenate(symbols), np.concatenate(tags)
 
 
@@ -163,7 +182,7 @@ def find(text: Column, tagger: Tagger) -> Column:
 
     def spans(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        rows = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_numpy(zero_copy_only=False))
+        rows = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _CLUE.pattern), False).to_numpy(zero_copy_only=False))
         for at in range(0, len(rows), 200):
             block = rows[at : at + 200]
             values = texts.take(pa.array(block)).to_pylist()

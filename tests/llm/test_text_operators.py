@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tenantry.llm import chats, decontamination, deobfuscation, fingerprints, jaccard_join, line_dedup, mixing, personal_data, quality, shards, tokens
 
@@ -178,6 +179,27 @@ def test_personal_data_patterns():
     assert kinds == [("email", "a@b.c"), ("ip", "1.2.3.4"), ("phone", "+1 (555) 010-0199"), ("card", "4111 1111 1111 1111")]
 
 
+@pytest.fixture(scope="module")
+def tagger():
+    """Learns from made-up texts with made-up addresses."""
+    draw = random.Random(8)
+    names = ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 9))) for _ in range(300)]
+    plain = [" ".join(draw.choices([*names, "at", "12"], k=60)) for _ in range(200)]
+    return personal_data.train([f"{t[:150]} {draw.choice(names)}.{k}@mail.{draw.choice(names)}.com {t[150:]}" if k % 2 else t for k, t in enumerate(plain)])
+
+
+def found_addresses(spark, tagger, addresses: list[str]) -> list[str]:
+    texts = [f"{'we wrote to them ' * 3}{a} about the old house by the sea" for a in addresses]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select("k", personal_data.find(F.col("text"), tagger).alias("s")).orderBy("k").collect()
+    return [texts[r.k][s.start : s.end] for r in rows for s in r.s]
+
+
+def test_written_out_addresses_are_found(spark, tagger):
+    """All addresses are made up."""
+    forms = ["anna (at) host.org", "anna [at] host.org", "anna at host.org", "anna(at)host.org"]
+    assert found_addresses(spark, tagger, forms) == forms
+
+
 def test_disguised_words_are_restored():
     """The disguised words are made up for this test."""
     counts = np.zeros((deobfuscation.SYMBOLS,) * 3)
