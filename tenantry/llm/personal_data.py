@@ -3,9 +3,9 @@
 The tagger (:mod:`tenantry.llm.tagger`) learns from spans that the patterns
 mark, and from rewritten forms of them (``name (at) host``, a phone number
 without its plus sign). Every kind of data looked for has a digit, an ``@`` or
-the word *at* in its place, so texts are read in overlapping windows around
-those clues. Spans of all
-windows of a text are then reconciled: the surest win, and patterns always stay.
+the word *at* in its place, so the tagger reads the stretches of text around
+those clues. Overlapping spans are then reconciled: the surest win, and patterns
+always stay.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ Span = tuple[int, int, int, float]
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
+#: Longer parts of a text are read in pieces. An address has at most 254 characters, and some more if written out.
+LONGEST, OVERLAP = 1024, 320
 #: At most so many texts are fetched to fit the tagger.
 TRAINING_ROWS = 1_000
 #: How often the tagger sees each text with personal data in rewritten form.
@@ -41,6 +43,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _AT = r"(?i:\x20?(?:@|[(\[]\x20?at\x20?[)\]])\x20?|[\x09-\x0D\x20]at[\x09-\x0D\x20])"
 _ANY_AT = re.compile(_AT)
 _CLUE = re.compile(f"[0-9]|{_AT}")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]*")
 _SIGNS = "@.+-()_%=\":/,' \n"
 _REWRITES = {0: (("@", " (at) "), ("@", " [at] "), ("@", "(at)"), ("@", " at "), ("@", " @ ")), 1: ((".", "[.]"), (".", " . ")), 2: (("", ""),), 3: (("+", ""), ("+", "00"))}
 
@@ -101,9 +104,32 @@ def _windows(text: str) -> list[int]:
     return sorted({max(0, s + d) * half for s in steps for d in (-1, 0)})
 
 
-def _cut(symbols: np.ndarray, start: int) -> np.ndarray:
-    part = symbols[start : start + WINDOW]
-    return np.pad(part, (0, WINDOW - len(part)))
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """(start, length) of the parts of a text to read at once: its windows, joined where they meet.
+
+    They also hold all of the names and hosts next to a clue, however long these
+    are. Only a part of more than ``LONGEST`` characters is cut, with an overlap
+    that holds the longest address.
+    """
+    half, turned, reach, steps = WINDOW // 2, text[::-1], 0, set()
+    for clue in _CLUE.finditer(text):
+        start = len(text) - _NAME.match(turned, len(text) - clue.start()).end() if clue.start() >= reach else clue.start()
+        reach = _NAME.match(text, clue.end()).end() if clue.end() >= reach else reach
+        steps.update(range(max(0, start // half - 1), reach // half + 2))
+    known = np.array(sorted(steps), np.int64)
+    out = []
+    for run in np.split(known, np.flatnonzero(np.diff(known) > 1) + 1) if len(known) else ():
+        start, end = int(run[0]) * half, int(run[-1] + 1) * half
+        while end - start > LONGEST:
+            out.append((start, LONGEST))
+            start += LONGEST - OVERLAP
+        out.append((start, end - start))
+    return out
+
+
+def _cut(symbols: np.ndarray, start: int, length: int = WINDOW) -> np.ndarray:
+    part = symbols[start : start + length]
+    return np.pad(part, (0, length - len(part)))
 
 
 def _rewritten(span: str, kind: int, words: list[str], draw: np.random.Generator) -> str:
@@ -144,25 +170,29 @@ def train(texts: list[str], **settings: float) -> Tagger:
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """(start, kind, end, sureness) of the spans that the tagger sees in each text, reconciled over its windows.
+    """(start, kind, end, sureness) of the spans that the tagger sees in each text, reconciled over its stretches.
 
-    A span cut by the border of a window is left to the neighbour that holds it
+    A span cut by the border of a stretch is left to the neighbour that holds it
     whole. Of overlapping spans the surest stays, the longer one in a tie.
     """
-    places = [(k, start) for k, text in enumerate(texts) for start in _windows(text)]
-    known = {k: _symbols(texts[k]) for k in dict.fromkeys(k for k, _ in places)}
+    places: dict[int, list[tuple[int, int]]] = {}
+    for k, text in enumerate(texts):
+        for start, length in _stretches(text):
+            places.setdefault(length, []).append((k, start))
+    known = {k: _symbols(texts[k]) for k in sorted({k for same in places.values() for k, _ in same})}
     seen: list[dict[tuple[int, int, int], float]] = [{} for _ in texts]
-    for at in range(0, len(places), 1024):
-        block = places[at : at + 1024]
-        paths, sure = tagger.decode(np.stack([_cut(known[k], start) for k, start in block]))
-        for i in np.flatnonzero((paths > 0).any(1)).tolist():
-            (k, offset), path = block[i], paths[i]
-            edge = np.flatnonzero(np.append(True, (path[1:] + 1) // 2 != (path[:-1] + 1) // 2) | (path % 2 == 1))
-            for a, b in zip(edge.tolist(), [*edge[1:].tolist(), WINDOW]):
-                whole = (a > 0 or offset == 0) and (b < WINDOW or offset + b >= len(texts[k])) and offset + b <= len(texts[k])
-                if path[a] and whole:
-                    span = (offset + a, (int(path[a]) - 1) // 2, offset + b)
-                    seen[k][span] = max(seen[k].get(span, 0.0), float(sure[i, a:b].min()))
+    for length, same in places.items():
+        many = max(1, 1024 * WINDOW // length)
+        for block in (same[at : at + many] for at in range(0, len(same), many)):
+            paths, sure = tagger.decode(np.stack([_cut(known[k], start, length) for k, start in block]))
+            for i in np.flatnonzero((paths > 0).any(1)).tolist():
+                (k, offset), path = block[i], paths[i]
+                edge = np.flatnonzero(np.append(True, (path[1:] + 1) // 2 != (path[:-1] + 1) // 2) | (path % 2 == 1))
+                for a, b in zip(edge.tolist(), [*edge[1:].tolist(), length]):
+                    whole = (a > 0 or offset == 0) and (b < length or offset + b >= len(texts[k])) and offset + b <= len(texts[k])
+                    if path[a] and whole:
+                        span = (offset + a, (int(path[a]) - 1) // 2, offset + b)
+                        seen[k][span] = max(seen[k].get(span, 0.0), float(sure[i, a:b].min()))
     out = []
     for spans in seen:
         kept: list[Span] = []

@@ -200,6 +200,14 @@ def test_written_out_addresses_are_found(spark, tagger):
     assert found_addresses(spark, tagger, forms) == forms
 
 
+def test_long_addresses_are_found_at_every_position(tagger):
+    """The address is made up."""
+    address = "firstname.lastname @ department.example.org"
+    texts = [f"{('we wrote to them ' * 6)[-k:]} {address} about the old house by the sea" for k in range(33, 97)]
+    spans = personal_data.tagged_spans(texts, tagger)
+    assert [[t[a:b] for a, _, b, _ in s] for t, s in zip(texts, spans)] == [[address]] * len(texts)
+
+
 def test_disguised_words_are_restored():
     """The disguised words are made up for this test."""
     counts = np.zeros((deobfuscation.SYMBOLS,) * 3)
