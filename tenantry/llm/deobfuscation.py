@@ -35,8 +35,10 @@ _WORDS = words.byte_classes(words.WHITESPACE)
 _LETTER = _SYMBOL > 0
 _MARK = np.zeros(256, bool)
 _MARK[list((string.digits + string.punctuation).encode())] = True
-#: Punctuation around a token; marks that often replace a letter stay.
-_AROUND = "".join(c for c in string.punctuation if c not in "$@|+").encode()
+_LOOK_ALIKE = np.zeros(256, bool)
+_LOOK_ALIKE[list("".join(LOOK_ALIKES).encode())] = True
+#: Punctuation around a token; marks that may replace a letter stay.
+_AROUND = "".join(c for c in string.punctuation if c not in LOOK_ALIKES).encode()
 
 
 def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -97,10 +99,12 @@ def restore(token: str, model: np.ndarray) -> str:
 
 
 def suspicious(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Which tokens have more than one path in the lattice: marks between letters, or a letter three times in a row."""
-    letter, mark = _LETTER[data], _MARK[data]
+    """Which tokens have more than one path in the lattice: marks between letters, a look-alike beside a letter, or a letter three times in a row."""
+    letter, mark, alike = _LETTER[data], _MARK[data], _LOOK_ALIKE[data]
     inner = np.zeros(len(data), np.int64)
     inner[1:] = (mark[1:] & letter[:-1]) | (letter[1:] & mark[:-1])
+    # More than the two changes that punctuation around a word makes.
+    inner[1:] += 3 * ((alike[1:] & letter[:-1]) | (letter[1:] & alike[:-1]))
     inner[2:] += 2 * (letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
     total = np.append(0, np.cumsum(inner))
     # One change between letter and mark is a word with punctuation before or after it.
@@ -111,17 +115,19 @@ def suspicious(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 def clean_words(data: np.ndarray, borders: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, start, end, row) of all words, those of suspicious tokens restored.
 
-    Single letters that follow each other are read as one spaced-out token.
+    Single letters and look-alikes that follow each other are read as one
+    spaced-out token, unless none of them is a letter.
     """
     lowered = words.LOWER[data]
     start, end, row = words.split(lowered, borders, _WORDS)
     if not len(start):
         return lowered, start, end, row
     odd = suspicious(lowered, start, end)
-    single = (end - start == 1) & _LETTER[lowered[start]]
+    letter = _LETTER[lowered[start]]
+    single = (end - start == 1) & (letter | _LOOK_ALIKE[lowered[start]])
     near = single[1:] & single[:-1] & (row[1:] == row[:-1])
     run = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8))).reshape(-1, 2)
-    spaced = [(a, b + 1) for a, b in run.tolist() if b - a >= 2]
+    spaced = [(a, b + 1) for a, b in run.tolist() if b - a >= 2 and letter[a : b + 1].any()]
     raw, restored, rows = lowered.tobytes(), [], []
     for a, b in [*((k, k + 1) for k in np.flatnonzero(odd).tolist()), *spaced]:
         token = raw[start[a] : end[b - 1]].strip(_AROUND)

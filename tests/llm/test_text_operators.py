@@ -208,17 +208,35 @@ def test_long_addresses_are_found_at_every_position(tagger):
     assert [[t[a:b] for a, _, b, _ in s] for t, s in zip(texts, spans)] == [[address]] * len(texts)
 
 
-def test_disguised_words_are_restored():
-    """The disguised words are made up for this test."""
+def letters_of(*known: str) -> np.ndarray:
     counts = np.zeros((deobfuscation.SYMBOLS,) * 3)
-    for word in ("clown", "stupid", "moron"):
+    for word in known:
         symbols = [0, 0, *(ord(c) - 96 for c in word), 0]
         for a, b, c in zip(symbols, symbols[1:], symbols[2:]):
             counts[a, b, c] += 50
-    model = deobfuscation.language_model(counts)
+    return deobfuscation.language_model(counts)
+
+
+def cleaned(text: str, model: np.ndarray) -> list[str]:
+    data = np.frombuffer(text.encode(), np.uint8)
+    flat, start, end, _ = deobfuscation.clean_words(data, np.array([0, len(data)]), model)
+    return sorted(flat[a:b].tobytes().decode() for a, b in zip(start, end) if b > a)
+
+
+def test_disguised_words_are_restored():
+    """The disguised words are made up for this test."""
+    model = letters_of("clown", "stupid", "moron")
     assert [deobfuscation.restore(w, model) for w in ("cl0wn", "s.t.u.p.i.d", "morooon")] == ["clown", "stupid", "moron"]
 
 
+def test_look_alikes_at_the_ends_of_words_and_between_blanks_are_restored():
+    """The disguised words are made up for this test."""
+    model = letters_of("idiot", "stupid", "great")
+    for text in ("1diot", "!diot", "idio7", '"1diot",', "i d 1 o t", "1 d 1 0 t"):
+        assert cleaned(text, model) == ["idiot"], text
+    assert cleaned("$tupid, great! great!!! 4 5 7", model) == ["great", "great", "stupid"]
+
+
 def test_quality_learns_from_labels():
     good, bad = [sentence(50) for _ in range(80)], [" ".join([DRAW.choice(WORDS)] * 50) + "!!" for _ in range(80)]
     model = quality.ftrl.fit(quality.features(pa.array(good[:60] + bad[:60])), [1] * 60 + [0] * 60, 1 << quality.BITS)
