@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantry.llm import tables
 
 EDITS = 2
-#: Shorter lines are only compared for equality.
+#: Shorter lines may differ in fewer edits, in step with their length: from half of it on, in one of two.
 SHORTEST = 24
 
 
@@ -138,12 +138,28 @@ def word_bits(line: str) -> Column:
 
 
 def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """(x, y) ids of all different lines within ``edits`` edits of each other, each pair once.
+    """(x, y) ids of all different lines within the edits that their length allows, each pair once.
+
+    The shorter line of a pair allows ``edits`` edits from ``shortest`` characters
+    on, and below that the same share of its length, rounded down.
+    """
+    found = _pairs_within(lines, edits, shortest)
+    for fewer in range(edits - 1, 0, -1):
+        # The first lengths that allow this many edits, and one more.
+        low, high = (-(-shortest * e // edits) for e in (fewer, fewer + 1))
+        found = found.unionByName(_pairs_within(lines, fewer, low, high))
+    return found
+
+
+def _pairs_within(lines: DataFrame, edits: int, shortest: int, below: int | None = None) -> DataFrame:
+    """(x, y) ids of different lines within ``edits`` edits, the shorter one of ``shortest`` to ``below`` - 1 characters.
 
     Lines that meet under a key are first compared by the bits of their words,
     then, as text, by their edit distance.
     """
     long = lines.where(F.col("n") >= max(shortest, edits + 1))
+    if below is not None:
+        long = long.where(F.col("n") < below + edits)
 
     def listed(looked_up: bool, name: str) -> DataFrame:
         # Dealt by key once: repeats of a line meet there, and so do the two sides of the join.
@@ -166,6 +182,9 @@ def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -
     alike = beside(met, "half", "id", "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
     both = beside(alike.select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")), "id", "line")
 
+    if below is not None:
+        both = both.where(F.least(F.char_length("line_x"), F.char_length("line_y")) < below)
+
     def close(rest: Column) -> Column:
         characters = F.struct(*[F.regexp_extract_all(rest[name], F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
         return _let(characters, lambda c: within(c["x"], c["y"], edits))
@@ -177,7 +196,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
     """(doc_id, place) of every line to drop.
 
     A line stays only where it is first seen, in order of document and place,
-    and only if no earlier line is within ``edits`` edits of it.
+    and only if no earlier line is near it (see :func:`near_pairs`).
     """
     lines = _named(lines_of(docs))
     seen = tables.stored(lines.select("id", "doc_id", "place"), "lines")

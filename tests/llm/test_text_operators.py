@@ -153,16 +153,30 @@ def test_snapshots_of_longer_conversations_go(spark):
     assert {r.conv_id: r.n_copies for r in chats.maximal(hashed).collect()} == {2: 2, 4: 1, 6: 1, 7: 1}
 
 
-def test_lines_within_two_edits_are_found(spark):
-    def distance(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
-            row = new
-        return row[-1]
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def near_lines(spark, lines: list[str]) -> list[tuple[str, str]]:
+    named = line_dedup._named(line_dedup.lines_of(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    line_of = {tuple(r.id): r.line for r in named.collect()}
+    return sorted(tuple(sorted((line_of[tuple(r.x)], line_of[tuple(r.y)]))) for r in line_dedup.near_pairs(named).collect())
 
+
+def test_short_lines_may_differ_in_one_edit(spark):
+    base = ["The thertion.", "Red blue sky and runs fa", "one two thr"]
+    lines = sorted({b[:k] + c + b[k + d :] for b in base for k in (0, 3, 10) for c in ("", ",", "zq") for d in (0, 1, 2)})
+    allowed = {(a, b): min(2, min(len(a), len(b)) // 12) for i, a in enumerate(lines) for b in lines[i + 1 :]}
+    assert near_lines(spark, lines) == sorted(pair for pair, most in allowed.items() if most and distance(*pair) <= most)
+
+
+def test_lines_within_two_edits_are_found(spark):
     base = [sentence(6)[:30] for _ in range(8)]
     lines = {b[:k] + c + b[k + d :] for b in base for k in (0, 9, 28) for c in ("", "q", "zé") for d in (0, 1, 2)}
     lines = sorted(x for x in lines if len(x) >= 24)
