@@ -9,6 +9,7 @@ letters and the price of each disguise decide which path was meant.
 
 from __future__ import annotations
 
+import hashlib
 import string
 from collections.abc import Iterator
 
@@ -128,10 +129,10 @@ def clean_words(data: np.ndarray, borders: np.ndarray, model: np.ndarray) -> tup
     near = single[1:] & single[:-1] & (row[1:] == row[:-1])
     run = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8))).reshape(-1, 2)
     spaced = [(a, b + 1) for a, b in run.tolist() if b - a >= 2 and letter[a : b + 1].any()]
-    raw, restored, rows = lowered.tobytes(), [], []
+    raw, restored, rows, seen = lowered.tobytes(), [], [], _readings_of(model)
     for a, b in [*((k, k + 1) for k in np.flatnonzero(odd).tolist()), *spaced]:
         token = raw[start[a] : end[b - 1]].strip(_AROUND)
-        for word in _remembered(token, model).split():
+        for word in _remembered(token, model, seen).split():
             restored.append(word.encode())
             rows.append(row[a])
         odd[a:b] = True
@@ -147,13 +148,23 @@ def clean_words(data: np.ndarray, borders: np.ndarray, model: np.ndarray) -> tup
     return flat, np.append(first, added), np.append(np.maximum(first, last), added + lengths), np.append(row[kept], rows).astype(np.int64)
 
 
-_SEEN: dict[bytes, str] = {}
+#: Readings of tokens by the letter model last used, under a hash of that model.
+_SEEN: dict[bytes, dict[bytes, str]] = {}
 
 
-def _remembered(token: bytes, model: np.ndarray) -> str:
-    """``restore`` of a token, kept by the worker for the next time it occurs."""
-    if token not in _SEEN:
-        if len(_SEEN) > 200_000:
-            _SEEN.clear()
-        _SEEN[token] = restore(token.decode(errors="ignore"), model)
-    return _SEEN[token]
+def _readings_of(model: np.ndarray) -> dict[bytes, str]:
+    """What the worker remembers of this model's readings."""
+    name = hashlib.blake2b(np.ascontiguousarray(model)).digest()
+    if name not in _SEEN:
+        _SEEN.clear()
+        _SEEN[name] = {}
+    return _SEEN[name]
+
+
+def _remembered(token: bytes, model: np.ndarray, seen: dict[bytes, str]) -> str:
+    """``restore`` of a token, kept in ``seen`` for the next time it occurs."""
+    if token not in seen:
+        if len(seen) > 200_000:
+            seen.clear()
+        seen[token] = restore(token.decode(errors="ignore"), model)
+    return seen[token]

@@ -251,6 +251,11 @@ def test_look_alikes_at_the_ends_of_words_and_between_blanks_are_restored():
     assert cleaned("$tupid, great! great!!! 4 5 7", model) == ["great", "great", "stupid"]
 
 
+def test_each_letter_model_reads_for_itself():
+    """The disguised word is made up for this test."""
+    assert [cleaned("c1ap", letters_of(word)) for word in ("clap", "ciap")] == [["clap"], ["ciap"]]
+
+
 def test_quality_learns_from_labels():
     good, bad = [sentence(50) for _ in range(80)], [" ".join([DRAW.choice(WORDS)] * 50) + "!!" for _ in range(80)]
     model = quality.ftrl.fit(quality.features(pa.array(good[:60] + bad[:60])), [1] * 60 + [0] * 60, 1 << quality.BITS)
