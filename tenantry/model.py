@@ -95,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("orderid", L), ("articleid", L), ("amount", T.ShortType()),
         ("price", MONEY), audit=True,
     ),
+    "stock_movements": _schema(("id", L), ("articleid", L), ("kind", S), ("quantity", I), ("moved", T.TimestampType())),
     "dump_lines": _schema(("file_name", S), ("line_no", L), ("line", S)),
 }
 
@@ -149,7 +150,7 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
 ]
 
 # Tables whose stored rows may repeat: rows with equal id are identical copies.
-REPEATING_TABLES = ["shop_orders", "order_positions"]
+REPEATING_TABLES = ["shop_orders", "order_positions", "stock_movements"]
 
 # Enum columns checked against their value lists.
 ENUM_COLUMNS: list[tuple[str, str, list[str]]] = [

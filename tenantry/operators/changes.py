@@ -153,6 +153,18 @@ def delete_scoped(ds: Dataset, table: str, where: Column, t: int | None) -> tupl
     return flagged.where(~gone).select(*rows.columns), flagged.where(gone).select(*rows.columns)
 
 
+def delete_old_orders(orders: DataFrame, lines: DataFrame, t: int | None, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(orders kept, lines kept, ids of deleted orders, ids of deleted lines) when tenant t clears old orders.
+
+    Orders of t placed before ``cutoff`` go, with all lines that name them. An
+    order without a tenant or a time is kept, and so is a line without an order.
+    """
+    old = F.coalesce((F.col("tenant_id") == F.lit(t).cast("int")) & (F.col("ordertimestamp") < F.lit(cutoff)), F.lit(False))
+    gone = orders.where(old).select("id").distinct()
+    named = gone.withColumnRenamed("id", "orderid")
+    return orders.where(~old), lines.join(named, "orderid", "left_anti").select(*lines.columns), gone, lines.join(named, "orderid", "left_semi").select("id").distinct()
+
+
 # Purge ----------------------------------------------------------------------------
 
 # Foreign keys whose dangling references a purge reports: (child, column, parent).

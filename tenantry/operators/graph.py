@@ -96,14 +96,15 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
     Shoppers and addresses reference each other, so they are expanded breadth
     first until no row is added; each row's depth is the round it was reached
     in. Orders (through customer or shipping address) and their lines cannot
-    lead back, so they are found with two joins afterwards.
+    lead back, so they are found with two joins afterwards. A root without a
+    shopper is no row of the result, but rows that name it are.
     """
     spark = shoppers.sparkSession
     checkpoint_root(spark)
     s_ref = shoppers.select("id", F.col("currentaddressid").alias("ref"))
     a_ref = addresses.select("id", F.col("customerid").alias("ref"))
     root_ids = spark.createDataFrame([(int(r),) for r in roots], "id long")
-    seen_s = s_ref.join(root_ids, "id", "left_semi").select("id", F.lit(0).alias("depth")).checkpoint(eager=True)
+    seen_s = root_ids.distinct().select("id", F.lit(0).alias("depth")).checkpoint(eager=True)
     seen_a = spark.createDataFrame([], "id long, depth int")
     front_s, front_a = seen_s, seen_a
     depth = 0
@@ -115,8 +116,8 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
         new_s = new_s.select("id", F.lit(depth).alias("depth")).distinct().checkpoint(eager=True)
         if new_a.limit(1).count() == 0 and new_s.limit(1).count() == 0:
             break
-        seen_a = seen_a.unionByName(new_a).checkpoint(eager=True)
-        seen_s = seen_s.unionByName(new_s).checkpoint(eager=True)
+        # Every round's rows are stored already; only their union grows.
+        seen_a, seen_s = seen_a.unionByName(new_a), seen_s.unionByName(new_s)
         front_s, front_a = new_s, new_a
     o = orders.select("id", "customerid", "shippingaddressid").dropDuplicates(["id"])
     by_customer = skew_safe_join(o, seen_s.select(F.col("id").alias("_sid"), F.col("depth").alias("_dc")), "customerid", "_sid", "left")
@@ -132,7 +133,7 @@ def delete_closure(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame,
         .select("id", (F.col("_do") + 1).alias("depth"))
         .distinct()
     )
-    parts = [("shoppers", seen_s), ("addresses", seen_a), ("shop_orders", o_hit), ("order_positions", l_hit)]
+    parts = [("shoppers", seen_s.join(s_ref, "id", "left_semi")), ("addresses", seen_a), ("shop_orders", o_hit), ("order_positions", l_hit)]
     out = None
     for name, df in parts:
         d = df.select(F.lit(name).alias("table_name"), "id", F.col("depth").cast("int").alias("depth"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions import draws, joins, keys
-from tenantry.sources.tables import Dataset
+from tenantry.operators import reports
+from tenantry.sources.tables import Dataset, publish, table_path, write_tables
 
 
 def _tenant_positions(tenants: DataFrame) -> tuple[DataFrame, int]:
@@ -126,11 +127,13 @@ def reassign_customers(shoppers: DataFrame, conflicts: DataFrame) -> DataFrame:
 
 @dataclass
 class Migration:
-    """The migrated tables, their remaining NULL tenants, and whether they were written."""
+    """The migrated tables with their reports, their remaining NULL tenants, and whether they were published."""
 
     tables: Dataset
     null_tenants: dict[str, int]
-    written: bool
+    counts: DataFrame
+    audit: DataFrame
+    published: bool
     location: str | None
 
 
@@ -163,31 +166,29 @@ def count_null_tenants(tables: Dataset) -> dict[str, int]:
     return {r.t: r.n for r in union.collect()}
 
 
-def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed: int = 0, fail: bool = False) -> Migration:
-    """Run the migration, stage the result, and write it only if no tenant is NULL.
+def migrate_dataset(ds: Dataset, out_dir: str, seed: int = 0, fail: bool = False) -> Migration:
+    """Run the migration into ``out_dir`` and publish the result only if no tenant is NULL.
 
-    Each migrated table is written to ``staging`` (a scratch folder in the
-    shared checkpoint area) as soon as it is computed, and later steps read the
-    staged copy: articles read the staged products, the conflict step the staged
-    articles, orders the staged shoppers. Every step thus runs once and the
-    lineage stays short. Only when every tenant is filled are the tables copied
-    to ``out_dir``. The input is never modified.
+    Each migrated table is written once, as soon as it is computed, and later
+    steps read that copy: articles read the written products, the conflict step
+    the written articles, orders the written shoppers. With all tenants filled,
+    the tables are published together with ``rows_per_tenant`` and
+    ``consistency_audit``; otherwise :func:`read_published` refuses the folder.
+    The input is never modified.
     """
-    from tenantry.sources.tables import table_path, write_tables
-
     spark = ds["tenants"].sparkSession
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(table_path(staging, name))
-        return spark.read.schema(df.schema).parquet(table_path(staging, name))
+        df.write.parquet(table_path(out_dir, name))
+        return spark.read.schema(df.schema).parquet(table_path(out_dir, name))
 
     tenants = ds["tenants"]
     staged: Dataset = {}
     # Brands and products depend on nothing else migrated: staged side by side.
     first = {"brands": assign_random_tenant(ds["brands"], tenants, seed, per_row=True), "products": assign_modulo(ds["products"], 3)}
-    write_tables({table_path(staging, name): df for name, df in first.items()}, "overwrite")
+    write_tables({table_path(out_dir, name): df for name, df in first.items()})
     for name, df in first.items():
-        staged[name] = spark.read.schema(df.schema).parquet(table_path(staging, name))
+        staged[name] = spark.read.schema(df.schema).parquet(table_path(out_dir, name))
     staged["articles"] = stage("articles", inherit_article_tenant(ds["articles"], staged["products"]))
     dealt = assign_round_robin(ds["shoppers"], tenants)
     conflicts = order_tenant_conflicts(ds["shop_orders"], ds["order_positions"], staged["articles"])
@@ -197,8 +198,11 @@ def migrate_dataset(ds: Dataset, staging: str, out_dir: str | None = None, seed:
     ok = all(v == 0 for v in nulls.values())
     if not ok and fail:
         raise MigrationGateError(f"tenant_id left NULL: {nulls}")
-    written = False
-    if ok and out_dir:
-        write_tables({table_path(out_dir, name): df for name, df in staged.items()})
-        written = True
-    return Migration(staged, nulls, written, out_dir if written else None)
+    counts = reports.rows_per_tenant(staged, ["products", "articles", "shoppers", "shop_orders"]).withColumnRenamed("count", "rows")
+    audit = reports.consistency_audit(ds["order_positions"], staged["shop_orders"], staged["articles"])
+    found = {"rows_per_tenant": counts, "consistency_audit": audit}
+    write_tables({table_path(out_dir, name): df for name, df in found.items()})
+    if ok:
+        publish(spark, out_dir, staged | found)
+    counts, audit = (spark.read.schema(df.schema).parquet(table_path(out_dir, name)) for name, df in found.items())
+    return Migration(staged, nulls, counts, audit, ok, out_dir if ok else None)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry import session
-from tenantry.operators import changes, graph, tenancy
-from tenantry.sources.tables import load_dataset, read_table, table_path, write_tables
+from tenantry.operators import changes, graph, masking, tenancy
+from tenantry.sources.tables import load_dataset, publish, read_published, read_table, table_path, write_tables
 
 
 def _snapshot_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -98,6 +98,39 @@ def tenant_purge(spark: SparkSession, folder: str, t: int = 3, out_dir: str | No
     return changes.purge_report(deleted, written)
 
 
+def tenant_order_retention(
+    spark: SparkSession, folder: str, t: int | None = 1, cutoff: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), out_dir: str | None = None
+) -> DataFrame:
+    """As tenant t, delete its orders placed before ``cutoff`` with their lines, and list what went.
+
+    New snapshots of both tables and ``deleted``, the list returned, are written
+    below ``out_dir`` and published together: readers who use
+    :func:`read_published` see both new tables or neither.
+    """
+    target = _snapshot_dir(spark, "order-retention", out_dir)
+    orders, lines = read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_positions")
+    kept_orders, kept_lines, gone_orders, gone_lines = changes.delete_old_orders(orders, lines, t, cutoff)
+    deleted = gone_orders.select(F.lit("shop_orders").alias("table_name"), "id").unionByName(gone_lines.select(F.lit("order_positions").alias("table_name"), "id"))
+    out = {"shop_orders": kept_orders, "order_positions": kept_lines, "deleted": deleted}
+    write_tables({table_path(target, name): rows for name, rows in out.items()})
+    publish(spark, target, out)
+    return read_published(spark, target)["deleted"]
+
+
+def masked_test_copy(spark: SparkSession, folder: str, secret: str = "test copy", out_dir: str | None = None) -> DataFrame:
+    """Shoppers and addresses for developers: invented names, emails and streets, and all keys as they were.
+
+    Pass a ``secret`` of your own for real customers: who knows it can test which
+    stored value became which invented one. Both tables are published together.
+    """
+    target = _snapshot_dir(spark, "masked-copy", out_dir)
+    shoppers, addresses = read_table(spark, folder, "shoppers"), read_table(spark, folder, "addresses")
+    out = {"shoppers": masking.masked_shoppers(shoppers, secret), "addresses": masking.masked_addresses(addresses, secret)}
+    write_tables({table_path(target, name): rows for name, rows in out.items()})
+    publish(spark, target, out)
+    return read_published(spark, target)["shoppers"].select("id", "firstname", "lastname", "gender", "email", "dateofbirth", "currentaddressid", "tenant_id")
+
+
 def delete_closure(spark: SparkSession, folder: str, roots: tuple[int, ...] = (102,)) -> DataFrame:
     ds = load_dataset(spark, folder, ["shoppers", "addresses", "shop_orders", "order_positions"])
     return graph.delete_closure(ds["shoppers"], ds["addresses"], ds["shop_orders"], ds["order_positions"], list(roots))

@@ -49,3 +49,9 @@ SELECT table_name, count(*) FILTER (WHERE del) AS rows_deleted, count(*) FILTER
        count(*) FILTER (WHERE NOT del AND dang) AS dangling_left
 FROM x GROUP BY 1
 """
+
+TENANT_ORDER_RETENTION = """
+WITH o AS (SELECT DISTINCT id FROM shop_orders WHERE tenant_id = 1 AND ordertimestamp < TIMESTAMPTZ '2024-01-01 00:00:00+00')
+SELECT 'shop_orders' AS table_name, id FROM o
+UNION ALL SELECT DISTINCT 'order_positions', id FROM order_positions WHERE orderid IN (SELECT id FROM o)
+"""

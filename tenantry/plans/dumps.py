@@ -120,11 +120,13 @@ def insert_parent_child(spark: SparkSession, folder: str, out_dir: str | None =
         return keys.consecutive_ids(rows.drop("id", "fields", "_count_ok", "_bad"), ["file_name", "line_no"], last + 1, "id", _file_line_bucket())
 
     parents = dump.converted(scanned, "order").where(F.size("fields") == 8).withColumn("old_id", F.col("fields")[0])
-    numbered(parents, "shop_orders").write.parquet(table_path(target, "shop_orders"))
+    new_orders = numbered(parents, "shop_orders")
+    new_orders.write.parquet(table_path(target, "shop_orders"))
     first = spark.read.parquet(table_path(target, "shop_orders")).groupBy("file_name", "old_id").agg(F.min_by("id", "line_no").alias("orderid"))
     children = dump.converted(scanned, "order_positions").where(F.size("fields") == 7).withColumn("old_id", F.col("fields")[1])
     linked = children.drop("orderid").join(first, ["file_name", "old_id"]).drop("old_id")
-    numbered(linked, "order_positions").write.parquet(table_path(target, "order_positions"))
-    publish(spark, target, ["shop_orders", "order_positions"])
+    new_lines = numbered(linked, "order_positions")
+    new_lines.write.parquet(table_path(target, "order_positions"))
+    publish(spark, target, {"shop_orders": new_orders, "order_positions": new_lines})
     lines = read_published(spark, target)["order_positions"]
     return lines.select("file_name", "line_no", F.col("id").alias("new_line_id"), F.col("orderid").alias("new_order_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantry import session
 from tenantry.operators import generate as gen
-from tenantry.sources.tables import read_table, table_path
+from tenantry.sources.tables import publish, read_published, read_table, table_path
 
 
 def _now() -> dt.datetime:
@@ -66,20 +66,25 @@ def generate_order_positions(spark: SparkSession, folder: str, seed: int = 42) -
 
 
 def generate_orders(spark: SparkSession, folder: str, n: int = 2000, now: dt.datetime | None = None, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """n new orders with their lines, written together into one snapshot folder."""
+    """n new orders with their lines, published together below ``out_dir``.
+
+    Until both tables are complete, :func:`read_published` refuses the folder, so
+    a broken run leaves no lines without orders that anyone could read.
+    """
     shoppers = read_table(spark, folder, "shoppers")
     first_order = _next_id(read_table(spark, folder, "shop_orders"))
     first_line = _next_id(read_table(spark, folder, "order_positions"))
     orders, lines = gen.generate_orders(shoppers, _gender_pool(spark, folder), n, now or _now(), seed, first_order, first_line)
     target = out_dir or f"{session.work_dir(spark, 'orders')}/snapshot"
-    lines.write.mode("overwrite").parquet(table_path(target, "order_positions"))
+    lines.write.parquet(table_path(target, "order_positions"))
     written_lines = spark.read.parquet(table_path(target, "order_positions"))
     totals = written_lines.groupBy(F.col("orderid").alias("_oid")).agg(F.sum("price").cast("decimal(19,2)").alias("_t"))
     final = orders.drop("total").join(totals, orders["id"] == totals["_oid"], "left").select(
         "id", "customerid", "ordertimestamp", "shippingaddressid", F.col("_t").alias("total"), "shippingcost"
     )
-    final.write.mode("overwrite").parquet(table_path(target, "shop_orders"))
-    return spark.read.parquet(table_path(target, "shop_orders"))
+    final.write.parquet(table_path(target, "shop_orders"))
+    publish(spark, target, {"shop_orders": final, "order_positions": lines})
+    return read_published(spark, target)["shop_orders"]
 
 
 def generate_order_history(spark: SparkSession, folder: str, n: int = 2000, seed: int = 7) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry import model, session
-from tenantry.operators import migration, reports
+from tenantry.operators import migration
 from tenantry.sources import layout
 from tenantry.sources.tables import load_dataset, read_table
 
@@ -47,24 +47,17 @@ def inherit_order_tenant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_to_multi_tenant(spark: SparkSession, folder: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Migrate, gate on NULL tenants, write when clean, and report rows per tenant.
+    """Migrate, publish when no tenant is left NULL, and report rows per tenant.
 
-    The result is staged once under the shared checkpoint folder and the counts
-    are read from the staged tables. :func:`run_migration` also returns the
-    consistency audit of the migrated data and the gate's NULL counts.
+    The consistency audit of the migrated data is written beside the tables, as
+    ``consistency_audit``; :func:`run_migration` returns it with the gate's counts.
     """
-    result = run_migration(spark, folder, seed, out_dir)
-    return result["counts"]
+    return run_migration(spark, folder, seed, out_dir).counts
 
 
-def run_migration(spark: SparkSession, folder: str, seed: int = 42, out_dir: str | None = None) -> dict:
+def run_migration(spark: SparkSession, folder: str, seed: int = 42, out_dir: str | None = None) -> migration.Migration:
     ds = load_dataset(spark, folder, ["tenants", "brands", "products", "articles", "shoppers", "shop_orders", "order_positions"])
-    work = session.work_dir(spark, "migrate")
-    target = out_dir or f"{work}/migrated"
-    m = migration.migrate_dataset(ds, staging=f"{work}/staging", out_dir=target, seed=seed)
-    counts = reports.rows_per_tenant(m.tables, ["products", "articles", "shoppers", "shop_orders"]).withColumnRenamed("count", "rows")
-    audit = reports.consistency_audit(ds["order_positions"], m.tables["shop_orders"], m.tables["articles"])
-    return {"counts": counts, "audit": audit, "migration": m}
+    return migration.migrate_dataset(ds, out_dir or f"{session.work_dir(spark, 'migrate')}/migrated", seed)
 
 
 def tenant_layout(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -47,12 +47,12 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
 
 
 def order_lines_stream_dedup(
-    spark: SparkSession, folder: str, source: str | None = None, work: str | None = None, max_delay: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, source: str | None = None, work: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     schema = model.SCHEMAS["order_positions"]
     w = _work(spark, "lines-dedup", work)
     lines = feeds.table_stream(spark, source or stream_path(folder, "order_positions"), schema, files_per_batch)
-    feeds.run(feeds.dedup_lines(lines, max_delay), f"{w}/sink", f"{w}/checkpoint")
+    feeds.run(feeds.dedup_lines(lines), f"{w}/sink", f"{w}/checkpoint")
     return feeds.read_sink(spark, f"{w}/sink", schema)
 
 
@@ -91,5 +91,15 @@ def tenant_mismatch_stream(
     lines = feeds.table_stream(spark, lines_source or stream_path(folder, "order_positions"), model.SCHEMAS["order_positions"], files_per_batch)
     orders = feeds.table_stream(spark, orders_source or stream_path(folder, "shop_orders"), model.SCHEMAS["shop_orders"], files_per_batch)
     articles = read_table(spark, folder, "articles")
-    feeds.run(feeds.tenant_mismatches(lines, orders, articles), f"{w}/sink", f"{w}/checkpoint")
+    feeds.run(feeds.lines_with_orders(lines, orders), f"{w}/sink", f"{w}/checkpoint", shape=lambda batch: feeds.tenant_mismatches(batch, articles))
     return feeds.read_sink(spark, f"{w}/sink", MISMATCHES)
+
+
+def stock_level_stream(
+    spark: SparkSession, folder: str, source: str | None = None, work: str | None = None, files_per_batch: int | None = None, fold_batches: int = feeds.FOLD_BATCHES
+) -> DataFrame:
+    """Units on hand and last movement of every article, kept up to date as movements arrive."""
+    w = _work(spark, "stock-levels", work)
+    movements = feeds.table_stream(spark, source or stream_path(folder, "stock_movements"), model.SCHEMAS["stock_movements"], files_per_batch)
+    feeds.update_levels(movements, f"{w}/levels", f"{w}/checkpoint", fold_batches)
+    return feeds.stored_levels(spark, f"{w}/levels")

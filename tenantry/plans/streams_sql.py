@@ -17,3 +17,8 @@ SELECT * EXCLUDE (rn) FROM (
   FROM shop_orders)
 WHERE rn = 1
 """
+
+STOCK_LEVEL_STREAM = """
+SELECT articleid, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS on_hand, max(moved) AS last_moved
+FROM (SELECT DISTINCT id, articleid, quantity, moved FROM stock_movements) WHERE articleid IS NOT NULL GROUP BY 1
+"""

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from tenantry import model
 from tenantry.functions import keys
 from tenantry.functions.joins import small
-from tenantry.session import checkpoint_root
+from tenantry.session import checkpoint_root, work_dir
+from tenantry.sources.tables import table_path, write_tables
 
 HEADER_PATTERN = r'^COPY shop\.("?)([^"\s(]+)\1 \(([^)]*)\) FROM stdin;$'
 END_LINE = "\\."
@@ -199,10 +200,13 @@ def typed_rows(scanned: DataFrame, export_name: str, schema: T.StructType | None
     A row is rejected when its field count differs from its header's, or a
     non-NULL field does not convert. Rejects keep file, line number and a reason.
     """
-    schema = schema or model.SCHEMAS[target_table(export_name)]
-    staged = converted(scanned, export_name, schema)
+    return _accepted(converted(scanned, export_name, schema), export_name)
+
+
+def _accepted(staged: DataFrame, export_name: str) -> tuple[DataFrame, DataFrame]:
+    """Converted rows split into good ones and rejects."""
     ok = F.col("_count_ok") & (F.size("_bad") == 0)
-    good = staged.where(ok).select("file_name", "line_no", *schema.fieldNames())
+    good = staged.where(ok).drop("fields", "_count_ok", "_bad")
     reason = F.when(~F.col("_count_ok"), F.lit("field count")).otherwise(F.concat(F.lit("bad "), F.array_join("_bad", ", ")))
     bad = staged.where(~ok).select("file_name", "line_no", F.lit(report_name(export_name)).alias("table_name"), reason.alias("reason"))
     return good, bad
@@ -222,8 +226,8 @@ def restore(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFram
     table that the shop does not have are rejects. The report has one row per
     table name that has a block (empty blocks give zeros), summed over all files.
     """
-    # The scanned rows feed one conversion per table; write them once to the
-    # shared checkpoint folder instead of rescanning the text for every table.
+    # The scanned rows feed one conversion per table, and each converted table
+    # feeds checks, report and writes: both are written once to the shared folder.
     spark = lines.sparkSession
     checkpoint_root(spark)
     scanned = scan(lines).checkpoint(eager=True)
@@ -231,10 +235,13 @@ def restore(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFram
     known = [n for n in names if target_table(n) in model.SCHEMAS]
     rejects = scanned.where(~F.col("table_name").isin(known)).select("file_name", "line_no", "table_name", F.lit("unknown table").alias("reason"))
     tables: dict[str, DataFrame] = {}
+    staging = work_dir(spark, "typed-exports")
+    typed = {name: converted(scanned, name).drop("fields") for name in known}
+    write_tables({table_path(staging, name): df for name, df in typed.items()})
     counted = spark.createDataFrame([(report_name(n), 0, 0) for n in names], "table_name string, loaded int, rejected int")
     for name in known:
         target = target_table(name)
-        good, bad = typed_rows(scanned, name)
+        good, bad = _accepted(spark.read.schema(typed[name].schema).parquet(table_path(staging, name)), name)
         tables[target] = tables[target].unionByName(good) if target in tables else good
         rejects = rejects.unionByName(bad)
         counted = counted.unionByName(good.select(F.lit(report_name(name)).alias("table_name"), F.lit(1).alias("loaded"), F.lit(0).alias("rejected")))

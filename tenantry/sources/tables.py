@@ -7,11 +7,13 @@ columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark import InheritableThread
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tenantry import model
 
@@ -100,12 +102,13 @@ def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists", part
 PUBLISHED = "published"
 
 
-def publish(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+def publish(spark: SparkSession, folder: str, tables: Dataset) -> None:
     """Mark tables written to ``folder`` as complete, all at once; call it after the last write."""
-    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.parquet(table_path(folder, PUBLISHED))
+    rows = [(name, df.schema.json()) for name, df in tables.items()]
+    spark.createDataFrame(rows, "table_name string, fields string").coalesce(1).write.parquet(table_path(folder, PUBLISHED))
 
 
 def read_published(spark: SparkSession, folder: str) -> Dataset:
     """The tables that :func:`publish` marked; fails when the writing job did not finish."""
-    names = [r.table_name for r in spark.read.parquet(table_path(folder, PUBLISHED)).collect()]
-    return {n: spark.read.parquet(table_path(folder, n)) for n in names}
+    rows = spark.read.parquet(table_path(folder, PUBLISHED)).collect()
+    return {r.table_name: spark.read.schema(StructType.fromJson(json.loads(r.fields))).parquet(table_path(folder, r.table_name)) for r in rows}

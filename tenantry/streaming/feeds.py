@@ -5,17 +5,17 @@ Every query writes through ``foreachBatch`` into one folder per micro-batch
 checkpoint this gives exactly-once output: after a crash the last batch is
 recomputed from the same offsets and the same state, and rewritten in place.
 
-* :func:`dedup_lines` passes each order line on once. Without ``max_delay`` the
-  state keeps every id seen (exact for any arrival order; use the RocksDB state
-  store for large feeds); with it, state is bounded by an event-time watermark.
+* :func:`dedup_lines` passes each order line on once. The state keeps every id
+  seen, so it is exact for any arrival order; use the RocksDB state store.
 * :func:`upsert_batch` keeps the latest version of each order. Each batch is
   reduced to one row per id and logged; readers and :func:`compact` reduce the
   log again, so merging a batch twice or in other batch boundaries changes nothing.
 * :func:`revenue_by_day` counts orders and revenue per tenant and day with a
   60-day watermark on order time; batches write partial sums that readers add up.
-* :func:`tenant_mismatches` joins the line and order streams with a time-bounded
-  stream-stream join and a static article table, and reports lines whose article
-  belongs to another tenant than their order.
+* :func:`lines_with_orders` joins the line and order streams without a time
+  window; :func:`tenant_mismatches` then reports lines whose article belongs to
+  another tenant than their order.
+* :func:`update_levels` keeps units on hand per article, batch by batch.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantry.functions.columns import utc_day
+from tenantry.functions.joins import skew_safe_join
 from tenantry.operators.changes import latest_version
 
 
@@ -70,12 +72,8 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
 # Order lines, once each ---------------------------------------------------------------
 
 
-def dedup_lines(lines: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Each line id once. With ``max_delay``, state is kept per (id, created) only
-    until the ``created`` watermark passes; copies are identical, so a copy
-    later than that is dropped as late."""
-    if max_delay:
-        return lines.withWatermark("created", max_delay).dropDuplicates(["id", "created"])
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """Each line id once, however late a copy comes."""
     return lines.dropDuplicates(["id"])
 
 
@@ -119,36 +117,71 @@ def revenue_by_day(partials: DataFrame) -> DataFrame:
 # Tenant mismatches -------------------------------------------------------------------
 
 
-def tenant_mismatches(
-    lines: DataFrame,
-    orders: DataFrame,
-    articles: DataFrame,
-    after_order: str = "30 days",
-    before_order: str = "30 days",
-    delay: str = "30 days",
-) -> DataFrame:
-    """Lines whose order and article both have a tenant, and the two differ.
-
-    Both streams are de-duplicated by (id, created) and joined on the order id
-    within ``before_order`` .. ``after_order`` of the order's ``created``; the
-    watermarks let Spark drop join state once no partner can arrive any more.
-    The article side is a static table joined per batch. Rows whose
-    ``created`` is NULL have no place in the arrival window and do not join;
-    keeping them would need join state for every order ever seen.
+def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order line with its order's tenant, once, whichever of the two arrives first and however late.
+
+    The join keeps both sides in state, keyed by the order, without a time
+    window: a line can always still meet an order that comes years later.
     """
-    l = lines.select("id", "orderid", "articleid", "created").withWatermark("created", delay).dropDuplicates(["id", "created"])
-    o = (
-        orders.where(F.col("tenant_id").isNotNull())
-        .select(F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant"), F.col("created").alias("_ocreated"))
-        .withWatermark("_ocreated", delay)
-        .dropDuplicates(["_oid", "_ocreated"])
-    )
-    joined = l.join(
-        o,
-        F.expr(
-            f"orderid = _oid AND created >= _ocreated - INTERVAL {before_order} AND created <= _ocreated + INTERVAL {after_order}"
-        ),
-    )
-    a = articles.where(F.col("tenant_id").isNotNull()).select(F.col("id").alias("_aid"), F.col("tenant_id").alias("article_tenant"))
-    flagged = joined.join(a, joined["articleid"] == a["_aid"]).where(F.col("order_tenant") != F.col("article_tenant"))
+    l = lines.where("orderid IS NOT NULL AND articleid IS NOT NULL").select("id", "orderid", "articleid").dropDuplicates(["id"])
+    o = orders.where("tenant_id IS NOT NULL").select(F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant")).dropDuplicates(["_oid"])
+    return l.join(o, F.col("orderid") == F.col("_oid")).drop("_oid")
+
+
+def tenant_mismatches(batch: DataFrame, articles: DataFrame) -> DataFrame:
+    """Lines of a micro-batch whose article belongs to another tenant than their order.
+
+    Articles are joined here rather than in the stream, so that a batch is planned
+    like any other job and an article with very many lines is split.
+    """
+    a = articles.where("tenant_id IS NOT NULL").select(F.col("id").alias("_aid"), F.col("tenant_id").alias("article_tenant"))
+    flagged = skew_safe_join(batch, a, "articleid", "_aid").where(F.col("order_tenant") != F.col("article_tenant"))
     return flagged.select("id", "orderid", "articleid", "order_tenant", "article_tenant")
+
+
+# Stock levels ------------------------------------------------------------------------
+
+#: Every so many batches, all changes so far are added up to whole levels again.
+FOLD_BATCHES = 16
+LEVELS = "articleid long, on_hand long, last_moved timestamp, whole boolean, batch int"
+
+
+def movements_once(movements: DataFrame) -> DataFrame:
+    """Each stock movement of an article once, however late a copy comes."""
+    return movements.where("articleid IS NOT NULL").dropDuplicates(["id"])
+
+
+def add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("articleid").agg(F.coalesce(F.sum("on_hand"), F.lit(0)).alias("on_hand"), F.max("last_moved").alias("last_moved"))
+
+
+def stored_levels(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """(articleid, on_hand, last_moved) after all batches, or after those before ``before``.
+
+    The last whole levels and the changes of later batches are added up, so older
+    batches are not read.
+    """
+    rows = read_sink(spark, folder, T.StructType.fromDDL(LEVELS))
+    rows = rows if before is None else rows.where(F.col("batch") < before)
+    last = rows.where("whole").agg(F.max("batch")).first()[0]
+    return add_up(rows if last is None else rows.where(F.col("batch") >= last))
+
+
+def update_levels(movements: DataFrame, folder: str, checkpoint: str, fold_batches: int = FOLD_BATCHES) -> StreamingQuery:
+    """Add the movements of each micro-batch to the levels stored in ``folder``, to the end of the input.
+
+    A batch writes the change of each article it touches; every ``fold_batches``-th
+    one writes the whole levels instead. It reads only what earlier batches wrote
+    and replaces its own folder, so a batch that is repeated after a stop counts once.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        changed = add_up(batch.select("articleid", F.col("quantity").cast("long").alias("on_hand"), F.col("moved").alias("last_moved")))
+        whole = number % fold_batches == fold_batches - 1
+        if whole:
+            changed = add_up(changed.unionByName(stored_levels(batch.sparkSession, folder, number)))
+        changed.withColumn("whole", F.lit(whole)).write.mode("overwrite").parquet(f"{folder}/batch={number}")
+
+    started = movements_once(movements).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    started.awaitTermination()
+    return started

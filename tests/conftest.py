@@ -48,7 +48,7 @@ def odd() -> str:
 def duck(folder: str, tables=None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables or (model.SHOP_TABLES + ["dump_lines"]):
+    for t in tables or (model.SHOP_TABLES + ["stock_movements", "dump_lines"]):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -9,6 +10,7 @@ import pytest
 
 from conftest import assert_same, duck
 from tenantry import model
+from tenantry.operators import baskets, forecast
 from tenantry.plans import analytics as jobs
 from tenantry.plans import analytics_sql
 from tenantry.plans.reports_sql import UTC_DAY
@@ -57,10 +59,9 @@ def test_classifier_held_out_accuracy(spark):
     assert jobs.classifier_accuracy(spark, folder, seed=17) >= 0.95
 
 
-def test_classifier_predicts_listed_categories(spark, sf001):
-    from tenantry import model
-
-    out = jobs.product_category_classifier(spark, sf001).collect()
+def test_classifier_predicts_listed_categories(spark, sf001, tmp_path):
+    out = jobs.product_category_classifier(spark, sf001, str(tmp_path)).collect()
+    assert 0 <= spark.read.parquet(f"{tmp_path}/accuracy.parquet").first()[0] <= 1
     targets = duck(sf001).execute(
         "SELECT id FROM products WHERE name IS NOT NULL AND (category IS NULL OR category NOT IN ("
         + ", ".join(repr(c) for c in model.CATEGORIES) + "))"
@@ -69,9 +70,46 @@ def test_classifier_predicts_listed_categories(spark, sf001):
     assert all(r.predicted_category in model.CATEGORIES for r in out)
 
 
-@pytest.mark.parametrize("name", ["stock_count_audit", "stockout_periods", "cohort_retention"])
+@pytest.mark.parametrize("name", ["stock_count_audit", "stockout_periods", "cohort_retention", "stock_turnover_by_tenant", "products_bought_together"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_reports_equal_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     con = duck(path, [*model.SHOP_TABLES, "stock_movements"])
     assert_same(getattr(jobs, name)(spark, path), con, getattr(analytics_sql, name.upper()))
+
+
+def test_large_orders_are_split(spark):
+    # A made-up order with 40 products, whose pairs are counted in slices of 3, and one with two of them.
+    products = spark.range(40).selectExpr("id", "cast(id % 2 as int) as tenant_id")
+    articles = spark.range(80).selectExpr("id", "id % 40 as productid")
+    lines = spark.range(80).selectExpr("id", "1L as orderid", "id as articleid").unionByName(spark.createDataFrame([(90, 2, 3), (91, 2, 45), (92, None, 7)], "id long, orderid long, articleid long"))
+    got = baskets.bought_together(lines, articles, products, k=100, order_slice=3).collect()
+    pairs = {(r.productid, r.other_productid): r.orders_together for r in got}
+    assert pairs == {(a, b): 2 if {a, b} == {3, 5} else 1 for a in range(40) for b in range(40) if a != b and a % 2 == b % 2}
+    assert sorted(r.position for r in got if r.productid == 0) == list(range(1, 20))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_demand_forecast_is_close_and_complete(spark, tmp_path, sf):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    rows = jobs.demand_forecast(spark, folder, str(tmp_path)).collect()
+    newest = duck(folder).execute("SELECT CAST(date_trunc('week', max(ordertimestamp AT TIME ZONE 'UTC')) AS DATE) FROM shop_orders").fetchone()[0]
+    assert sorted((r.category, r.week) for r in rows) == sorted((c, newest + dt.timedelta(weeks=i)) for c in model.CATEGORIES for i in range(4))
+    assert all(r.units >= 0 for r in rows)
+    error = spark.read.parquet(f"{tmp_path}/held_out_error.parquet").first()
+    last = newest - dt.timedelta(weeks=4)
+    sold = duck(folder).execute(
+        f"""SELECT sum(amount) FROM (SELECT DISTINCT id, orderid, articleid, amount FROM order_positions) l
+            JOIN (SELECT DISTINCT id, ordertimestamp AT TIME ZONE 'UTC' AS placed FROM shop_orders) o ON o.id = l.orderid
+            JOIN articles a ON a.id = l.articleid JOIN products p ON p.id = a.productid
+            WHERE placed >= DATE '{last}' AND placed < DATE '{newest}' AND p.category IN ({", ".join(repr(c) for c in model.CATEGORIES)})"""
+    ).fetchone()[0]
+    assert error.units == sold > 2000 and error.share <= 0.25
+
+
+def test_forecast_uses_nothing_after_its_start(spark):
+    # Made-up sales: the held-out weeks are far higher than all before.
+    last = dt.date(2024, 12, 23)
+    weeks = [(c, last - dt.timedelta(weeks=i), 1000 if i < 4 else 10) for c in model.CATEGORIES for i in range(100)]
+    error = forecast.held_out_error(spark.createDataFrame(weeks, "category string, week date, units long"), last).first()
+    assert error.units == 36_000 and error.absolute_error == 36 * 990

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, normalise
-from tenantry.operators import changes
+from tenantry.operators import changes, graph, masking
 from tenantry.plans import changes as jobs
 from tenantry.plans import changes_sql as sql
-from tenantry.sources.tables import load_dataset, read_table
+from tenantry.sources.tables import load_dataset, read_published, read_table
 
 CASES = [
     ("update_from", jobs.update_from, sql.UPDATE_FROM),
@@ -20,6 +22,7 @@ CASES = [
     ("scope_write_check", jobs.scope_write_check, sql.SCOPE_WRITE_CHECK),
     ("scope_update_delete", jobs.scope_update_delete, sql.SCOPE_UPDATE_DELETE),
     ("tenant_purge", jobs.tenant_purge, sql.TENANT_PURGE),
+    ("tenant_order_retention", jobs.tenant_order_retention, sql.TENANT_ORDER_RETENTION),
 ]
 
 
@@ -163,3 +166,69 @@ def test_batch_with_rejected_rows_is_written_only_in_part(spark, sf0001, tmp_pat
     flags = jobs.scope_write_check(spark, sf0001, out_dir=str(tmp_path / "some"), partial=True).collect()
     for name, accepted in (("addresses", True), ("rejected", False)):
         assert read_table(spark, str(tmp_path / "some"), name).count() == sum(r.accepted == accepted for r in flags)
+
+
+def test_retention_touches_only_old_orders_of_the_tenant(spark, odd, tmp_path):
+    out = str(tmp_path / "first")
+    gone = {(r.table_name, r.id) for r in jobs.tenant_order_retention(spark, odd, out_dir=out).collect()}
+    new = read_published(spark, out)
+    for name in ("shop_orders", "order_positions"):
+        before = read_table(spark, odd, name).collect()
+        assert Counter(map(str, new[name].collect())) == Counter(str(r) for r in before if (name, r.id) not in gone)
+    assert new["order_positions"].join(spark.createDataFrame([(i,) for n, i in gone if n == "shop_orders"], "orderid long"), "orderid").count() == 0
+    # A second run on the result, an unknown tenant and none at all delete nothing.
+    assert jobs.tenant_order_retention(spark, out).count() == 0
+    assert jobs.tenant_order_retention(spark, odd, t=99).count() == jobs.tenant_order_retention(spark, odd, t=None).count() == 0
+    broken = str(tmp_path / "broken")
+    spark.range(1).write.parquet(f"{broken}/order_positions.parquet")
+    with pytest.raises(AnalysisException):
+        jobs.tenant_order_retention(spark, odd, out_dir=broken)
+    with pytest.raises(AnalysisException):
+        read_published(spark, broken)
+
+
+def test_masked_copy_laws(spark, odd, tmp_path):
+    out = str(tmp_path)
+    jobs.masked_test_copy(spark, odd, "one", out)
+    masked = read_published(spark, out)
+    other = {r.id: r for r in jobs.masked_test_copy(spark, odd, "two").collect()}
+    by_value: dict = {}
+    for table, columns in {"shoppers": ["firstname", "lastname", "email"], "addresses": ["firstname", "lastname", "address1", "address2"]}.items():
+        before = {r.id: r for r in read_table(spark, odd, table).collect()}
+        after = {r.id: r for r in masked[table].collect()}
+        assert before.keys() == after.keys()
+        for column in columns:
+            plain = {i: None if r[column] is None else r[column].strip().lower() for i, r in before.items()}
+            found = {(plain[i], r[column]) for i, r in after.items()}
+            assert len({a for a, _ in found}) == len({b for _, b in found}) == len(found)
+            assert all((a is None) == (b is None) for a, b in found)
+            assert not {b.lower() for _, b in found if b} & set(plain.values())
+            # Names of shoppers and addresses are replaced alike.
+            for a, b in found:
+                assert by_value.setdefault((column, a), b) == b
+        for column in set(before[next(iter(before))].asDict()) - {*columns, "dateofbirth"}:
+            assert all(before[i][column] == r[column] for i, r in after.items())
+        if table == "shoppers":
+            assert all(r.dateofbirth == (before[i].dateofbirth and before[i].dateofbirth.replace(month=1, day=1)) for i, r in after.items())
+            assert all(r.email is None or r.email.count("@") == 1 for r in after.values())
+            assert all(r.firstname is None or r.firstname != other[i].firstname for i, r in after.items())
+
+
+def test_masking_does_not_depend_on_other_rows(spark, odd):
+    shoppers = read_table(spark, odd, "shoppers")
+    some = {tuple(r) for r in masked_names(shoppers.where("id % 3 = 0").repartition(7))}
+    assert some <= {tuple(r) for r in masked_names(shoppers)}
+
+
+def masked_names(shoppers):
+    return masking.masked_shoppers(shoppers, "s").select("id", "firstname", "lastname", "email").collect()
+
+
+def test_closure_of_a_root_without_a_shopper(spark):
+    # Made-up rows that name shopper 999, who is not stored.
+    shoppers = spark.createDataFrame([(1, 10), (2, None)], "id long, currentaddressid long")
+    addresses = spark.createDataFrame([(10, 999), (11, 2)], "id long, customerid long")
+    orders = spark.createDataFrame([(100, 999, None), (101, 2, 11), (102, 1, None)], "id long, customerid long, shippingaddressid long")
+    lines = spark.createDataFrame([(7, 100), (8, 101), (9, 102)], "id long, orderid long")
+    got = {(r.table_name, r.id, r.depth) for r in graph.delete_closure(shoppers, addresses, orders, lines, [999]).collect()}
+    assert got == {("addresses", 10, 1), ("shoppers", 1, 2), ("shop_orders", 100, 1), ("shop_orders", 102, 3), ("order_positions", 7, 2), ("order_positions", 9, 4)}

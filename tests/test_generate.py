@@ -7,12 +7,15 @@ import tempfile
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tenantry import model
 from tenantry.operators import generate as gen
 from tenantry.operators import quality
 from tenantry.plans import generate as jobs
-from tenantry.sources.tables import load_dataset, read_table
+from tenantry.sources.tables import load_dataset, read_published, read_table
 
 
 def test_random_pick_laws(spark, sf001):
@@ -106,7 +109,7 @@ def test_generated_orders_keep_totals(spark, sf001):
     now = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
     out = tempfile.mkdtemp(prefix="gen-orders-")
     orders = jobs.generate_orders(spark, sf001, n=3000, now=now, seed=8, out_dir=out)
-    lines = spark.read.parquet(out + "/order_positions.parquet")
+    lines = read_published(spark, out)["order_positions"]
     assert orders.count() == 3000
     assert quality.check_order_totals(orders, lines).count() == 0
     lo = now - dt.timedelta(days=730)
@@ -114,3 +117,27 @@ def test_generated_orders_keep_totals(spark, sf001):
         t = r.ordertimestamp.replace(tzinfo=dt.timezone.utc)
         assert lo < t <= now
     assert lines.groupBy("orderid", "articleid").count().where("count > 1").count() == 0
+
+
+def test_lines_without_their_orders_are_not_published(spark, sf0001, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    with pytest.raises(AnalysisException):
+        jobs.generate_orders(spark, sf0001, n=5, out_dir=str(tmp_path))
+    with pytest.raises(AnalysisException):
+        read_published(spark, str(tmp_path))
+
+
+def test_generated_products(spark, sf001):
+    ds = load_dataset(spark, sf001, ["products", "brands"])
+    new = jobs.generate_products(spark, sf001, n=700, seed=3).collect()
+    first = ds["products"].agg(F.max("id")).first()[0] + 1
+    assert sorted(r.id for r in new) == list(range(first, first + 700))
+    assert {r.labelid for r in new} <= {r.id for r in ds["brands"].collect()}
+    assert {r.gender for r in new} <= set(model.GENDERS) and {r.category for r in new} <= set(model.CATEGORIES)
+    # A name is a product type of the category and a name word, both taken from stored products.
+    types, words = (df.collect() for df in gen.name_pools(ds["products"]))
+    known, names = {(r.category, r.type) for r in types}, {r.word for r in words}
+    assert all((r.category, r.name.rsplit(" ", 1)[0]) in known and r.name.rsplit(" ", 1)[1] in names for r in new)
+    again = jobs.generate_products(spark, sf001, n=700, seed=3)
+    assert sorted((r.id, r.name) for r in again.collect()) == sorted((r.id, r.name) for r in new)
+    assert sorted(r.name for r in jobs.generate_products(spark, sf001, n=700, seed=4).collect()) != sorted(r.name for r in new)

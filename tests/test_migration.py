@@ -5,13 +5,14 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
-from tenantry.operators import migration
+from tenantry.operators import migration, reports
 from tenantry.plans import migration as jobs
 from tenantry.plans import migration_sql as sql
-from tenantry.sources.tables import load_dataset
+from tenantry.sources.tables import load_dataset, read_published
 
 CASES = [
     ("assign_modulo", jobs.assign_modulo, sql.ASSIGN_MODULO),
@@ -72,13 +73,14 @@ def test_conflicting_customer_goes_to_lowest(spark):
 
 def test_migration_gate_and_rerun(spark, sf001):
     ds = load_dataset(spark, sf001)
-    staging = tempfile.mkdtemp(prefix="mig-")
-    out = tempfile.mkdtemp(prefix="mig-out-") + "/tables"
-    m = migration.migrate_dataset(ds, staging + "/s1", out, seed=1)
-    # Orphan articles and orders of unknown shoppers keep NULL tenants, so nothing is written.
-    assert not m.written and any(v > 0 for v in m.null_tenants.values())
+    out = tempfile.mkdtemp(prefix="mig-")
+    m = migration.migrate_dataset(ds, out + "/s1", seed=1)
+    # Orphan articles and orders of unknown shoppers keep NULL tenants, so nothing is published.
+    assert not m.published and any(v > 0 for v in m.null_tenants.values())
+    with pytest.raises(AnalysisException):
+        read_published(spark, out + "/s1")
     with pytest.raises(migration.MigrationGateError):
-        migration.migrate_dataset(ds, staging + "/s2", out, seed=1, fail=True)
+        migration.migrate_dataset(ds, out + "/s2", seed=1, fail=True)
     # A rerun on the migrated result changes nothing.
     again = migration.migrate_tables({**ds, **m.tables}, seed=1)
     for name, df in again.items():
@@ -93,6 +95,9 @@ def test_migration_writes_when_clean(spark, sf0001):
     ds["articles"] = ds["articles"].join(ds["products"].select(F.col("id").alias("productid")), "productid", "left_semi")
     ds["shop_orders"] = ds["shop_orders"].join(ds["shoppers"].select(F.col("id").alias("customerid")), "customerid", "left_semi")
     root = tempfile.mkdtemp(prefix="mig-")
-    m = migration.migrate_dataset(ds, root + "/staging", root + "/out", seed=1)
-    assert m.written and all(v == 0 for v in m.null_tenants.values())
-    assert spark.read.parquet(root + "/out/shop_orders.parquet").where("tenant_id IS NULL").count() == 0
+    m = migration.migrate_dataset(ds, root + "/out", seed=1)
+    assert m.published and all(v == 0 for v in m.null_tenants.values())
+    written = read_published(spark, root + "/out")
+    assert written["shop_orders"].where("tenant_id IS NULL").count() == 0
+    want = reports.consistency_audit(ds["order_positions"], written["shop_orders"], written["articles"]).collect()
+    assert written["consistency_audit"].collect() == want

@@ -9,9 +9,10 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import normalise
+from conftest import assert_same, duck, normalise
+from tenantry import model
 from tenantry.operators import changes, reports
-from tenantry.plans import streams
+from tenantry.plans import streams, streams_sql
 from tenantry.sources.tables import read_table
 
 
@@ -86,13 +87,51 @@ def test_revenue_stream_matches_daily_sales(spark, sf001):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
-def test_mismatch_stream_matches_batch(spark, sf001):
-    lf, lfiles = split_feed(os.path.join(sf001, "order_positions.parquet"), 3)
-    of, ofiles = split_feed(os.path.join(sf001, "shop_orders.parquet"), 3)
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_mismatch_stream_matches_batch(spark, request, source):
+    folder = request.getfixturevalue(source)
+    lf, lfiles = split_feed(os.path.join(folder, "order_positions.parquet"), 3)
+    of, ofiles = split_feed(os.path.join(folder, "shop_orders.parquet"), 3)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+
+    def job():
+        return streams.tenant_mismatch_stream(spark, folder, lines_source=lf, orders_source=of, work=work, files_per_batch=1)
+
+    # All lines come first, and most orders only after a stop.
     release(lf, lfiles)
-    release(of, ofiles)
-    got = streams.tenant_mismatch_stream(spark, sf001, lines_source=lf, orders_source=of, files_per_batch=1)
+    release(of, ofiles[:1])
+    job()
+    release(of, ofiles[1:])
     want = reports.cross_tenant_line_details(
-        read_table(spark, sf001, "order_positions"), read_table(spark, sf001, "shop_orders"), read_table(spark, sf001, "articles")
+        read_table(spark, folder, "order_positions"), read_table(spark, folder, "shop_orders"), read_table(spark, folder, "articles")
     )
-    assert normalise(got.collect()) == normalise(want.collect())
+    assert normalise(job().collect()) == normalise(want.collect())
+
+
+@pytest.mark.parametrize("fold_batches", [3, 100])
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_stock_levels_equal_reference_sql(spark, request, source, fold_batches):
+    folder = request.getfixturevalue(source)
+    feed, files = split_feed(os.path.join(folder, "stock_movements.parquet"), 8)
+
+    def job(work):
+        return streams.stock_level_stream(spark, folder, source=feed, work=work, files_per_batch=1, fold_batches=fold_batches)
+
+    assert_same(_run_in_two_parts(job, feed, files), duck(folder), streams_sql.STOCK_LEVEL_STREAM)
+
+
+def test_a_repeated_batch_of_movements_counts_once(spark, tmp_path):
+    # Made-up movements in two files; the second batch is run again as after a crash.
+    rows = [[(1, 7, "sale", -1, None), (2, 7, None, None, None), (3, None, "sale", 5, None)], [(1, 7, "sale", -1, None), (4, 7, "delivery", 9, None)]]
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, model.SCHEMAS["stock_movements"]).coalesce(1).write.parquet(f"{tmp_path}/feed/{i}")
+    work = str(tmp_path / "work")
+
+    def job():
+        return [tuple(r) for r in streams.stock_level_stream(spark, "", source=f"{tmp_path}/feed/*", work=work, files_per_batch=1, fold_batches=2).collect()]
+
+    assert job() == [(7, 8, None)]
+    os.remove(f"{work}/checkpoint/commits/1")
+    if os.path.exists(f"{work}/checkpoint/commits/.1.crc"):
+        os.remove(f"{work}/checkpoint/commits/.1.crc")
+    assert job() == [(7, 8, None)]
