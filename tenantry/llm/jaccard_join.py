@@ -8,9 +8,10 @@ Counting the bits in which two hashed bitmaps differ bounds the overlap from
 above; the pairs that pass are decided by intersecting the sorted sets.
 
 First every set is compared with one other of each tile, which joins most groups
-of copies. Then the sets of a tile that are still in different components are
-compared with each other, so no link between components is missed. Equal sets
-are one set throughout, however many documents have it.
+of copies. Then each set meets the nearest one of its tile that is still in
+another component, as long as that joins any. At last all sets of a tile that are
+in different components are compared, so no link between components is missed.
+Equal sets are one set throughout, however many documents have it.
 """
 
 from __future__ import annotations
@@ -33,9 +34,15 @@ PERCENT = 85
 COPY_WORDS, COPY_PERCENT = 5, 80
 #: Sizes of one band differ by less than this factor.
 BAND = 1.3
-_BITMAP_LONGS = 8
+#: Bitmaps have at least so many bits, and at least so many for each shingle.
+BITMAP_BITS, SHINGLE_BITS = 512, 2
+#: Sets of a crowded tile that a task compares with as many others.
+BLOCK_SETS = 1_000
+#: Sets of tiles that a task compares at a time.
+TASK_ROWS = 20_000
 _CLASSES = words.byte_classes(words.WHITESPACE)
 _NUMBERS = pa.binary()
+_DESCRIBED = pa.struct([("whole", pa.int64()), ("size", pa.int64()), ("bitmap", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -75,8 +82,10 @@ def tile_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     Linked sets of together s shingles differ in at most s * (100 - percent) /
     (100 + percent). They meet in the band of the larger one, so a set also
     appears in the next band if a larger partner may lie there. A band has more
-    parts than differences, and some to spare: as many parts as are spare may
-    be empty in a set without making a key.
+    parts than differences, and some to spare: each set leaves out as many parts
+    as are spare, those with the fewest shingles, which unrelated sets share most
+    easily. Of the parts that two linked sets agree on, the fullest is left out
+    by neither.
     """
     size, keys = len(shingles), []
     for band in range(_band(size), _band(size * 100 / percent) + 1) if size else ():
@@ -84,31 +93,67 @@ def tile_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         differences = 2 * largest * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        spare = 2 + differences // 20
+        spare = 2 + differences // 4
         parts = differences + 1 + spare
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        part = (((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        content = np.add.reduceat(words.mix(shingles), start)
-        held = part[start]
-        if parts - len(start) > spare:
-            held = np.append(held, np.setdiff1d(np.arange(parts, dtype=np.uint64), held))
-            content = np.append(content, np.zeros(len(held) - len(content), np.uint64))
-        keys.append(words.mix(content + words.mix(held + np.uint64(band << 32))))
+        content = np.zeros(parts, np.uint64)
+        content[part[start]] = np.add.reduceat(words.mix(shingles), start)
+        held = np.argsort(np.bincount(part, minlength=parts), kind="stable")[spare:].astype(np.uint64)
+        keys.append(words.mix(content[held] + words.mix(held + np.uint64(band << 32))))
     return np.concatenate([np.zeros(0, np.uint64), *keys])
 
 
+def _bitmap_bytes(size: int) -> int:
+    return max(BITMAP_BITS, 1 << (SHINGLE_BITS * size - 1).bit_length()) // 8
+
+
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Signature of a set: each shingle flips one of its bits, so sets differ in at least the bits that differ."""
-    flips = np.bincount((shingles & np.uint64(64 * _BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * _BITMAP_LONGS) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+    """Signature of a set: each shingle flips one of its bits, so sets differ in at least the bits that differ.
+
+    Its size follows that of the set. The halves of a signature, laid over each
+    other, are the one of half the size.
+    """
+    bits = 8 * _bitmap_bytes(len(shingles))
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8))
+
+
+class Bitmaps:
+    """Bitmaps of many sets, folded to every size that a smaller one among them has."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.width = np.array([len(b) // 8 for b in bitmaps])
+        self.place, self.rows = {}, {}
+        larger = np.zeros((0, 0), np.uint64)
+        for width in np.unique(self.width)[::-1].tolist():
+            while larger.size and larger.shape[1] > width:
+                larger = larger[:, : larger.shape[1] // 2] ^ larger[:, larger.shape[1] // 2 :]
+            own = np.flatnonzero(self.width == width)
+            rows = np.concatenate([np.flatnonzero(self.width > width), own])
+            held = np.frombuffer(b"".join(bitmaps[i] for i in own.tolist()), np.uint64).reshape(-1, width)
+            order = np.argsort(rows)
+            larger = np.concatenate([larger, held])[order] if larger.size else held
+            self.rows[width] = larger
+            self.place[width] = np.cumsum(self.width >= width) - 1
+
+    def differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which the bitmaps at places ``a`` and ``b`` differ, at the size of the smaller one."""
+        width, out = np.minimum(self.width[a], self.width[b]), np.zeros(len(a), np.int64)
+        for w, rows in self.rows.items():
+            at = np.flatnonzero(width == w)
+            if len(at):
+                place = self.place[w]
+                out[at] = np.bitwise_count(rows[place[a[at]]] ^ rows[place[b[at]]]).sum(1, dtype=np.int64)
+        return out
 
 
 def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: int, width: int) -> DataFrame:
-    """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes)."""
+    """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes, bitmaps)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole, size, keys, owners = [], [], [], []
+            whole, size, keys, owners, bits = [], [], [], [], []
             seen: set[int] = set()
             for shingles in shingle_sets(batch.column(1), width):
                 whole.append(set_hash(shingles) if len(shingles) else 0)
@@ -117,6 +162,7 @@ def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: i
                     seen.add(whole[-1])
                     keys.append(tile_keys(shingles, percent))
                     owners.append(np.full(len(keys[-1]), whole[-1]))
+                    bits.append({"whole": whole[-1], "size": size[-1], "bitmap": bitmap(shingles).tobytes()})
             key_, owner = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
             group = ((key_ >> np.uint64(40)) % np.uint64(tiles)).astype(np.int32)
             order = np.argsort(group, kind="stable")
@@ -125,10 +171,11 @@ def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: i
             rows = [(-1, batch.column(0).to_numpy().astype("<i8"), np.array(whole, "<i8"), np.array(size, "<i8"))]
             rows += [(g, key_[order[a:b]], owner[order[a:b]], size[:0]) for g, a, b in zip(found.tolist(), start, ends)]
             columns = [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([np.asarray(r[i]).tobytes() for r in rows], _NUMBERS) for i in (1, 2, 3))]
-            yield pa.RecordBatch.from_arrays(columns, ["tiles", "keys", "sets", "sizes"])
+            columns.append(pa.array([bits] + [[]] * (len(rows) - 1), pa.list_(_DESCRIBED)))
+            yield pa.RecordBatch.from_arrays(columns, ["tiles", "keys", "sets", "sizes", "described"])
 
     rows = docs.select(F.col(key).cast("long"), F.col(text))
-    return rows.mapInArrow(pack, "tiles int, keys binary, sets binary, sizes binary")
+    return rows.mapInArrow(pack, "tiles int, keys binary, sets binary, sizes binary, described array<struct<whole: long, size: long, bitmap: binary>>")
 
 
 def _members(packed: DataFrame) -> DataFrame:
@@ -138,11 +185,11 @@ def _members(packed: DataFrame) -> DataFrame:
         for row in (r for batch in batches for r in batch.to_pylist()):
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[c], "<i8")) for c in ("keys", "sets", "sizes")], ["doc_id", "whole", "size"])
 
-    return packed.where("tiles = -1").drop("tiles").mapInArrow(unpack, "doc_id long, whole long, size long")
+    return packed.where("tiles = -1").select("keys", "sets", "sizes").mapInArrow(unpack, "doc_id long, whole long, size long")
 
 
 def _shared_tiles(packed: DataFrame) -> DataFrame:
-    """(tile, whole, first): the sets of every tile that holds at least two, with the smallest of them."""
+    """(tile, whole): the sets of every tile that holds at least two; tiles with the same sets are one."""
 
     def gather(table: pa.Table) -> pa.Table:
         key = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
@@ -153,23 +200,72 @@ def _shared_tiles(packed: DataFrame) -> DataFrame:
         key, owner = key[new], owner[new]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         count = np.diff(np.append(start, len(key)))
-        first = np.repeat(owner[start], count)
-        shared = np.repeat(count > 1, count)
-        return pa.table({"tile": key[shared].view(np.int64), "whole": owner[shared], "first": first[shared]})
+        named = words.mix(np.add.reduceat(words.mix(owner.view(np.uint64)), start) + count.astype(np.uint64)) if len(start) else key[:0]
+        once = np.zeros(len(start), bool)
+        once[np.unique(named, return_index=True)[1]] = True
+        shared = np.repeat((count > 1) & once, count)
+        return pa.table({"tile": np.repeat(named, count)[shared].view(np.int64), "whole": owner[shared]})
 
     tiles = packed.where("tiles >= 0").select("tiles", "keys", "sets")
-    return tiles.groupBy("tiles").applyInArrow(gather, "tile long, whole long, first long")
+    return tiles.groupBy("tiles").applyInArrow(gather, "tile long, whole long").distinct()
 
 
-def _difference(a: str, b: str) -> Column:
-    """Bits in which two bitmap columns differ."""
-    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(_BITMAP_LONGS)])
+def _candidates(tiles: DataFrame, sets: DataFrame, component: DataFrame | None, pick: str, percent: int, groups: int) -> DataFrame:
+    """Pairs (src, dst) of sets that meet in a tile, are in different components and pass the bound of their bitmaps.
 
+    ``pick`` says which: those with the ``first`` set of the tile, each set's
+    ``nearest``, or ``all``. A crowded tile is cut into blocks, and a task compares
+    two of them; for ``first``, each block has its own first set.
+    """
+    rows = tiles.withColumn("component", F.col("whole")) if component is None else tiles.join(component.withColumnRenamed("id", "whole"), "whole")
+    mixed = rows.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    mixed = mixed.select("tile", F.expr(f"(n - 1) div {BLOCK_SETS}").alias("last"))
+    rows = rows.join(mixed, "tile").withColumn("block", F.pmod(F.xxhash64("whole"), F.col("last") + 1))
+    others = "array(block)" if pick == "first" else "sequence(0, last)"
+    pairs = F.explode(F.expr(f"transform({others}, other -> struct(least(block, other) as low, greatest(block, other) as high))"))
+    rows = rows.select("tile", "whole", "component", "block", pairs.alias("blocks")).join(sets, "whole")
 
-def _possible(size_a: Column, size_b: Column, bits: Column, percent: int) -> Column:
-    """Whether sets of these sizes that differ in at least ``bits`` shingles may still link."""
-    both = size_a + size_b
-    return (100 + percent) * bits <= (100 - percent) * both
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("tile", "low", "high", "whole")])
+        tile, low, high, whole, part, size, block = (table[c].to_numpy() for c in ("tile", "low", "high", "whole", "component", "size", "block"))
+        bits = Bitmaps(table["bitmap"].to_pylist())
+        start = np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+        ends = np.append(start[1:], len(tile))
+        src, dst = [start[:0]], [start[:0]]
+        best, least = np.full(len(tile), -1), np.full(len(tile), np.iinfo(np.int64).max)
+
+        def meet(a: np.ndarray, b: np.ndarray) -> None:
+            # Sets differ at least as much as their sizes do, which spares most counting of bits.
+            allowed = (100 - percent) * (size[a] + size[b])
+            near = (part[a] != part[b]) & ((low[a] == high[a]) | (block[a] != block[b])) & ((100 + percent) * np.abs(size[a] - size[b]) <= allowed)
+            a, b, allowed = a[near], b[near], allowed[near]
+            differ = bits.differ(a, b)
+            near = (100 + percent) * differ <= allowed
+            a, b, differ = a[near], b[near], differ[near]
+            if pick == "nearest":
+                for one, other in ((a, b), (b, a)):
+                    nearer = differ < least[one]
+                    best[one[nearer]], least[one[nearer]] = other[nearer], differ[nearer]
+            else:
+                src.append(a)
+                dst.append(b)
+
+        if pick == "first":
+            meet(np.repeat(start, ends - start), np.arange(len(tile)))
+        else:
+            end, here, ahead = np.repeat(ends, ends - start), np.arange(len(tile)), 1
+            while len(here := here[here + ahead < end[here]]):
+                meet(here, here + ahead)
+                ahead += 1
+            src.append(np.flatnonzero(best >= 0))
+            dst.append(best[best >= 0])
+        a, b = whole[np.concatenate(src)], whole[np.concatenate(dst)]
+        return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b)})
+
+    # Many tiles go to a task together; their number follows the rows.
+    groups = max(groups, tiles.count() // TASK_ROWS)
+    rows = rows.select("*", "blocks.*").withColumn("task", F.pmod(F.xxhash64("tile", "blocks"), F.lit(groups))).drop("blocks")
+    return rows.repartition(groups, "task").groupBy("task").applyInArrow(compare, "src long, dst long").distinct()
 
 
 def _linked(percent: int) -> Column:
@@ -184,36 +280,19 @@ def _linked(percent: int) -> Column:
     return F.arrow_udf(decide, "boolean")("shingles", "other_shingles")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) of sets that link: first by size and bitmap, then by exact intersection."""
-    light = sets.select("whole", "size", "bitmap")
-    other = light.select(F.col("whole").alias("dst"), F.col("size").alias("other_size"), F.col("bitmap").alias("other_bitmap"))
-    near = pairs.join(light.withColumnRenamed("whole", "src"), "src").join(other, "dst")
-    near = near.where(_possible(F.col("size"), F.col("other_size"), _difference("bitmap", "other_bitmap"), percent)).select("src", "dst")
-    full = sets.select(F.col("whole").alias("src"), "shingles")
-    both = near.join(full, "src").join(full.select(F.col("src").alias("dst"), F.col("shingles").alias("other_shingles")), "dst")
-    return both.where(_linked(percent)).select("src", "dst")
-
+def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs that link by exact intersection. Only the texts of sets in a pair are read and cut again."""
 
-def _open_pairs(tiles: DataFrame, sets: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Pairs (src, dst) that meet in a tile, lie in different components and pass the bound of their bitmaps."""
-    labelled = tiles.select("tile", "whole").join(component.withColumnRenamed("id", "whole"), "whole")
-    mixed = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = labelled.join(mixed.select("tile"), "tile").join(sets.select("whole", "size", "bitmap"), "whole")
-
-    def compare(table: pa.Table) -> pa.Table:
-        whole, part, size = (table[c].to_numpy() for c in ("whole", "component", "size"))
-        bits = np.array(table["bitmap"].to_pylist(), np.int64).view(np.uint64).reshape(-1, _BITMAP_LONGS)
-        src, dst = [], []
-        for i in range(len(whole) - 1):
-            differ = np.bitwise_count(bits[i] ^ bits[i + 1 :]).sum(axis=1, dtype=np.int64)
-            near = (part[i + 1 :] != part[i]) & ((100 + percent) * differ <= (100 - percent) * (size[i] + size[i + 1 :]))
-            dst.append(whole[i + 1 :][near])
-            src.append(np.full(len(dst[-1]), whole[i]))
-        src, dst = np.concatenate(src), np.concatenate(dst)
-        return pa.table({"src": np.minimum(src, dst), "dst": np.maximum(src, dst)})
+    def describe(column: pa.Array) -> pa.Array:
+        found = [{"whole": set_hash(s) if len(s) else 0, "shingles": s.tobytes()} for s in shingle_sets(column, width)]
+        return pa.array(found, pa.struct([("whole", pa.int64()), ("shingles", pa.binary())]))
 
-    return rows.groupBy("tile").applyInArrow(compare, "src long, dst long").distinct()
+    wanted = pairs.select(F.col("src").alias("whole")).unionByName(pairs.select(F.col("dst").alias("whole"))).distinct()
+    held = texts.join(owners.join(wanted, "whole").select(F.col("doc_id").alias("key")), "key", "left_semi")
+    held = held.select(F.arrow_udf(describe, "struct<whole: long, shingles: binary>")("text").alias("s")).select("s.*").dropDuplicates(["whole"])
+    held = tables.stored(held, "jaccard")
+    other = held.select(F.col("whole").alias("dst"), F.col("shingles").alias("other_shingles"))
+    return pairs.join(held.withColumnRenamed("whole", "src"), "src").join(other, "dst").where(_linked(percent)).select("src", "dst")
 
 
 def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -224,29 +303,27 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent
     is left out.
     """
     docs = docs.where(F.col(key).isNotNull())
-    tiles = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = tables.stored(_hash_documents(docs, key, text, tiles, percent, width), "jaccard")
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    groups = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = tables.stored(_hash_documents(docs, key, text, groups, percent, width), "jaccard")
     members = tables.stored(_members(packed), "jaccard")
-    shared = tables.stored(_shared_tiles(packed), "jaccard")
-
-    involved = shared.select("whole").distinct()
-    first = members.where("size > 0").groupBy("whole").agg(F.min("doc_id").alias("_first")).join(involved, "whole", "left_semi")
-    sets = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).join(first, F.col("_key") == F.col("_first"))
-    kind = pa.struct([("whole", pa.int64()), ("size", pa.int64()), ("bitmap", pa.list_(pa.int64())), ("shingles", pa.binary())])
-
-    def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([{"whole": set_hash(s) if len(s) else 0, "size": len(s), "bitmap": bitmap(s), "shingles": s.tobytes()} for s in shingle_sets(texts, width)], kind)
-
-    described = sets.select(F.arrow_udf(describe, "struct<whole: long, size: long, bitmap: array<long>, shingles: binary>")("_text").alias("s"))
-    sets = tables.stored(described.select("s.*").dropDuplicates(["whole"]), "jaccard")
-
-    stars = shared.where("first <> whole").select(F.col("first").alias("src"), F.col("whole").alias("dst")).distinct()
-    links = tables.stored(_verified(stars, sets, percent), "jaccard")
-    ids = involved.withColumnRenamed("whole", "id")
-    found = tables.stored(connected_components(ids, links), "jaccard")
-    more = tables.stored(_verified(_open_pairs(shared, sets, found, percent), sets, percent), "jaccard")
-    if more.limit(1).count():
-        found = connected_components(ids, links.unionByName(more))
+    tiles = tables.stored(_shared_tiles(packed), "jaccard")
+    ids = tiles.select(F.col("whole").alias("id")).distinct()
+    sets = packed.where("tiles = -1").select(F.inline("described")).join(ids.withColumnRenamed("id", "whole"), "whole", "left_semi")
+    sets = tables.stored(sets.dropDuplicates(["whole"]), "jaccard")
+    owners = members.groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
+
+    found, links, pick = None, None, "first"
+    while True:
+        pairs = tables.stored(_candidates(tiles, sets, found, pick, percent, groups), "jaccard")
+        new = tables.stored(_verified(pairs, texts, owners, percent, width), "jaccard")
+        more = new.limit(1).count() > 0
+        if more or found is None:
+            links = new if links is None else links.unionByName(new)
+            found = tables.stored(connected_components(ids, links), "jaccard")
+        if pick == "all":
+            break
+        pick = "nearest" if more else "all"
 
     grouped = members.join(found.withColumnRenamed("id", "whole"), "whole", "left").withColumn(
         "_group", F.when(F.col("size") > 0, F.coalesce("component", "whole"))

@@ -273,3 +273,41 @@ def test_empty_tables(spark, tmp_path):
     jobs += [jaccard_join.document_components, personal_data.document_personal_data, decontamination.document_contamination, line_dedup.document_lines]
     for job in jobs:
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_near_copies_that_do_not_link_make_few_pairs(spark):
+    """Made-up copies of a text, each with a tenth of its words changed: neighbours of the text, but not of each other."""
+    base = [f"w{i}" for i in range(400)]
+
+    def candidates(copies: int) -> int:
+        rows = []
+        for i in range(copies):
+            draw = random.Random(i)
+            rows.append((i, " ".join(f"x{i}" if draw.random() < 0.035 else w for w in base)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        packed = jaccard_join._hash_documents(docs, "doc_id", "text", 4, 85, 4).cache()
+        sets = packed.where("tiles = -1").select(F.inline("described"))
+        return jaccard_join._candidates(jaccard_join._shared_tiles(packed), sets, None, "all", 85, 4).count()
+
+    few, many = candidates(150), candidates(300)
+    assert many <= 2.5 * few + 20
+
+
+def test_bitmaps_bound_differences_at_every_size():
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 2**63, n).astype(np.uint64)) for n in (3, 200, 300, 900, 5_000)]
+    sets += [np.union1d(s[: len(s) * 9 // 10], sets[0]) for s in sets[1:]]
+    bits = jaccard_join.Bitmaps([jaccard_join.bitmap(s).tobytes() for s in sets])
+    a, b = (x.ravel() for x in np.indices((len(sets), len(sets))))
+    exact = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    differ = bits.differ(a, b)
+    assert (differ <= exact).all() and (differ[a == b] == 0).all()
+    near = [(i, j) for i, j in zip(range(1, 5), range(5, 9))]
+    assert all(differ[i * len(sets) + j] > 0.8 * exact[i * len(sets) + j] for i, j in near)
+
+
+def test_crowded_tiles_are_compared_in_blocks(spark, texts, folder, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.components(docs).collect()}
+    assert got == {3 * i: (n, 3 * first) for i, (n, first) in enumerate(groups(texts, 4, 85))}
