@@ -40,6 +40,8 @@ BITMAP_BITS, SHINGLE_BITS = 512, 2
 BLOCK_SETS = 1_000
 #: Sets of tiles that a task compares at a time.
 TASK_ROWS = 20_000
+#: Documents whose keys a task holds at a time.
+PACKED_ROWS = 2_000
 _CLASSES = words.byte_classes(words.WHITESPACE)
 _NUMBERS = pa.binary()
 _DESCRIBED = pa.struct([("whole", pa.int64()), ("size", pa.int64()), ("bitmap", pa.binary())])
@@ -152,7 +154,7 @@ def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: i
     """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes, bitmaps)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
             whole, size, keys, owners, bits = [], [], [], [], []
             seen: set[int] = set()
             for shingles in shingle_sets(batch.column(1), width):
