@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same, duck
 from tenantry import model
-from tenantry.operators import baskets, forecast
+from tenantry.operators import baskets, customer_forecast, forecast
 from tenantry.plans import analytics as jobs
 from tenantry.plans import analytics_sql
 from tenantry.plans.reports_sql import UTC_DAY
@@ -113,3 +113,40 @@ def test_forecast_uses_nothing_after_its_start(spark):
     weeks = [(c, last - dt.timedelta(weeks=i), 1000 if i < 4 else 10) for c in model.CATEGORIES for i in range(100)]
     error = forecast.held_out_error(spark.createDataFrame(weeks, "category string, week date, units long"), last).first()
     assert error.units == 36_000 and error.absolute_error == 36 * 990
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_customer_order_forecast_is_close_and_complete(spark, tmp_path, sf):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    rows = jobs.customer_order_forecast(spark, folder, str(tmp_path)).collect()
+    con = duck(folder)
+    con.execute("CREATE VIEW placed AS SELECT DISTINCT id, customerid, ordertimestamp AS moment FROM shop_orders WHERE customerid IS NOT NULL AND ordertimestamp IS NOT NULL")
+    assert sorted(r.customerid for r in rows) == [c for (c,) in con.execute("SELECT DISTINCT customerid FROM placed ORDER BY 1").fetchall()]
+    assert all(r.expected_orders >= 0 for r in rows)
+    figures = spark.read.parquet(f"{tmp_path}/held_out_figures.parquet").first()
+    customers, orders = con.execute(
+        """WITH split AS (SELECT *, moment > max(moment) OVER () - INTERVAL 90 DAY AS late FROM placed),
+                earlier AS (SELECT DISTINCT customerid FROM split WHERE NOT late)
+           SELECT (SELECT count(*) FROM earlier), count(*) FROM split SEMI JOIN earlier USING (customerid) WHERE late"""
+    ).fetchone()
+    assert (figures.customers, figures.orders) == (customers, orders)
+    assert orders >= 1000 and figures.total_error <= 0.15 and figures.top_fifth_share >= 0.55
+
+
+def test_customer_forecast_of_steady_and_of_few_orders(spark):
+    # Made-up orders: customer 1 orders twice a day and customer 2 once, for 200 days; the latest 90 days are like the others.
+    day = 86_400_000_000
+    steady = spark.range(600).selectExpr("if(id % 3 < 2, 1L, 2L) as customerid", f"(id div 3) * {day} as at")
+    got = {r.customerid: r.expected_orders for r in customer_forecast.forecast(steady, 199 * day).collect()}
+    assert got[1] == pytest.approx(180, rel=0.02) and got[2] == pytest.approx(90, rel=0.02)
+    figures = customer_forecast.held_out_figures(steady, 199 * day).first()
+    assert (figures.customers, figures.orders, figures.top_fifth_share) == (2, 270, 0) and figures.total_error < 0.02
+    one = spark.createDataFrame([(7, 5)], "customerid long, at long")
+    assert [tuple(r) for r in customer_forecast.forecast(one, 5).collect()] == [(7, 1.0)]
+    assert customer_forecast.held_out_figures(one, 5).count() == 0
+
+
+def test_customer_forecast_without_usable_orders(spark, tmp_path):
+    orders = spark.createDataFrame([(1, None, None)], "id long, customerid long, ordertimestamp timestamp")
+    orders.write.parquet(f"{tmp_path}/shop_orders.parquet")
+    assert jobs.customer_order_forecast(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
