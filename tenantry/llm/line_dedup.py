@@ -10,7 +10,7 @@ only those with a possible partner are read again as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantry.llm import tables
@@ -20,16 +20,15 @@ EDITS = 2
 SHORTEST = 24
 
 
-def _places(edits: int, looked_up: bool) -> list[tuple[int, int, int]]:
+def _places(edits: int) -> list[tuple[int, int, int]]:
     """(less, i, shift): segment ``i`` of a line ``less`` characters shorter, moved by ``shift`` in this one.
 
-    A line is listed under its own segments. It is looked up by all segments that
-    an equally long or shorter line within ``edits`` edits could share: before
-    segment i there are at most i edits if it is the first to match, and after it
-    at most ``edits`` - i, which leaves few shifts for each segment.
+    These are all segments that an equally long or shorter line within ``edits``
+    edits could share: before segment i there are at most i edits if it is the
+    first to match, and after it at most ``edits`` - i, which leaves few shifts
+    for each segment. Those without less and shift are the line's own segments,
+    under which it is listed.
     """
-    if not looked_up:
-        return [(0, i, 0) for i in range(edits + 1)]
     return [
         (less, i, shift)
         for less in range(edits + 1)
@@ -38,12 +37,12 @@ def _places(edits: int, looked_up: bool) -> list[tuple[int, int, int]]:
     ]
 
 
-def keyed(lines: DataFrame, edits: int, looked_up: bool) -> DataFrame:
-    """``lines`` once per place, with the key of the segment there: its length of line, number and text.
+def keyed(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` once per place, with the key of the segment there (its length of line, number and text) and whether it is ``own``.
 
     Keys are computed after the places are dealt out, which keeps the compiled code short.
     """
-    places = [F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift")) for less, i, shift in _places(edits, looked_up)]
+    places = [F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift")) for less, i, shift in _places(edits)]
     rows = lines.select("*", F.inline(F.array(*places)))
     length = F.col("n") - F.col("less")
     # The last segments are one longer, as far as the remainder goes.
@@ -51,7 +50,7 @@ def keyed(lines: DataFrame, edits: int, looked_up: bool) -> DataFrame:
     size = F.floor(length / (edits + 1)).cast("int")
     start = size * F.col("i") + F.greatest(F.lit(0), F.col("i") - usual) + F.col("shift")
     part = F.substring(F.col("line"), start + 1, size + (F.col("i") >= usual).cast("int"))
-    return rows.withColumn("key", F.xxhash64(length, "i", part))
+    return rows.withColumn("key", F.xxhash64(length, "i", part)).withColumn("own", (F.col("less") == 0) & (F.col("shift") == 0))
 
 
 def within(a: Column, b: Column, edits: int) -> Column:
@@ -131,10 +130,13 @@ def _named(lines: DataFrame) -> DataFrame:
     return lines.withColumn("id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line", "n").alias("b")))
 
 
-def word_bits(line: str) -> Column:
-    """64 bits, each the parity of the words of a line that hash to it; one edit changes three of them at most."""
-    words = F.split(line, " ")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(w), F.lit(64)))))
+def parities(parts: Column) -> Column:
+    """64 bits, each the parity of the ``parts`` of a text that hash to it."""
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(p), F.lit(64)))))
+
+
+def _characters(text: str | Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
 
 def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
@@ -154,39 +156,42 @@ def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -
 def _pairs_within(lines: DataFrame, edits: int, shortest: int, below: int | None = None) -> DataFrame:
     """(x, y) ids of different lines within ``edits`` edits, the shorter one of ``shortest`` to ``below`` - 1 characters.
 
-    Lines that meet under a key are first compared by the bits of their words,
+    Only lines that share a key with a different line go on, which few do. Those
+    that meet under one are compared inside the join by the parities of their
+    words and characters, so most lines that merely share a segment make no pair;
     then, as text, by their edit distance.
     """
     long = lines.where(F.col("n") >= max(shortest, edits + 1))
     if below is not None:
         long = long.where(F.col("n") < below + edits)
 
-    def listed(looked_up: bool, name: str) -> DataFrame:
-        # Dealt by key once: repeats of a line meet there, and so do the two sides of the join.
-        # Half of the id is enough to meet; lines that share it are told apart by the whole id below.
-        rows = keyed(long.select("line", "n", F.col("id.a").alias(name)), edits, looked_up)
-        return rows.select("key", name).repartition("key").dropDuplicates()
+    # Half of the id is enough to meet; lines that share it are told apart by the whole id below.
+    dealt = keyed(long.select("line", "n", F.col("id.a").alias("half")), edits).select("key", "half", "own")
+    sharing = Window.partitionBy("key")
+    spread = dealt.withColumn("low", F.min("half").over(sharing)).withColumn("high", F.max("half").over(sharing))
+    members = tables.stored(spread.where("low <> high").select("key", "half", "own").distinct(), "lines")
+    texts = long.select("id", "line", F.col("id.a").alias("half")).join(members.select("half").distinct(), "half", "left_semi").dropDuplicates(["id"])
+    texts = tables.stored(texts.withColumn("words", parities(F.split("line", " "))).withColumn("characters", parities(_characters("line"))), "lines")
 
-    met = listed(False, "x").join(listed(True, "y"), "key").where("x <> y")
-    met = tables.stored(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "lines")
-    wanted = met.select(F.col("x").alias("half")).unionByName(met.select(F.col("y").alias("half"))).distinct()
-    texts = long.select("id", "line", F.col("id.a").alias("half")).join(wanted, "half", "left_semi").dropDuplicates(["id"])
-    texts = tables.stored(texts.withColumn("bits", word_bits("line")), "lines")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.select("key", "half").join(texts.select("half", "id", "words", "characters"), "half")
+        return found.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "words", "characters")])
 
-    def beside(pairs: DataFrame, key: str, *columns: str) -> DataFrame:
-        for name in "xy":
-            found = texts.select(F.col(key).alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-            pairs = pairs.join(found, name)
-        return pairs
+    def differ(column: str) -> Column:
+        return F.bit_count(F.col(f"{column}_x").bitwiseXOR(F.col(f"{column}_y")))
 
-    alike = beside(met, "half", "id", "bits").where(F.bit_count(F.col("bits_x").bitwiseXOR(F.col("bits_y"))) <= 3 * edits)
-    both = beside(alike.select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")), "id", "line")
+    x, y = side(members.where("own"), "x"), side(members, "y")
+    # An edit changes three words at most (it can split one in two), and two characters.
+    alike = (x["key"] == y["key"]) & (F.col("id_x") != F.col("id_y")) & (differ("characters") <= 2 * edits) & (differ("words") <= 3 * edits)
+    both = x.join(y, alike).select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).distinct()
+    for name in "xy":
+        both = both.join(texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")), name)
 
     if below is not None:
         both = both.where(F.least(F.char_length("line_x"), F.char_length("line_y")) < below)
 
     def close(rest: Column) -> Column:
-        characters = F.struct(*[F.regexp_extract_all(rest[name], F.lit("(?s)."), F.lit(0)).alias(name) for name in "xy"])
+        characters = F.struct(*[_characters(rest[name]).alias(name) for name in "xy"])
         return _let(characters, lambda c: within(c["x"], c["y"], edits))
 
     return both.where(_let(without_shared_ends(F.col("line_x"), F.col("line_y")), close)).select("x", "y")
