@@ -80,20 +80,20 @@ def distinct_indexes(seed: int, purpose: str, key: Column, k: Column, n: Column)
 
 
 def pick_k(
-    rows: DataFrame, key: str, group: str, k: Column, pool: DataFrame, pool_key: str, seed: int, purpose: str
+    rows: DataFrame, key: str, group: str, k: Column, pool: DataFrame, pool_key: str, seed: int, purpose: str, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """(row key, pool key) pairs: ``k`` distinct pool rows per driving row, from the pool rows of its group.
 
-    ``k`` is capped at the size of the row's pool. The pool is numbered within
+    Columns of ``rows`` named in ``keep`` go along. ``k`` is capped at the size of the row's pool. The pool is numbered within
     each group; the group sizes are a small table (one row per group).
     """
     idx, sizes = indexed_pool(pool.select(pool_key, group), [pool_key], [group])
     sized = rows.join(small(sizes), group, "inner")
     kk = F.least(k, F.col("_n"))
     with_idx = sized.select(
-        key, group, F.explode(distinct_indexes(seed, purpose, F.col(key), kk, F.col("_n"))).alias("_idx")
+        key, group, *keep, F.explode(distinct_indexes(seed, purpose, F.col(key), kk, F.col("_n"))).alias("_idx")
     )
-    return with_idx.join(idx, [group, "_idx"]).select(key, pool_key)
+    return with_idx.join(idx, [group, "_idx"]).select(key, *keep, pool_key)
 
 
 # Products, prices, articles, stock ---------------------------------------------------------
@@ -135,37 +135,37 @@ def generate_products(products: DataFrame, brands: DataFrame, n: int, seed: int)
     )
 
 
+def price_columns(product: str, seed: int) -> dict[str, Column]:
+    """Price 51..151 of the product with this id, and for about half a discount of 1..40 percent with its reduced price."""
+    original = F.ceil(F.lit(101) * draws.uniform(seed, "price", product) + F.lit(50)).cast(model.MONEY)
+    pct = F.greatest(F.least(F.ceil(F.lit(50) * draws.uniform(seed, "discount", product)), F.lit(40)), F.lit(1)).cast("int")
+    discount = F.when(draws.uniform(seed, "reduced", product) > 0.5, pct)
+    reduced = (original * (F.lit(100) - discount) / F.lit(100)).cast(model.MONEY)
+    return {"originalprice": original, "reducedprice": reduced, "discountinpercent": discount}
+
+
 def prices(products: DataFrame, seed: int) -> DataFrame:
-    """Per product: price 51..151, and for about half a discount of 1..40 percent with its reduced price."""
-    u1 = draws.uniform(seed, "price", "id")
-    u2 = draws.uniform(seed, "reduced", "id")
-    u3 = draws.uniform(seed, "discount", "id")
-    original = F.ceil(F.lit(101) * u1 + F.lit(50)).cast(model.MONEY)
-    pct = F.greatest(F.least(F.ceil(F.lit(50) * u3), F.lit(40)), F.lit(1)).cast("int")
-    reduced = F.when(u2 > 0.5, pct)
-    return products.select(F.col("id").alias("productid"), original.alias("originalprice"), reduced.alias("discountinpercent")).select(
-        "productid",
-        "originalprice",
-        (F.col("originalprice") * (F.lit(100) - F.col("discountinpercent")) / F.lit(100)).cast(model.MONEY).alias("reducedprice"),
-        "discountinpercent",
-    )
+    """Each product's generated price, see :func:`price_columns`."""
+    return products.select(F.col("id").alias("productid"), *[c.alias(name) for name, c in price_columns("id", seed).items()])
 
 
 def generate_articles(products: DataFrame, colors: DataFrame, sizes: DataFrame, seed: int, first_id: int) -> DataFrame:
-    """Each product with a gender × its 1–6 random colours × every size of that gender."""
-    p = products.where(F.col("gender").isNotNull()).select("id", "gender")
+    """Each product with a gender × its 1–6 random colours × every size of that gender.
+
+    A product's gender goes along with its colours and its price follows from
+    its id, so neither is joined back.
+    """
     c = F.floor(F.lit(5) * draws.uniform(seed, "colours", "id") + F.lit(1.5)).cast("long")
-    with_k = p.withColumn("_k", c).withColumn("_g", F.lit(0))
+    with_k = products.where(F.col("gender").isNotNull()).select("id", "gender", c.alias("_k"), F.lit(0).alias("_g"))
     colour_pool = colors.select(F.col("id").alias("colorid"), F.lit(0).alias("_g"))
-    picks = pick_k(with_k, "id", "_g", F.col("_k"), colour_pool, "colorid", seed, "colour-pick")
-    s = small(sizes.select(F.col("id").alias("sizeid"), F.col("gender").alias("_sg")))
-    variants = picks.join(p, "id").join(s, F.col("gender") == F.col("_sg")).select(F.col("id").alias("productid"), "colorid", "sizeid")
-    priced = variants.join(prices(products, seed), "productid")
-    numbered = keys.consecutive_ids(priced, ["productid", "colorid", "sizeid"], first_id, "id")
+    picks = pick_k(with_k, "id", "_g", F.col("_k"), colour_pool, "colorid", seed, "colour-pick", keep=("gender",))
+    s = small(sizes.select(F.col("id").alias("sizeid"), "gender"))
+    variants = picks.join(s, "gender").select(F.col("id").alias("productid"), "colorid", "sizeid")
+    numbered = keys.consecutive_ids(variants, ["productid", "colorid", "sizeid"], first_id, "id")
     ean = F.ceil(draws.uniform(seed, "ean", "id") * F.lit(1e8)).cast("long").cast("string")
     return numbered.select(
         "id", "productid", "colorid", "sizeid", ean.alias("ean"),
-        "originalprice", "reducedprice", "discountinpercent",
+        *[c.alias(name) for name, c in price_columns("productid", seed).items()],
         F.lit(19).cast("decimal(9,4)").alias("taxrate"), F.lit(True).alias("currentlyactive"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantry import model
-from tenantry.functions.joins import bounded_counts, skew_safe_join
+from tenantry.functions.joins import BROADCAST_ROW_LIMIT, bounded_counts, skew_safe_join
 from tenantry.sources.tables import Dataset
 
 
@@ -81,6 +81,36 @@ def check_foreign_keys(ds: Dataset, keys: list[tuple[str, str, str]] | None = No
     )
 
 
+def count_dangling(ds: Dataset, keys: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """(table_name, column_name, violations): distinct child rows per key that name no parent row.
+
+    All keys of a table whose parents are small enough to broadcast are checked
+    in one pass over it; the others take a join of their own.
+    """
+    keys = keys or model.FOREIGN_KEYS
+    bounds = parent_bounds(ds, keys)
+    frames = []
+    for child in dict.fromkeys(c for c, _, _ in keys):
+        own = [(col, parent) for c, col, parent in keys if c == child]
+        near = [(col, parent) for col, parent in own if bounds[parent] <= BROADCAST_ROW_LIMIT]
+        rows = ds[child].select("id", *[F.col(col).cast("long").alias(col) for col, _ in near])
+        if child in model.REPEATING_TABLES:
+            rows = rows.distinct()
+        for col, parent in near:
+            ids = ds[parent].select(F.col("id").cast("long").alias(f"_{col}")).distinct()
+            rows = rows.join(F.broadcast(ids), F.col(col) == F.col(f"_{col}"), "left")
+        if near:
+            counts = rows.agg(*[F.count_if(F.col(col).isNotNull() & F.col(f"_{col}").isNull()).alias(col) for col, _ in near])
+            pairs = ", ".join(f"'{col}', `{col}`" for col, _ in near)
+            frames.append(counts.selectExpr(f"'{child}' AS table_name", f"stack({len(near)}, {pairs}) AS (column_name, violations)"))
+        for col, parent in own:
+            if (col, parent) not in near:
+                far = dangling_rows(ds, child, col, parent, bounds[parent])
+                far = far.distinct() if child in model.REPEATING_TABLES else far
+                frames.append(far.agg(F.count("*").alias("violations")).select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "violations"))
+    return _union(frames)
+
+
 def check_not_null(ds: Dataset, required: list[tuple[str, str]] | None = None) -> DataFrame:
     """NULL counts of required columns, one aggregation pass per table; zero counts included."""
     req = required or model.REQUIRED_AFTER_MIGRATION
@@ -287,15 +317,7 @@ def integrity_audit(ds: Dataset) -> DataFrame:
     distinct dangling rows, order totals count distinct orders.
     """
     uniq = check_unique(ds).groupBy("table_name", "column_name").agg(F.count("*").alias("violations"))
-    fk_frames = []
-    bounds = parent_bounds(ds, model.FOREIGN_KEYS)
-    for child, col, parent in model.FOREIGN_KEYS:
-        d = dangling_rows(ds, child, col, parent, bounds[parent])
-        if child in model.REPEATING_TABLES:
-            d = d.distinct()
-        fk_frames.append(d.agg(F.count("*").alias("violations")).select(
-            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "violations"))
-    fks = _union(fk_frames)
+    fks = count_dangling(ds)
     once = {n: (df.dropDuplicates(["id"]) if n in model.REPEATING_TABLES else df) for n, df in ds.items()}
     nn = check_not_null(once, [(t, c) for t, c in model.REQUIRED_AFTER_MIGRATION if c != "id"]).select(
         "table_name", "column_name", F.col("nulls").alias("violations"))

@@ -13,6 +13,8 @@ condition, so no file is ever read by one task as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -321,6 +323,8 @@ def header_line(name: str, columns: list[str]) -> str:
 
 
 TABLE_COLUMN = "table_name"
+#: Data lines per block of an export, on average.
+ROWS_PER_BLOCK = 250_000
 
 
 def _data_lines(df: DataFrame, name: str, groups: int) -> DataFrame:
@@ -333,32 +337,39 @@ def _data_lines(df: DataFrame, name: str, groups: int) -> DataFrame:
     )
 
 
-def _block_marks(spark: SparkSession, headers: dict[str, str], groups: int) -> DataFrame:
+def _block_marks(spark: SparkSession, headers: dict[str, str], groups: dict[str, int]) -> DataFrame:
     """One header (``_o`` 0) and one terminator (``_o`` 2) per table and block, from one small task."""
-    marks = [F.struct(F.lit(t).alias("t"), F.lit(0).alias("o"), F.lit(h).alias("v")) for t, h in headers.items()]
-    marks += [F.struct(F.lit(t).alias("t"), F.lit(2).alias("o"), F.lit(END_LINE).alias("v")) for t in headers]
-    return spark.range(0, groups, 1, 1).select(F.col("id").alias("_g"), F.explode(F.array(*marks)).alias("m")).select(
-        F.col("m.t").alias(TABLE_COLUMN), "_g", F.col("m.o").alias("_o"), F.col("m.v").alias("value")
-    )
+    marks = [
+        F.struct(F.lit(t).alias("t"), F.lit(groups[t]).alias("n"), F.lit(o).alias("o"), F.lit(v).alias("v"))
+        for t, h in headers.items() for o, v in ((0, h), (2, END_LINE))
+    ]
+    every = spark.range(0, max(groups.values()), 1, 1).select(F.col("id").alias("_g"), F.explode(F.array(*marks)).alias("m"))
+    return every.where("_g < m.n").select(F.col("m.t").alias(TABLE_COLUMN), "_g", F.col("m.o").alias("_o"), F.col("m.v").alias("value"))
+
+
+def _block_counts(ds: dict[str, DataFrame], rows_per_block: int) -> dict[str, int]:
+    """How many blocks each table needs, from one job that counts the rows of all."""
+    counts = [df.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name, df in ds.items()]
+    return {r.name: max(1, -(-r.n // rows_per_block)) for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
-def write_exports(ds: dict[str, DataFrame], path: str) -> None:
+def write_exports(ds: dict[str, DataFrame], path: str, rows_per_block: int = ROWS_PER_BLOCK) -> None:
     """Write every table as text-copy files, one folder per table, in one job.
 
-    Each table's lines are spread over as many blocks as the job has shuffle
-    partitions (at least the default parallelism), so the block count follows
-    the cluster's sizing; every block gets its own header and terminator (a
-    block may be empty, which restores to nothing). Rows are shuffled
+    Each table's lines are spread over as many blocks as its rows need, so a
+    task sorts about as many lines however large the table is; every block gets
+    its own header and terminator. Rows are shuffled
     by (table, block) and sorted within each task as (table, block, header /
     data / terminator), so every file Spark writes under
     ``<path>/table_name=<table>/`` is a sequence of complete blocks. Lines are
     built by JVM expressions where the rows are read.
     """
     spark = next(iter(ds.values())).sparkSession
-    n = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    union = _block_marks(spark, {name: header_line(name, df.columns) for name, df in ds.items()}, n)
+    blocks = _block_counts(ds, rows_per_block)
+    union = _block_marks(spark, {name: header_line(name, df.columns) for name, df in ds.items()}, blocks)
     for name, df in ds.items():
-        union = union.unionByName(_data_lines(df, name, n))
+        union = union.unionByName(_data_lines(df, name, blocks[name]))
+    n = sum(blocks.values())
     framed = union.repartition(n, TABLE_COLUMN, "_g").sortWithinPartitions(TABLE_COLUMN, "_g", "_o")
     framed.select(TABLE_COLUMN, "value").write.mode("overwrite").partitionBy(TABLE_COLUMN).text(path)
 

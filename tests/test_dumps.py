@@ -115,6 +115,14 @@ def test_export_restore_round_trip(spark, odd):
         assert normalise(tables[name].drop("file_name", "line_no").collect()) == normalise(ds[name].collect()), name
 
 
+def test_blocks_follow_the_rows(spark, tmp_path):
+    rows = spark.range(95).select("id", F.concat(F.lit("c"), "id").alias("name"))
+    dump.write_exports({"colors": rows, "sizes": rows.limit(0)}, str(tmp_path), rows_per_block=10)
+    lines = [r.value for r in spark.read.text(dump.table_folder(str(tmp_path), "colors")).collect()]
+    assert sum(x.startswith("COPY") for x in lines) == lines.count("\\.") == 10 and len(lines) == 95 + 20
+    assert spark.read.text(dump.table_folder(str(tmp_path), "sizes")).count() == 2
+
+
 def test_export_text_forms(spark):
     df = spark.createDataFrame(
         [(Decimal("-1234.5"), "a\\b\tc\nd", None, bytes([1, 171]))],

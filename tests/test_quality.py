@@ -69,6 +69,13 @@ def test_integrity_audit_finds_injected_faults(spark, sf0001):
         quality.gate(quality.integrity_audit(ds), ["unique"])
 
 
+def test_dangling_keys_count_the_same_for_large_parents(spark, odd, monkeypatch):
+    ds = load_dataset(spark, odd)
+    at_once = sorted(map(tuple, quality.count_dangling(ds).collect()))
+    monkeypatch.setattr(quality, "BROADCAST_ROW_LIMIT", -1)
+    assert sorted(map(tuple, quality.count_dangling(ds).collect())) == at_once and any(n for *_, n in at_once)
+
+
 def test_size_lookup_overlap(spark):
     # Two made-up unisex sizes whose US ranges overlap at 7 and 8.
     sizes = spark.createDataFrame(
