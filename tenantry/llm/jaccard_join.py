@@ -151,7 +151,7 @@ class Bitmaps:
 
 
 def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: int, width: int) -> DataFrame:
-    """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes, bitmaps)."""
+    """Packed rows: for tile group 0 and up (keys, sets), for group -1 (document keys, sets, sizes, text hashes, bitmaps)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
@@ -170,24 +170,25 @@ def _hash_documents(docs: DataFrame, key: str, text: str, tiles: int, percent: i
             order = np.argsort(group, kind="stable")
             found, start = np.unique(group[order], return_index=True)
             ends = np.append(start[1:], len(order))
-            rows = [(-1, batch.column(0).to_numpy().astype("<i8"), np.array(whole, "<i8"), np.array(size, "<i8"))]
-            rows += [(g, key_[order[a:b]], owner[order[a:b]], size[:0]) for g, a, b in zip(found.tolist(), start, ends)]
-            columns = [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([np.asarray(r[i]).tobytes() for r in rows], _NUMBERS) for i in (1, 2, 3))]
+            rows = [(-1, batch.column(0).to_numpy().astype("<i8"), np.array(whole, "<i8"), np.array(size, "<i8"), batch.column(2).to_numpy())]
+            rows += [(g, key_[order[a:b]], owner[order[a:b]], size[:0], size[:0]) for g, a, b in zip(found.tolist(), start, ends)]
+            columns = [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([np.asarray(r[i]).tobytes() for r in rows], _NUMBERS) for i in (1, 2, 3, 4))]
             columns.append(pa.array([bits] + [[]] * (len(rows) - 1), pa.list_(_DESCRIBED)))
-            yield pa.RecordBatch.from_arrays(columns, ["tiles", "keys", "sets", "sizes", "described"])
+            yield pa.RecordBatch.from_arrays(columns, ["tiles", "keys", "sets", "sizes", "versions", "described"])
 
-    rows = docs.select(F.col(key).cast("long"), F.col(text))
-    return rows.mapInArrow(pack, "tiles int, keys binary, sets binary, sizes binary, described array<struct<whole: long, size: long, bitmap: binary>>")
+    rows = docs.select(F.col(key).cast("long"), F.col(text), F.xxhash64(text))
+    return rows.mapInArrow(pack, "tiles int, keys binary, sets binary, sizes binary, versions binary, described array<struct<whole: long, size: long, bitmap: binary>>")
 
 
 def _members(packed: DataFrame) -> DataFrame:
-    """(doc_id, whole, size) of every document from the packed rows."""
+    """(doc_id, whole, size, version) of every document from the packed rows; ``version`` is the hash of its text."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[c], "<i8")) for c in ("keys", "sets", "sizes")], ["doc_id", "whole", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[c], "<i8")) for c in packed_columns], ["doc_id", "whole", "size", "version"])
 
-    return packed.where("tiles = -1").select("keys", "sets", "sizes").mapInArrow(unpack, "doc_id long, whole long, size long")
+    packed_columns = ["keys", "sets", "sizes", "versions"]
+    return packed.where("tiles = -1").select(*packed_columns).mapInArrow(unpack, "doc_id long, whole long, size long, version long")
 
 
 def _shared_tiles(packed: DataFrame) -> DataFrame:
@@ -297,13 +298,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, percent: in
     return pairs.join(held.withColumnRenamed("whole", "src"), "src").join(other, "dst").where(_linked(percent)).select("src", "dst")
 
 
-def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs``.
-
-    ``component_id`` is the smallest key reachable over links. Texts without
-    words link with nothing. Rows that repeat a key appear as often; a null key
-    is left out.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, percent: int, width: int) -> DataFrame:
+    """(doc_id, version, size, _group) of every row with a key; the group is null for texts without words."""
     docs = docs.where(F.col(key).isNotNull())
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     groups = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -327,9 +323,18 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent
             break
         pick = "nearest" if more else "all"
 
-    grouped = members.join(found.withColumnRenamed("id", "whole"), "whole", "left").withColumn(
-        "_group", F.when(F.col("size") > 0, F.coalesce("component", "whole"))
-    )
+    group = F.when(F.col("size") > 0, F.coalesce("component", "whole"))
+    return members.join(found.withColumnRenamed("id", "whole"), "whole", "left").select("doc_id", "version", "size", group.alias("_group"))
+
+
+def components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs``.
+
+    ``component_id`` is the smallest key reachable over links. Texts without
+    words link with nothing. Rows that repeat a key appear as often; a null key
+    is left out.
+    """
+    grouped = _grouped(docs, key, text, percent, width)
     smallest = grouped.where("_group is not null").groupBy(F.col("_group").alias("_g")).agg(F.min("doc_id").alias("_smallest"))
     labelled = grouped.join(smallest, F.col("_group") == F.col("_g"), "left")
     return labelled.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("_smallest", "doc_id").alias("component_id"))
@@ -341,6 +346,22 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all columns."""
-    copies = tables.stored(components(docs, percent=COPY_PERCENT, width=COPY_WORDS).where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")), "jaccard")
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    """One document of each near-duplicate group, the one with the smallest id, with all columns.
+
+    Rows are judged by id and text together, so another text under a repeated id
+    is a document of its own; of rows that repeat both, any one stays. Texts
+    without words and rows without an id all stay.
+    """
+    grouped = _grouped(docs, "doc_id", "text", COPY_PERCENT, COPY_WORDS).where("_group is not null")
+    row = F.struct("doc_id", "version")
+    rows = tables.stored(grouped.groupBy("_group", "doc_id", "version").agg(F.count("*").alias("n")), "jaccard")
+    first = rows.groupBy("_group").agg(F.min(row).alias("first"))
+    marked = rows.join(first, "_group").where((row != F.col("first")) | (F.col("n") > 1))
+    marked = tables.stored(marked.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), (row == F.col("first")).alias("_first")), "jaccard")
+    repeated = tables.stored(marked.where("_first"), "jaccard")
+
+    def same(other: DataFrame) -> Column:
+        return (docs["doc_id"] == other["_id"]) & (F.xxhash64(docs["text"]) == other["_version"])
+
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same(marked), "left_anti").unionByName(once)

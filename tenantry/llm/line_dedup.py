@@ -121,8 +121,8 @@ def _let(value: Column, use) -> Column:
 
 
 def lines_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, place, line, n) of every line that is not blank."""
-    rows = docs.select(F.col(key).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    """(doc_id, version, place, line, n) of every line that is not blank; ``version`` tells texts of the same id apart."""
+    rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
     return rows.where(F.col("line").rlike(r"\S")).withColumn("n", F.char_length("line"))
 
 
@@ -198,14 +198,15 @@ def _pairs_within(lines: DataFrame, edits: int, shortest: int, below: int | None
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """(doc_id, place) of every line to drop.
+    """(doc_id, version, place) of every line to drop.
 
     A line stays only where it is first seen, in order of document and place,
-    and only if no earlier line is near it (see :func:`near_pairs`).
+    and only if no earlier line is near it (see :func:`near_pairs`). Rows that
+    repeat both id and text count as one row.
     """
     lines = _named(lines_of(docs))
-    seen = tables.stored(lines.select("id", "doc_id", "place"), "lines")
-    first = seen.groupBy("id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
+    seen = tables.stored(lines.select("id", "doc_id", "version", "place"), "lines")
+    first = seen.groupBy("id").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count("*").alias("times"))
     first = tables.stored(first, "lines")
     pairs = near_pairs(lines, edits, shortest)
     dated = pairs.join(first.select(F.col("id").alias("x"), F.col("first").alias("fx")), "x").join(
@@ -213,19 +214,23 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
     )
     late = tables.stored(dated.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("id")).distinct(), "lines")
     known = first.join(late.withColumn("near", F.lit(True)), "id", "left").where("times > 1 or near")
-    marked = seen.join(known, "id").where(F.col("near").isNotNull() | (F.struct("doc_id", "place") != F.col("first")))
-    return marked.select("doc_id", "place")
+    marked = seen.join(known, "id").where(F.col("near").isNotNull() | (F.struct("doc_id", "version", "place") != F.col("first")))
+    return marked.select("doc_id", "version", "place")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or with few edits.
 
-    Blank lines stay. A null text stays null and has no lines.
+    Blank lines stay. A null text stays null and has no lines. Rows that repeat
+    an id with another text are documents of their own; rows that repeat both
+    are treated alike.
     """
     docs = tables.read(spark, folder, "documents").select("doc_id", "text")
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("gone"))
-    marked = docs.join(gone, docs["doc_id"] == gone["_id"], "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set("place").alias("gone"))
+    same = (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_version"])
+    marked = docs.join(gone, same, "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, place: ~F.array_contains(F.col("gone"), place))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    kept = _let(F.struct(lines.alias("lines"), left.alias("left")), lambda s: F.transform(s["left"], lambda place: F.get(s["lines"], place)))
     text = F.when(F.size("gone") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
     return marked.select("doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_dropped"), text.alias("text"))

@@ -11,6 +11,7 @@ always stay.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 #: Longer parts of a text are read in pieces. An address has at most 254 characters, and some more if written out.
 LONGEST, OVERLAP = 1024, 320
-#: At most so many texts are fetched to fit the tagger.
+#: The tagger is fitted on at most so many windows, cut from at most so many texts.
 TRAINING_ROWS = 1_000
+TRAINING_WINDOWS = 25_000
 #: How often the tagger sees each text with personal data in rewritten form.
 REWRITTEN = 4
 #: A span is added only if the tagger is at least this sure of each of its characters.
@@ -53,6 +55,17 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def possible(kind: int, span: str) -> bool:
+    """Whether the numbers of a span can be of its kind: parts of an IP address, digits of a card or phone number."""
+    digits = re.sub("[^0-9]", "", span)
+    if KINDS[kind] == "ip":
+        parts = re.findall("[0-9]+", span)
+        return len(parts) == 4 and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in parts)
+    if KINDS[kind] == "card":
+        return 14 <= len(digits) <= 19 and _luhn(digits)
+    return KINDS[kind] == "email" or 10 <= len(digits) <= 15
+
+
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all pattern matches, in order.
 
@@ -69,16 +82,8 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
             free = host.end()
         else:
             free = max(free, at.end())
-    for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m.group().split(".")):
-            found.append((m.start(), 1, m.end()))
-    for m in _CARD.finditer(text):
-        digits = re.sub("[^0-9]", "", m.group())
-        if 14 <= len(digits) <= 19 and _luhn(digits):
-            found.append((m.start(), 2, m.end()))
-    for m in _PHONE.finditer(text):
-        if 10 <= len(re.sub("[^0-9]", "", m.group())) <= 15:
-            found.append((m.start(), 3, m.end()))
+    for kind, pattern in enumerate((_IP, _CARD, _PHONE), 1):
+        found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if possible(kind, m.group())]
     return sorted(found)
 
 
@@ -144,7 +149,7 @@ def _rewritten(span: str, kind: int, words: list[str], draw: np.random.Generator
 def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Windows of symbols and tags from pattern spans; texts with spans also appear with them rewritten."""
     draw = np.random.default_rng(seed)
-    symbols, tags = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)]
+    symbols, tags = [np.zeros((0, WINDOW), np.uint8)], [np.zeros((0, WINDOW), np.uint8)]
     for text, changed in ((t, c) for t in texts for c in ([False] + [True] * REWRITTEN if exact_spans(t) else [False])):
         parts, marks, last = [], [], 0
         words = re.findall("[A-Za-z]+", text) if changed else []
@@ -157,7 +162,7 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
             last = end
         whole = "".join([*parts, text[last:]])
         mark = np.concatenate([*marks, np.zeros(len(text) - last, np.int64)])
-        known = _symbols(whole)
+        known, mark = _symbols(whole).astype(np.uint8), mark.astype(np.uint8)
         for start in _windows(whole):
             if not changed or mark[start : start + WINDOW].any():
                 symbols.append(_cut(known, start)[None])
@@ -165,8 +170,27 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
     return np.concatenate(symbols), np.concatenate(tags)
 
 
-def train(texts: list[str], **settings: float) -> Tagger:
-    return fit(*training_windows(texts), N_SYMBOLS, 1 + 2 * len(KINDS), **settings)
+def train(docs: DataFrame, **settings: float) -> Tagger:
+    """Fit on windows of the ``text`` of a bounded number of ``docs``, those with the smallest hashes of their ``doc_id``.
+
+    The windows are cut where the texts are, and a bounded number of them is fetched.
+    """
+
+    def cut(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts.to_pylist():
+            symbols, tags = training_windows([text], zlib.crc32(text.encode()))
+            out.append([row.tobytes() for row in np.concatenate([symbols, tags], 1)])
+        return pa.array(out, pa.list_(pa.binary()))
+
+    telling = docs.where(F.col("text").rlike("[0-9@]"))
+    chosen = telling.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    texts = telling.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    windows = texts.select("doc_id", F.posexplode(F.arrow_udf(cut, "array<binary>")("text")).alias("place", "window"))
+    order = F.xxhash64("doc_id", "place")
+    got = windows.orderBy(order, "doc_id", "place", "window").limit(TRAINING_WINDOWS).select("window").toArrow()
+    rows = np.frombuffer(b"".join(got["window"].to_pylist()), np.uint8).reshape(-1, 2 * WINDOW)
+    return fit(rows[:, :WINDOW], rows[:, WINDOW:], N_SYMBOLS, 1 + 2 * len(KINDS), **settings)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
@@ -218,7 +242,7 @@ def find(text: Column, tagger: Tagger) -> Column:
             values = texts.take(pa.array(block)).to_pylist()
             for row, value, seen in zip(block.tolist(), values, tagged_spans(values, tagger)):
                 exact = exact_spans(value)
-                more = [(a, k, b) for a, k, b, p in seen if p >= SURE and _CLUE.search(value, a, b) and all(b <= x or a >= y for x, _, y in exact)]
+                more = [(a, k, b) for a, k, b, p in seen if p >= SURE and _CLUE.search(value, a, b) and possible(k, value[a:b]) and all(b <= x or a >= y for x, _, y in exact)]
                 marked = sorted([(*s, True) for s in exact] + [(*s, False) for s in more])
                 out[row] = [{"kind": KINDS[k], "start": a, "end": b, "exact": e} for a, k, b, e in marked]
         return pa.array(out, _FOUND_ARROW)
@@ -233,13 +257,11 @@ def _digest(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and digest of the exact matches, and all spans.
 
-    The tagger is fitted on a bounded number of texts with digits or an ``@``,
-    those with the smallest hashes of their ids.
+    A null text has none. What the tagger adds obeys the same rules for numbers
+    as the exact matches.
     """
     docs = tables.read(spark, folder, "documents").select("doc_id", "text")
-    known = docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    tagger = train(known.toArrow()["text"].to_pylist())
-    found = docs.select("doc_id", find(F.col("text"), tagger).alias("found"))
+    found = docs.select("doc_id", find(F.col("text"), train(docs)).alias("found"))
     exact = F.filter("found", lambda s: s["exact"])
     kinds = F.transform(exact, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]

@@ -29,13 +29,28 @@ def _features(data: np.ndarray, borders: np.ndarray, letters: np.ndarray) -> tup
     return np.tile(row, len(PREFIXES)), (words.mix(np.concatenate(found)) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def train(texts: pa.Array, labels: list[int], letters: np.ndarray) -> ftrl.LinearModel:
-    """Fit on labelled texts, given the model of letters that restores their words."""
-    rows = []
-    for first, last, data, borders in words.slices(texts):
-        row, feature = _features(data, borders, letters)
-        pair = np.unique(row << BITS | feature)
-        rows += np.split(pair & ((1 << BITS) - 1), np.searchsorted(pair >> BITS, np.arange(1, last - first)))
+def _feature_column(text: Column, letters: np.ndarray) -> Column:
+    """The distinct features of each text, computed where the text is."""
+
+    def found(texts: pa.Array) -> pa.Array:
+        rows = []
+        for first, last, data, borders in words.slices(texts):
+            row, feature = _features(data, borders, letters)
+            pair = np.unique(row << BITS | feature)
+            rows += np.split((pair & ((1 << BITS) - 1)).astype(np.int32), np.searchsorted(pair >> BITS, np.arange(1, last - first)))
+        cuts = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+        return pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+    return F.arrow_udf(found, "array<int>")(text)
+
+
+def train(labelled: DataFrame, letters: np.ndarray) -> ftrl.LinearModel:
+    """Fit on the (doc_id, text, label) rows, given the model of letters that restores their words.
+
+    Only the features of a text reach the driver.
+    """
+    got = labelled.select("doc_id", _feature_column(F.col("text"), letters).alias("x"), "label").orderBy("doc_id").toArrow()
+    labels, rows = got["label"].to_pylist(), [x.values.to_numpy() for x in got["x"]]
     texts_of = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=1 << BITS)
     kept = [r[texts_of[r] >= LEAST_TEXTS] for r in rows]
     return ftrl.fit([(r, np.ones(len(r))) for r in kept], labels, 1 << BITS, epochs=6, rate=1.0, l1=4.0, l2=0.01)
@@ -68,7 +83,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = tables.read(spark, folder, "documents")
     held_out = tables.fold("doc_id", 5) == 0
     letters = deobfuscation.language_model(deobfuscation.letter_counts(docs))
-    got = quality.labelled_documents(docs, tables.read(spark, folder, "labels"), "toxic", ~held_out, TRAINING_ROWS).orderBy("doc_id").toArrow()
-    model = train(got["text"].combine_chunks().cast(pa.large_string()), got["label"].to_pylist(), letters)
+    model = train(quality.labelled_documents(docs, tables.read(spark, folder, "labels"), "toxic", ~held_out, TRAINING_ROWS), letters)
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), model, letters).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

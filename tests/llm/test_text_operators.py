@@ -79,6 +79,13 @@ def test_one_document_stays_of_texts_that_share_four_fifths_of_five_word_runs(sp
     assert {r.doc_id for r in kept.collect()} == wanted != {first for _, first in groups(texts, 4, 85)}
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    rows = [(1, a, 5), (2, a, 6), (2, b, 7), (3, b, 8), (3, b, 8), (4, "", 9), (4, "", 9), (5, "c d", 1), (5, "c d", 1), (None, a, 2)]
+    kept = jaccard_join.keep_one(spark, spark.createDataFrame(rows, "doc_id long, text string, _id int"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (2, b), (4, ""), (4, ""), (5, "c d")]
+
+
 def test_contamination_equals_a_scan_for_every_window(spark, folder, texts):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     windows: dict[tuple, set] = {}
@@ -169,6 +176,14 @@ def near_lines(spark, lines: list[str]) -> list[tuple[str, str]]:
     return sorted(tuple(sorted((line_of[tuple(r.x)], line_of[tuple(r.y)]))) for r in line_dedup.near_pairs(named).collect())
 
 
+def test_texts_of_one_id_keep_their_own_lines(spark, tmp_path):
+    """Made-up lines; id 2 stands for two texts, one of which repeats a line of text 1."""
+    rows = [(1, "a line that two texts share\nmore"), (2, "a line that two texts share\nleft"), (2, "a line found nowhere else at all\n\nmore"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r.doc_id, r.n_lines, r.n_dropped, r.text or "") for r in line_dedup.document_lines(spark, str(tmp_path)).collect())
+    assert got == [(1, 2, 0, rows[0][1]), (2, 2, 1, "left"), (2, 3, 1, "a line found nowhere else at all\n"), (3, 0, 0, "")]
+
+
 def test_short_lines_may_differ_in_one_edit(spark):
     base = ["The thertion.", "Red blue sky and runs fa", "one two thr"]
     lines = sorted({b[:k] + c + b[k + d :] for b in base for k in (0, 3, 10) for c in ("", ",", "zq") for d in (0, 1, 2)})
@@ -194,12 +209,13 @@ def test_personal_data_patterns():
 
 
 @pytest.fixture(scope="module")
-def tagger():
+def tagger(spark):
     """Learns from made-up texts with made-up addresses."""
     draw = random.Random(8)
     names = ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 9))) for _ in range(300)]
     plain = [" ".join(draw.choices([*names, "at", "12"], k=60)) for _ in range(200)]
-    return personal_data.train([f"{t[:150]} {draw.choice(names)}.{k}@mail.{draw.choice(names)}.com {t[150:]}" if k % 2 else t for k, t in enumerate(plain)])
+    texts = [f"{t[:150]} {draw.choice(names)}.{k}@mail.{draw.choice(names)}.com {t[150:]}" if k % 2 else t for k, t in enumerate(plain)]
+    return personal_data.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
 def found_addresses(spark, tagger, addresses: list[str]) -> list[str]:
@@ -222,6 +238,14 @@ def test_long_addresses_are_found_at_every_position(tagger):
     assert [[t[a:b] for a, _, b, _ in s] for t, s in zip(texts, spans)] == [[address]] * len(texts)
 
 
+def test_added_numbers_obey_the_rules_of_their_kind():
+    """All numbers are made up."""
+    kinds = {k: i for i, k in enumerate(personal_data.KINDS)}
+    assert personal_data.possible(kinds["card"], "4111.1111.1111.1111") and not personal_data.possible(kinds["card"], "4111111111111112")
+    assert personal_data.possible(kinds["ip"], "10[.]0[.]0[.]1") and not personal_data.possible(kinds["ip"], "10 . 0 . 0 . 256")
+    assert personal_data.possible(kinds["phone"], "0015550100199") and not personal_data.possible(kinds["phone"], "555 0100")
+
+
 def letters_of(*known: str) -> np.ndarray:
     counts = np.zeros((deobfuscation.SYMBOLS,) * 3)
     for word in known:
