@@ -94,14 +94,9 @@ def latest_version(rows: DataFrame, key: str = "id") -> DataFrame:
 
 def repaired_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """(id, total_before, total_after) for orders whose total differs from their lines' sum."""
-    from tenantry.operators.quality import order_line_totals
+    from tenantry.operators.quality import check_order_totals
 
-    o = orders.select("id", "total").dropDuplicates(["id"])
-    t = order_line_totals(lines)
-    j = o.join(t, o["id"] == t["orderid"], "left")
-    return j.where(~F.col("total").eqNullSafe(F.col("line_total"))).select(
-        "id", F.col("total").alias("total_before"), F.col("line_total").cast("decimal(29,2)").alias("total_after")
-    )
+    return check_order_totals(orders, lines).withColumnsRenamed({"total": "total_before", "line_total": "total_after"})
 
 
 def apply_total_repair(orders: DataFrame, repairs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantry import model
+from tenantry.functions.columns import dealt, orders_and_lines
 from tenantry.functions.joins import BROADCAST_ROW_LIMIT, bounded_counts, skew_safe_join
 from tenantry.sources.tables import Dataset
 
@@ -53,7 +54,7 @@ def parent_bounds(ds: Dataset, keys: list[tuple[str, str, str]]) -> dict[str, in
     A parent's stored rows bound its distinct ids, so the counts decide which
     parents are small enough to broadcast in :func:`dangling_rows`.
     """
-    return bounded_counts({p: ds[p] for p in sorted({p for _, _, p in keys})})
+    return bounded_counts({p: ds[p] for p in sorted({p for _, _, p in keys})}, BROADCAST_ROW_LIMIT)
 
 
 def dangling_rows(ds: Dataset, child: str, column: str, parent: str, parent_rows: int | None = None) -> DataFrame:
@@ -84,31 +85,24 @@ def check_foreign_keys(ds: Dataset, keys: list[tuple[str, str, str]] | None = No
 def count_dangling(ds: Dataset, keys: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """(table_name, column_name, violations): distinct child rows per key that name no parent row.
 
-    All keys of a table whose parents are small enough to broadcast are checked
-    in one pass over it; the others take a join of their own.
+    Rows are counted per key and value first, and the values of all keys then meet
+    all parents in one join. So a value with very many rows is no hot key, and no
+    parent table has to fit into the memory of one machine. Keys without
+    violations have no row.
     """
     keys = keys or model.FOREIGN_KEYS
-    bounds = parent_bounds(ds, keys)
-    frames = []
+    number = {parent: i for i, parent in enumerate(dict.fromkeys(p for _, _, p in keys))}
+    named = []
     for child in dict.fromkeys(c for c, _, _ in keys):
         own = [(col, parent) for c, col, parent in keys if c == child]
-        near = [(col, parent) for col, parent in own if bounds[parent] <= BROADCAST_ROW_LIMIT]
-        rows = ds[child].select("id", *[F.col(col).cast("long").alias(col) for col, _ in near])
-        if child in model.REPEATING_TABLES:
-            rows = rows.distinct()
-        for col, parent in near:
-            ids = ds[parent].select(F.col("id").cast("long").alias(f"_{col}")).distinct()
-            rows = rows.join(F.broadcast(ids), F.col(col) == F.col(f"_{col}"), "left")
-        if near:
-            counts = rows.agg(*[F.count_if(F.col(col).isNotNull() & F.col(f"_{col}").isNull()).alias(col) for col, _ in near])
-            pairs = ", ".join(f"'{col}', `{col}`" for col, _ in near)
-            frames.append(counts.selectExpr(f"'{child}' AS table_name", f"stack({len(near)}, {pairs}) AS (column_name, violations)"))
-        for col, parent in own:
-            if (col, parent) not in near:
-                far = dangling_rows(ds, child, col, parent, bounds[parent])
-                far = far.distinct() if child in model.REPEATING_TABLES else far
-                frames.append(far.agg(F.count("*").alias("violations")).select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "violations"))
-    return _union(frames)
+        rows = ds[child].select("id", *dict.fromkeys(col for col, _ in own))
+        rows = dealt(rows, "id").distinct() if child in model.REPEATING_TABLES else rows
+        refs = [F.struct(F.lit(col).alias("column_name"), F.lit(number[parent]).alias("parent"), F.col(col).cast("long").alias("value")) for col, parent in own]
+        refs = rows.select(F.inline(F.array(*refs))).where("value IS NOT NULL")
+        named.append(refs.groupBy("column_name", "parent", "value").count().withColumn("table_name", F.lit(child)))
+    parents = [ds[p].select(F.lit(i).alias("parent"), F.col("id").cast("long").alias("value")) for p, i in number.items()]
+    missing = _union(named).join(_union(parents), ["value", "parent"], "left_anti")
+    return missing.groupBy("table_name", "column_name").agg(F.sum("count").alias("violations"))
 
 
 def check_not_null(ds: Dataset, required: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -158,17 +152,10 @@ def check_restrict_delete(parent: DataFrame, children: dict[str, tuple[DataFrame
     return _union(frames)
 
 
-def order_line_totals(lines: DataFrame) -> DataFrame:
-    """(orderid, line_total): the sum of price over each order's distinct lines."""
-    from tenantry.functions.columns import distinct_lines_by_order
-
-    return distinct_lines_by_order(lines, "price").groupBy("orderid").agg(F.sum("price").alias("line_total"))
-
-
 def check_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose stored total is not null-safe equal to the sum of their lines' prices."""
-    o = orders.select("id", "total").dropDuplicates(["id"])
-    t = order_line_totals(lines)
+    o, l = orders_and_lines(orders, lines, ["total"], ["price"])
+    t = l.groupBy("orderid").agg(F.sum("price").alias("line_total"))
     j = o.join(t, o["id"] == t["orderid"], "left")
     return j.where(~F.col("total").eqNullSafe(F.col("line_total"))).select(
         "id", "total", F.col("line_total").cast("decimal(29,2)")

@@ -10,6 +10,7 @@ from tenantry.operators import quality
 from tenantry.plans import quality as jobs
 from tenantry.plans import quality_sql as sql
 from tenantry.sources.tables import load_dataset
+from test_plans import plan_text
 
 CASES = [
     ("check_unique", jobs.check_unique, sql.CHECK_UNIQUE),
@@ -76,6 +77,17 @@ def test_dangling_keys_count_the_same_for_large_parents(spark, odd, monkeypatch)
     assert sorted(map(tuple, quality.count_dangling(ds).collect())) == at_once and any(n for *_, n in at_once)
 
 
+def test_the_audit_broadcasts_no_parent_table(spark, sf0001):
+    ds = load_dataset(spark, sf0001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Spark may broadcast what it finds small; the audit must not ask for it.
+        assert "BroadcastExchange" not in plan_text(quality.integrity_audit(ds))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_size_lookup_overlap(spark):
     # Two made-up unisex sizes whose US ranges overlap at 7 and 8.
     sizes = spark.createDataFrame(
