@@ -78,6 +78,7 @@ def skew_safe_join(
     how: str = "inner",
     splits: int = HOT_SPLITS,
     right_rows: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` (unique on ``right_key``) without a hot key landing in one task.
 
@@ -88,11 +89,13 @@ def skew_safe_join(
     still meets its one partner. Other keys join unchanged (salt 0).
     ``right_rows``, when given, is an upper bound on the rows of ``right``
     already known to the caller (for example from :func:`bounded_counts`).
+    ``sample_from`` is a stored table with about the same shares of keys as
+    ``left``: sampling it spares computing a costly ``left`` twice.
     """
     n = right_rows if right_rows is not None else right.limit(BROADCAST_ROW_LIMIT + 1).count()
     if n <= BROADCAST_ROW_LIMIT:
         return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
-    hot = hot_keys(left, left_key)
+    hot = hot_keys(left if sample_from is None else sample_from, left_key)
     if not hot:
         return left.join(right, left[left_key] == right[right_key], how)
     is_hot_l = F.col(left_key).isin(hot)

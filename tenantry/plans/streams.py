@@ -91,7 +91,7 @@ def tenant_mismatch_stream(
     lines = feeds.table_stream(spark, lines_source or stream_path(folder, "order_positions"), model.SCHEMAS["order_positions"], files_per_batch)
     orders = feeds.table_stream(spark, orders_source or stream_path(folder, "shop_orders"), model.SCHEMAS["shop_orders"], files_per_batch)
     articles = read_table(spark, folder, "articles")
-    feeds.run(feeds.lines_with_orders(lines, orders), f"{w}/sink", f"{w}/checkpoint", shape=lambda batch: feeds.tenant_mismatches(batch, articles))
+    feeds.find_mismatches(lines, orders, articles, w, f"{w}/checkpoint")
     return feeds.read_sink(spark, f"{w}/sink", MISMATCHES)
 
 

@@ -12,9 +12,8 @@ recomputed from the same offsets and the same state, and rewritten in place.
   log again, so merging a batch twice or in other batch boundaries changes nothing.
 * :func:`revenue_by_day` counts orders and revenue per tenant and day with a
   60-day watermark on order time; batches write partial sums that readers add up.
-* :func:`lines_with_orders` joins the line and order streams without a time
-  window; :func:`tenant_mismatches` then reports lines whose article belongs to
-  another tenant than their order.
+* :func:`find_mismatches` joins the line and order streams without a time
+  window and reports lines whose article belongs to another tenant than their order.
 * :func:`update_levels` keeps units on hand per article, batch by batch.
 """
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantry.functions.columns import utc_day
+from tenantry.functions.columns import orders_and_lines, utc_day
 from tenantry.functions.joins import skew_safe_join
 from tenantry.operators.changes import latest_version
 
@@ -117,28 +116,62 @@ def revenue_by_day(partials: DataFrame) -> DataFrame:
 # Tenant mismatches -------------------------------------------------------------------
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each order line with its order's tenant, once, whichever of the two arrives first and however late.
+SEEN_LINES = "id long, orderid long, articleid long, batch int"
+SEEN_ORDERS = "id long, order_tenant int, batch int"
 
-    The join keeps both sides in state, keyed by the order, without a time
-    window: a line can always still meet an order that comes years later.
-    """
-    l = lines.where("orderid IS NOT NULL AND articleid IS NOT NULL").select("id", "orderid", "articleid").dropDuplicates(["id"])
-    o = orders.where("tenant_id IS NOT NULL").select(F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant")).dropDuplicates(["_oid"])
-    return l.join(o, F.col("orderid") == F.col("_oid")).drop("_oid")
+
+def lines_and_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Both feeds in one stream: order lines, and orders as rows without an ``articleid``."""
+    l = lines.where("orderid IS NOT NULL AND articleid IS NOT NULL").select("id", "orderid", "articleid", F.lit(None).cast("int").alias("order_tenant"))
+    o = orders.where("tenant_id IS NOT NULL").select("id", F.lit(None).cast("long").alias("orderid"), F.lit(None).cast("long").alias("articleid"), F.col("tenant_id").alias("order_tenant"))
+    return l.unionByName(o)
 
 
-def tenant_mismatches(batch: DataFrame, articles: DataFrame) -> DataFrame:
-    """Lines of a micro-batch whose article belongs to another tenant than their order.
+def tenant_mismatches(matched: DataFrame, articles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the ``matched`` lines whose article belongs to another tenant than their order.
 
-    Articles are joined here rather than in the stream, so that a batch is planned
-    like any other job and an article with very many lines is split.
+    An article with very many of the stored ``lines`` is split over tasks.
     """
     a = articles.where("tenant_id IS NOT NULL").select(F.col("id").alias("_aid"), F.col("tenant_id").alias("article_tenant"))
-    flagged = skew_safe_join(batch, a, "articleid", "_aid").where(F.col("order_tenant") != F.col("article_tenant"))
+    flagged = skew_safe_join(matched, a, "articleid", "_aid", sample_from=lines).where(F.col("order_tenant") != F.col("article_tenant"))
     return flagged.select("id", "orderid", "articleid", "order_tenant", "article_tenant")
 
 
+def find_mismatches(lines: DataFrame, orders: DataFrame, articles: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Append the mismatched lines of each micro-batch to ``sink`` below ``folder``, to the end of the input.
+
+    Lines and orders seen for the first time are kept beside it. A batch joins its
+    new lines to all orders so far, and its new orders to the earlier lines, so each
+    line meets its order once, whichever comes first and however late. A batch that
+    is repeated after a stop reads only earlier ones and replaces its own folders.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+
+        def seen(table: str, schema: str) -> tuple[DataFrame, DataFrame]:
+            rows = read_sink(spark, f"{folder}/{table}", T.StructType.fromDDL(schema))
+            return rows.where(F.col("batch") < number).drop("batch"), rows.where(F.col("batch") == number).drop("batch")
+
+        came_orders, came_lines = orders_and_lines(batch.where("articleid IS NULL"), batch.where("articleid IS NOT NULL"), ["order_tenant"], ["articleid"])
+        for table, schema, came, key in (("lines", SEEN_LINES, came_lines, ["orderid", "id"]), ("orders", SEEN_ORDERS, came_orders, ["id"])):
+            new = came.join(seen(table, schema)[0], key, "left_anti") if number else came
+            new.write.mode("overwrite").parquet(f"{folder}/{table}/batch={number}")
+        (old_lines, new_lines), (old_orders, new_orders) = seen("lines", SEEN_LINES), seen("orders", SEEN_ORDERS)
+
+        def met(some_lines: DataFrame, some_orders: DataFrame) -> DataFrame:
+            return some_lines.join(some_orders.withColumnRenamed("id", "orderid"), "orderid")
+
+        matched = met(new_lines, new_orders)
+        if number:
+            matched = matched.unionByName(met(new_lines, old_orders)).unionByName(met(old_lines, new_orders))
+        tenant_mismatches(matched, articles, new_lines.unionByName(old_lines)).write.mode("overwrite").parquet(f"{folder}/sink/batch={number}")
+
+    started = lines_and_orders(lines, orders).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    started.awaitTermination()
+    return started
+
+
 # Stock levels ------------------------------------------------------------------------
 
 #: Every so many batches, all changes so far are added up to whole levels again.

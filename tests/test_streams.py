@@ -108,6 +108,26 @@ def test_mismatch_stream_matches_batch(spark, request, source):
     assert normalise(job().collect()) == normalise(want.collect())
 
 
+def test_mismatches_need_no_state_store_and_a_repeated_batch_counts_once(spark, tmp_path):
+    # Made-up rows: a line before its order, a copy of it after, and the last batch run again as after a crash.
+    spark.createDataFrame([(7, 2)], "id long, tenant_id int").write.parquet(f"{tmp_path}/articles.parquet")
+    for i in range(2):
+        spark.createDataFrame([(1, 5, 7)], "id long, orderid long, articleid long").coalesce(1).write.parquet(f"{tmp_path}/lines/{i}")
+        spark.createDataFrame([(5 if i else 6, 1)], "id long, tenant_id int").coalesce(1).write.parquet(f"{tmp_path}/orders/{i}")
+    work = tmp_path / "work"
+
+    def job():
+        found = streams.tenant_mismatch_stream(spark, str(tmp_path), f"{tmp_path}/lines/*", f"{tmp_path}/orders/*", str(work), 1)
+        return [tuple(r) for r in found.collect()]
+
+    assert job() == [(1, 5, 7, 1, 2)]
+    assert not (work / "checkpoint" / "state").exists()
+    for name in ("1", ".1.crc"):
+        if (work / "checkpoint" / "commits" / name).exists():
+            os.remove(work / "checkpoint" / "commits" / name)
+    assert job() == [(1, 5, 7, 1, 2)]
+
+
 @pytest.mark.parametrize("fold_batches", [3, 100])
 @pytest.mark.parametrize("source", ["sf001", "odd"])
 def test_stock_levels_equal_reference_sql(spark, request, source, fold_batches):
