@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry import model
-from tenantry.functions.columns import distinct_ids, distinct_lines_by_order, utc_day, utc_month
+from tenantry.functions.columns import distinct_ids, orders_and_lines, utc_day, utc_month
 from tenantry.functions.joins import skew_safe_join, small
 from tenantry.operators import tenancy
 from tenantry.sources.tables import Dataset
@@ -204,12 +204,10 @@ def consistency_scoped(ds: Dataset, t: int | None) -> DataFrame:
 
 def cross_tenant_line_details(lines: DataFrame, orders: DataFrame, articles: DataFrame) -> DataFrame:
     """Each distinct line whose order and article both have a tenant, and the two differ."""
-    l = distinct_lines_by_order(lines, "articleid")
-    o = distinct_ids(orders.where(F.col("tenant_id").isNotNull()), "tenant_id").select(
-        F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant")
-    )
+    o, l = orders_and_lines(orders.where(F.col("tenant_id").isNotNull()), lines, ["tenant_id"], ["articleid"])
+    o = o.select(F.col("id").alias("_oid"), F.col("tenant_id").alias("order_tenant"))
     a = articles.where(F.col("tenant_id").isNotNull()).select(F.col("id").alias("_aid"), F.col("tenant_id").alias("article_tenant"))
-    j = skew_safe_join(l.join(o, l["orderid"] == o["_oid"]), a, "articleid", "_aid")
+    j = skew_safe_join(l.join(o, l["orderid"] == o["_oid"]), a, "articleid", "_aid", sample_from=lines)
     return j.where(F.col("order_tenant") != F.col("article_tenant")).select(
         "id", "orderid", "articleid", "order_tenant", "article_tenant"
     )
@@ -344,10 +342,10 @@ def top_articles_by_tenant(lines: DataFrame, orders: DataFrame, k: int = 10) ->
     uses a window limited to k rows, which Spark runs as a partial top-k before
     the shuffle, so a tenant owning most of the data never lands in one task whole.
     """
-    l = distinct_lines_by_order(lines.where(F.col("articleid").isNotNull()), "articleid", "amount")
-    o = distinct_ids(orders.where(F.col("tenant_id").isNotNull()), "tenant_id").select(
-        F.col("id").alias("_oid"), "tenant_id"
+    o, l = orders_and_lines(
+        orders.where(F.col("tenant_id").isNotNull()), lines.where(F.col("articleid").isNotNull()), ["tenant_id"], ["articleid", "amount"]
     )
+    o = o.select(F.col("id").alias("_oid"), "tenant_id")
     units = l.join(o, l["orderid"] == o["_oid"]).groupBy("tenant_id", "articleid").agg(
         F.sum("amount").cast("bigint").alias("units")
     )
@@ -365,8 +363,8 @@ def brand_sales_by_tenant(lines: DataFrame, orders: DataFrame, articles: DataFra
     Lines are summed per (order tenant, article) before the article join, which
     removes the hot article from the join keys.
     """
-    l = distinct_lines_by_order(lines, "articleid", "price")
-    o = distinct_ids(orders, "tenant_id").select(F.col("id").alias("_oid"), F.col("tenant_id").alias("tenant_id"))
+    o, l = orders_and_lines(orders, lines, ["tenant_id"], ["articleid", "price"])
+    o = o.select(F.col("id").alias("_oid"), "tenant_id")
     per_article = (
         l.join(o, l["orderid"] == o["_oid"])
         .groupBy("tenant_id", "articleid")
@@ -386,10 +384,8 @@ def brand_sales_by_tenant(lines: DataFrame, orders: DataFrame, articles: DataFra
 
 def category_sales_monthly(lines: DataFrame, orders: DataFrame, articles: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly units and line revenue per product category (as stored)."""
-    l = distinct_lines_by_order(lines, "articleid", "amount", "price")
-    o = distinct_ids(orders.where(F.col("ordertimestamp").isNotNull()), "ordertimestamp").select(
-        F.col("id").alias("_oid"), utc_month("ordertimestamp").alias("month")
-    )
+    o, l = orders_and_lines(orders.where(F.col("ordertimestamp").isNotNull()), lines, ["ordertimestamp"], ["articleid", "amount", "price"])
+    o = o.select(F.col("id").alias("_oid"), utc_month("ordertimestamp").alias("month"))
     per_article = (
         l.join(o, l["orderid"] == o["_oid"])
         .groupBy("month", "articleid")

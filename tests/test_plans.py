@@ -11,6 +11,9 @@ import pytest
 
 from conftest import normalise
 from tenantry import model
+from tenantry.functions import columns
+from tenantry.operators import changes as change_operators
+from tenantry.operators import forecast, mart
 from tenantry.plans import analytics, changes, migration, quality, reports
 from tenantry.sources import layout
 from tenantry.sources.tables import load_dataset
@@ -74,6 +77,25 @@ def test_results_do_not_depend_on_partitions(spark, sf001, job):
     assert a == b
 
 
+def _tables(job, *names):
+    return lambda spark, folder: job(*load_dataset(spark, folder, names).values())
+
+
+#: Jobs on order lines or stock movements, which grow fastest.
+GROWING = {
+    "category_sales_monthly": reports.category_sales_monthly,
+}
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_tasks_follow_the_rows(spark, sf0001, name, monkeypatch):
+    want = normalise(GROWING[name](spark, sf0001).collect())
+    monkeypatch.setattr(columns, "ROWS_PER_TASK", 100, raising=False)
+    found = GROWING[name](spark, sf0001)
+    assert "REPARTITION_BY_NUM" in plan_text(found)
+    assert normalise(found.collect()) == want
+
+
 def test_skew_safe_join_salts_hot_keys(spark, monkeypatch):
     from pyspark.sql import functions as F
 
