@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions import joins
-from tenantry.functions.columns import distinct_ids, utc_day
+from tenantry.functions.columns import distinct_ids, orders_and_lines, utc_day
 from tenantry.sources.tables import Dataset
 
 SALES_COLUMNS = ["id", "orderid", "articleid", "amount", "price", "ordered", "customerid", "tenant_id", "productid", "product", "category", "gender", "brand", "color", "size"]
 
 
-def named(rows: DataFrame, column: str, lookup: DataFrame, **columns: str) -> DataFrame:
+def named(rows: DataFrame, column: str, lookup: DataFrame, sample_from: DataFrame | None = None, **columns: str) -> DataFrame:
     """``rows`` with columns of the ``lookup`` row whose id ``column`` names; NULL where there is none."""
     found = lookup.select(F.col("id").alias("_id"), *[F.col(c).alias(name) for name, c in columns.items()])
-    return joins.skew_safe_join(rows, found, column, "_id", "left").drop("_id")
+    return joins.skew_safe_join(rows, found, column, "_id", "left", sample_from=sample_from).drop("_id")
 
 
 def sales(ds: Dataset) -> DataFrame:
@@ -26,13 +26,15 @@ def sales(ds: Dataset) -> DataFrame:
     of them exist.
     """
     here = F.lit(True)
-    orders = distinct_ids(ds["shop_orders"], "customerid", "tenant_id", "ordertimestamp").withColumn("ordered", utc_day("ordertimestamp")).withColumn("here", here)
     products = named(ds["products"].withColumn("here", here), "labelid", ds["brands"], brand="name")
     articles = named(ds["articles"].select("id", "productid", "colorid", "sizeid"), "productid", products, product="name", category="category", gender="gender", brand="brand", has_product="here")
     articles = named(named(articles, "colorid", ds["colors"], color="name"), "sizeid", ds["sizes"], size="size").withColumn("here", here)
-    lines = distinct_ids(ds["order_positions"], "orderid", "articleid", "amount", "price")
-    lines = named(lines, "articleid", articles, has_article="here", **{c: c for c in ("productid", "product", "category", "gender", "brand", "color", "size", "has_product")})
-    lines = named(lines, "orderid", orders, has_order="here", ordered="ordered", customerid="customerid", tenant_id="tenant_id")
+    stored, columns = ds["order_positions"], ["articleid", "amount", "price"]
+    orders, lines = orders_and_lines(ds["shop_orders"], stored, ["customerid", "tenant_id", "ordertimestamp"], columns)
+    orders = orders.select(F.col("id").alias("_id"), utc_day("ordertimestamp").alias("ordered"), "customerid", "tenant_id", here.alias("has_order"))
+    lines = lines.join(orders, F.col("orderid") == F.col("_id"), "left").drop("_id")
+    lines = lines.unionByName(distinct_ids(stored.where("orderid IS NULL"), "orderid", *columns), allowMissingColumns=True)
+    lines = named(lines, "articleid", articles, stored, has_article="here", **{c: c for c in ("productid", "product", "category", "gender", "brand", "color", "size", "has_product")})
     return lines.na.fill(False, ["has_order", "has_article", "has_product"])
 
 
