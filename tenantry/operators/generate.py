@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tenantry import model
 from tenantry.functions import draws, keys
 from tenantry.functions.joins import small
+from tenantry.session import stored
 
 _TWO_POW_53 = float(2**53)
 MICROS_PER_DAY = 86_400_000_000
@@ -80,20 +81,20 @@ def distinct_indexes(seed: int, purpose: str, key: Column, k: Column, n: Column)
 
 
 def pick_k(
-    rows: DataFrame, key: str, group: str, k: Column, pool: DataFrame, pool_key: str, seed: int, purpose: str, keep: tuple[str, ...] = ()
+    rows: DataFrame, key: str, group: str, k: Column, pool: DataFrame, pool_key: str, seed: int, purpose: str, keep: tuple[str, ...] = (), pool_keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """(row key, pool key) pairs: ``k`` distinct pool rows per driving row, from the pool rows of its group.
 
-    Columns of ``rows`` named in ``keep`` go along. ``k`` is capped at the size of the row's pool. The pool is numbered within
+    Columns of ``rows`` named in ``keep`` and of the pool in ``pool_keep`` go along. ``k`` is capped at the size of the row's pool. The pool is numbered within
     each group; the group sizes are a small table (one row per group).
     """
-    idx, sizes = indexed_pool(pool.select(pool_key, group), [pool_key], [group])
+    idx, sizes = indexed_pool(pool.select(pool_key, group, *pool_keep), [pool_key], [group])
     sized = rows.join(small(sizes), group, "inner")
     kk = F.least(k, F.col("_n"))
     with_idx = sized.select(
         key, group, *keep, F.explode(distinct_indexes(seed, purpose, F.col(key), kk, F.col("_n"))).alias("_idx")
     )
-    return with_idx.join(idx, [group, "_idx"]).select(key, *keep, pool_key)
+    return with_idx.join(idx, [group, "_idx"]).select(key, *keep, pool_key, *pool_keep)
 
 
 # Products, prices, articles, stock ---------------------------------------------------------
@@ -188,19 +189,21 @@ def gender_pool(articles: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_line_picks(orders: DataFrame, pool: DataFrame, seed: int) -> DataFrame:
+def order_line_picks(orders: DataFrame, pool: DataFrame, seed: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """(order_id, article_id): 1–5 distinct articles of the order shopper's gender per order.
 
-    ``orders`` has ``order_id`` and ``gender``.
+    ``orders`` has ``order_id`` and ``gender``. Columns of the pool named in ``keep`` go along.
     """
     k = F.floor(F.lit(5) * draws.uniform(seed, "basket", "order_id") + F.lit(1)).cast("long")
-    return pick_k(orders.withColumn("_k", k), "order_id", "gender", F.col("_k"), pool.select("article_id", "gender"), "article_id", seed, "basket-pick")
+    return pick_k(orders.withColumn("_k", k), "order_id", "gender", F.col("_k"), pool, "article_id", seed, "basket-pick", pool_keep=keep)
 
 
 def generate_order_positions(orders: DataFrame, pool: DataFrame, seed: int, first_id: int) -> DataFrame:
-    """Lines for ``orders`` (order_id, gender): amount 1, price of the picked article."""
-    picks = order_line_picks(orders, pool, seed)
-    priced = picks.join(pool.select("article_id", "price"), "article_id")
+    """Lines for ``orders`` (order_id, gender): amount 1, price of the picked article.
+
+    Numbering reads the lines several times, so they are drawn once and stored.
+    """
+    priced = stored(order_line_picks(orders, pool, seed, keep=("price",)), "order-lines")
     numbered = keys.consecutive_ids(priced, ["order_id", "article_id"], first_id, "id")
     return numbered.select(
         "id", F.col("order_id").alias("orderid"), F.col("article_id").alias("articleid"),

@@ -141,3 +141,13 @@ def test_generated_products(spark, sf001):
     again = jobs.generate_products(spark, sf001, n=700, seed=3)
     assert sorted((r.id, r.name) for r in again.collect()) == sorted((r.id, r.name) for r in new)
     assert sorted(r.name for r in jobs.generate_products(spark, sf001, n=700, seed=4).collect()) != sorted(r.name for r in new)
+
+
+def test_lines_are_drawn_once_before_numbering(spark, monkeypatch):
+    # Made-up orders and articles.
+    orders = spark.range(200).select(F.col("id").alias("order_id"), F.lit("female").alias("gender"))
+    pool = spark.range(50).select(F.col("id").alias("article_id"), F.lit("female").alias("gender"), F.col("id").cast("decimal(19,2)").alias("price"))
+    lines = gen.generate_order_positions(orders, pool, 1, 10)
+    assert not any("Generate" in line for line in lines._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    rows = lines.collect()
+    assert sorted(r.id for r in rows) == list(range(10, 10 + len(rows))) and all(r.price == r.articleid for r in rows)
