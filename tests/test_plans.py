@@ -84,6 +84,7 @@ def _tables(job, *names):
 #: Jobs on order lines or stock movements, which grow fastest.
 GROWING = {
     "category_sales_monthly": reports.category_sales_monthly,
+    "brand_sales_by_tenant": reports.brand_sales_by_tenant,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
