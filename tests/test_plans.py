@@ -85,6 +85,7 @@ def _tables(job, *names):
 GROWING = {
     "category_sales_monthly": reports.category_sales_monthly,
     "brand_sales_by_tenant": reports.brand_sales_by_tenant,
+    "check_order_totals": quality.check_order_totals,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
