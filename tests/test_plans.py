@@ -86,6 +86,7 @@ GROWING = {
     "category_sales_monthly": reports.category_sales_monthly,
     "brand_sales_by_tenant": reports.brand_sales_by_tenant,
     "check_order_totals": quality.check_order_totals,
+    "repaired_totals": _tables(change_operators.repaired_totals, "shop_orders", "order_positions"),
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
