@@ -87,6 +87,7 @@ GROWING = {
     "brand_sales_by_tenant": reports.brand_sales_by_tenant,
     "check_order_totals": quality.check_order_totals,
     "repaired_totals": _tables(change_operators.repaired_totals, "shop_orders", "order_positions"),
+    "top_articles_by_tenant": reports.top_articles_by_tenant,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
