@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry import model
-from tenantry.functions import joins
-from tenantry.functions.columns import distinct_ids, utc_day
+from tenantry.functions.columns import orders_and_lines, utc_day
 
 #: Weeks that a forecast covers, and whole weeks before it that set a category's level.
 HORIZON, LEVEL_WEEKS = 4, 12
@@ -22,12 +21,12 @@ def weekly_units(lines: DataFrame, orders: DataFrame, articles: DataFrame, produ
     Units are summed per article and week before they meet the articles, so an
     article with a large share of all lines is no hot key.
     """
-    dated = distinct_ids(orders, "ordertimestamp").where("ordertimestamp IS NOT NULL")
+    dated, sold = orders_and_lines(orders.where("ordertimestamp IS NOT NULL"), lines, ["ordertimestamp"], ["articleid", "amount"])
     dated = dated.select(F.col("id").alias("orderid"), F.trunc(utc_day("ordertimestamp"), "week").alias("week"))
-    sold = distinct_ids(lines, "orderid", "articleid", "amount").join(dated, "orderid").groupBy("articleid", "week").agg(F.sum("amount").alias("units"))
+    sold = sold.join(dated, "orderid").groupBy("articleid", "week").agg(F.sum("amount").alias("units"))
     listed = products.where(F.col("category").isin(model.CATEGORIES)).select(F.col("id").alias("productid"), "category")
     kinds = articles.select(F.col("id").alias("_aid"), "productid").join(listed, "productid")
-    named = joins.skew_safe_join(sold, kinds, "articleid", "_aid")
+    named = sold.join(kinds, F.col("articleid") == F.col("_aid"))
     return named.groupBy("category", "week").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
 
 

@@ -88,6 +88,7 @@ GROWING = {
     "check_order_totals": quality.check_order_totals,
     "repaired_totals": _tables(change_operators.repaired_totals, "shop_orders", "order_positions"),
     "top_articles_by_tenant": reports.top_articles_by_tenant,
+    "weekly_units": _tables(forecast.weekly_units, "order_positions", "shop_orders", "articles", "products"),
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
