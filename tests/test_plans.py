@@ -89,6 +89,7 @@ GROWING = {
     "repaired_totals": _tables(change_operators.repaired_totals, "shop_orders", "order_positions"),
     "top_articles_by_tenant": reports.top_articles_by_tenant,
     "weekly_units": _tables(forecast.weekly_units, "order_positions", "shop_orders", "articles", "products"),
+    "stock_age": analytics.stock_age,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
