@@ -90,6 +90,7 @@ GROWING = {
     "top_articles_by_tenant": reports.top_articles_by_tenant,
     "weekly_units": _tables(forecast.weekly_units, "order_positions", "shop_orders", "articles", "products"),
     "stock_age": analytics.stock_age,
+    "stock_turnover_by_tenant": analytics.stock_turnover_by_tenant,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
