@@ -91,6 +91,7 @@ GROWING = {
     "weekly_units": _tables(forecast.weekly_units, "order_positions", "shop_orders", "articles", "products"),
     "stock_age": analytics.stock_age,
     "stock_turnover_by_tenant": analytics.stock_turnover_by_tenant,
+    "cross_tenant_line_details": reports.cross_tenant_line_details,
     "sales": lambda spark, folder: mart.sales(load_dataset(spark, folder)),
 }
 
