@@ -13,6 +13,7 @@ condition, so no file is ever read by one task as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from tenantry import model
 from tenantry.functions import keys
 from tenantry.functions.joins import small
 from tenantry.session import checkpoint_root, work_dir
-from tenantry.sources.tables import table_path, write_tables
+from tenantry.sources.tables import run_concurrently, table_path, write_tables
 
 HEADER_PATTERN = r'^COPY shop\.("?)([^"\s(]+)\1 \(([^)]*)\) FROM stdin;$'
 END_LINE = "\\."
@@ -327,24 +328,21 @@ TABLE_COLUMN = "table_name"
 ROWS_PER_BLOCK = 250_000
 
 
-def _data_lines(df: DataFrame, name: str, groups: int) -> DataFrame:
-    """(table_name, _g, _o, value): a table's data lines spread over ``groups`` blocks."""
-    return df.select(
-        F.lit(name).alias(TABLE_COLUMN),
-        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(groups)).alias("_g"),
-        F.lit(1).alias("_o"),
-        export_lines(df).alias("value"),
-    )
-
+def _in_blocks(df: DataFrame, name: str, blocks: int, together: int) -> DataFrame:
+    """(value): the text lines of a table in ``blocks`` complete blocks, each with its header and terminator.
 
-def _block_marks(spark: SparkSession, headers: dict[str, str], groups: dict[str, int]) -> DataFrame:
-    """One header (``_o`` 0) and one terminator (``_o`` 2) per table and block, from one small task."""
-    marks = [
-        F.struct(F.lit(t).alias("t"), F.lit(groups[t]).alias("n"), F.lit(o).alias("o"), F.lit(v).alias("v"))
-        for t, h in headers.items() for o, v in ((0, h), (2, END_LINE))
-    ]
-    every = spark.range(0, max(groups.values()), 1, 1).select(F.col("id").alias("_g"), F.explode(F.array(*marks)).alias("m"))
-    return every.where("_g < m.n").select(F.col("m.t").alias(TABLE_COLUMN), "_g", F.col("m.o").alias("_o"), F.col("m.v").alias("value"))
+    Rows are shuffled as they are and become text in their block, which takes
+    less room than shuffling text. About ``together`` rows with neighbouring ids
+    stay together, since they are much alike and compress well.
+    """
+    first = df.schema.fields[0]
+    near = isinstance(first.dataType, T.IntegralType)
+    key = [F.floor(F.col(f"`{first.name}`") / together)] if near else [F.col(f"`{c}`") for c in df.columns]
+    rows = df.withColumns({"_g": F.pmod(F.xxhash64(*key), F.lit(blocks)), "_o": F.lit(1)})
+    marks = F.array(*[F.struct(F.lit(o).alias("_o"), F.lit(v).alias("_mark")) for o, v in ((0, header_line(name, df.columns)), (2, END_LINE))])
+    marks = df.sparkSession.range(0, blocks, 1, 1).select(F.col("id").alias("_g"), F.inline(marks))
+    framed = rows.unionByName(marks, allowMissingColumns=True).repartitionById(blocks, F.col("_g").cast("int")).sortWithinPartitions("_g", "_o")
+    return framed.select(F.coalesce("_mark", export_lines(df)).alias("value"))
 
 
 def _block_counts(ds: dict[str, DataFrame], rows_per_block: int) -> dict[str, int]:
@@ -354,24 +352,19 @@ def _block_counts(ds: dict[str, DataFrame], rows_per_block: int) -> dict[str, in
 
 
 def write_exports(ds: dict[str, DataFrame], path: str, rows_per_block: int = ROWS_PER_BLOCK) -> None:
-    """Write every table as text-copy files, one folder per table, in one job.
-
-    Each table's lines are spread over as many blocks as its rows need, so a
-    task sorts about as many lines however large the table is; every block gets
-    its own header and terminator. Rows are shuffled
-    by (table, block) and sorted within each task as (table, block, header /
-    data / terminator), so every file Spark writes under
-    ``<path>/table_name=<table>/`` is a sequence of complete blocks. Lines are
-    built by JVM expressions where the rows are read.
+    """Write every table as text-copy files, one folder per table.
+
+    Each table's rows are spread over as many blocks as they need, so a task
+    sorts about as many however large the table is. Every task has one block, so
+    each file Spark writes under ``<path>/table_name=<table>/`` is complete.
     """
-    spark = next(iter(ds.values())).sparkSession
     blocks = _block_counts(ds, rows_per_block)
-    union = _block_marks(spark, {name: header_line(name, df.columns) for name, df in ds.items()}, blocks)
-    for name, df in ds.items():
-        union = union.unionByName(_data_lines(df, name, blocks[name]))
-    n = sum(blocks.values())
-    framed = union.repartition(n, TABLE_COLUMN, "_g").sortWithinPartitions(TABLE_COLUMN, "_g", "_o")
-    framed.select(TABLE_COLUMN, "value").write.mode("overwrite").partitionBy(TABLE_COLUMN).text(path)
+
+    def writer(name: str, df: DataFrame) -> Callable[[], None]:
+        lines = _in_blocks(df, name, blocks[name], max(1, rows_per_block // 1000))
+        return lambda: lines.write.mode("overwrite").text(table_folder(path, name))
+
+    run_concurrently([writer(name, df) for name, df in ds.items()])
 
 
 def table_folder(path: str, name: str) -> str:
