@@ -123,6 +123,22 @@ def test_blocks_follow_the_rows(spark, tmp_path):
     assert spark.read.text(dump.table_folder(str(tmp_path), "sizes")).count() == 2
 
 
+def test_rows_become_text_after_the_shuffle(spark):
+    # Made-up colours; neighbours must come out side by side.
+    rows = spark.range(1000).select("id", F.lit("c").alias("name"))
+    lines = [r.value for r in dump._in_blocks(rows, "colors", 4, 100).collect()]
+    ids = [int(x.split("\t")[0]) for x in lines if "\t" in x]
+    assert sorted(ids) == list(range(1000)) and lines.count("\\.") == 4
+    assert len({i // 100 for i in ids}) == 1 + sum(a // 100 != b // 100 for a, b in zip(ids, ids[1:]))
+
+
+def test_every_export_file_is_a_complete_block(spark, tmp_path):
+    dump.write_exports({"colors": spark.range(95).select("id")}, str(tmp_path), rows_per_block=10)
+    files = list((tmp_path / "table_name=colors").glob("part-*"))
+    texts = [f.read_text() for f in files]
+    assert len(files) == 10 and all(t.startswith("COPY") and t.endswith("\n\\.\n") for t in texts)
+
+
 def test_export_text_forms(spark):
     df = spark.createDataFrame(
         [(Decimal("-1234.5"), "a\\b\tc\nd", None, bytes([1, 171]))],
