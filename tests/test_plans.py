@@ -105,6 +105,12 @@ def test_tasks_follow_the_rows(spark, sf0001, name, monkeypatch):
     assert normalise(found.collect()) == want
 
 
+def test_every_shuffle_of_stock_age_follows_the_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(columns, "ROWS_PER_TASK", 100)
+    text = plan_text(analytics.stock_age(spark, sf0001))
+    assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
+
+
 def test_skew_safe_join_salts_hot_keys(spark, monkeypatch):
     from pyspark.sql import functions as F
 
