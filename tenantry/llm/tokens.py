@@ -64,8 +64,10 @@ class Encoder:
             return np.concatenate([np.zeros(0, self.dtype), *found]), np.array([len(x) for x in found], np.int64)
         ids, counts = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
         for first, last, data, borders in words.slices(texts, _SLICE):
-            start = np.flatnonzero((data[:-1] == 32) & ~_NOT_A_START[data[1:]]) if len(data) else borders[:0]
-            start = np.union1d(start, borders[:-1][borders[1:] > borders[:-1]])
+            begins = np.zeros(len(data), bool)
+            begins[:-1] = (data[:-1] == 32) & ~_NOT_A_START[data[1:]]
+            begins[borders[:-1][borders[1:] > borders[:-1]]] = True
+            start = np.flatnonzero(begins)
             end = np.append(start[1:], len(data)) if len(start) else start
             distinct, where, piece = np.unique(words.hashes(data, start, end), return_index=True, return_inverse=True)
             at = self._places(distinct, data, start[where], end[where])[piece]
@@ -101,7 +103,7 @@ class Encoder:
         ids = np.concatenate(self._ids([flat[a:b].decode() for a, b in zip(at[:-1], at[1:])]))
         length = np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1, prepend=0)
         known = np.concatenate([self.known, hashes])
-        by_hash = np.argsort(known)
+        by_hash = np.argsort(known, kind="stable")
         self.known = known[by_hash]
         self.start = np.concatenate([self.start, len(self.pool) + np.cumsum(length) - length])[by_hash]
         self.length = np.concatenate([self.length, length])[by_hash]
