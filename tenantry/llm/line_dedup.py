@@ -3,7 +3,9 @@
 Two lines within k edits of each other agree on at least one of k + 1 segments,
 shifted by at most k places. So every line is listed under its segments, and
 looked up by the substrings of its own that could equal a segment of a line of
-similar length. The lines that meet are compared by a banded, bit-parallel edit
+similar length. Where many lines share a segment, they meet instead where they
+agree in all text but the places of two edits, so that variants of one line make
+few pairs. The lines that meet are compared by a banded, bit-parallel edit
 distance. Everything is a column expression; lines travel as 128-bit hashes, and
 only those with a possible partner are read again as text.
 """
@@ -18,6 +20,10 @@ from tenantry.llm import tables
 EDITS = 2
 #: Shorter lines may differ in fewer edits, in step with their length: from half of it on, in one of two.
 SHORTEST = 24
+#: Entries under one segment from which on its lines meet by the rest of their text.
+CROWD = 16
+#: Parts, a power of two, into which a line is cut to say where it may differ.
+PARTS = 32
 
 
 def _places(edits: int) -> list[tuple[int, int, int]]:
@@ -27,13 +33,14 @@ def _places(edits: int) -> list[tuple[int, int, int]]:
     edits could share: before segment i there are at most i edits if it is the
     first to match, and after it at most ``edits`` - i, which leaves few shifts
     for each segment. Those without less and shift are the line's own segments,
-    under which it is listed.
+    under which it is listed. Of two equally long lines with up to two edits, one
+    sees the other moved to the right, if at all, so moves to the left are left out.
     """
     return [
         (less, i, shift)
         for less in range(edits + 1)
         for i in range(edits + 1)
-        for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)
+        for shift in range(max(0 if less == 0 and edits <= 2 else -i, less - (edits - i)), min(i, less + edits - i) + 1)
     ]
 
 
@@ -53,6 +60,50 @@ def keyed(lines: DataFrame, edits: int) -> DataFrame:
     return rows.withColumn("key", F.xxhash64(length, "i", part)).withColumn("own", (F.col("less") == 0) & (F.col("shift") == 0))
 
 
+def _gaps(edits: int) -> list[tuple[int, int, int, int, int]]:
+    """(less, parts, first, last, shift): where a line may differ from one ``less`` characters shorter.
+
+    Of two lines cut into ``parts``, all is equal before part ``first`` and after
+    part ``last``. Two edits in neighbouring parts leave it at that. Otherwise one
+    is in each, and the text between is equal too, moved by ``shift``. Parts are
+    as large as they can be with one or two of them between the edits. Of equally
+    long lines, the one whose text is moved to the right counts as the longer.
+    """
+    near = [(less, PARTS, i, i + 1, 0) for less in range(edits + 1) for i in range(PARTS - 1)]
+    sizes = [2**power for power in range(2, PARTS.bit_length())] if edits > 1 else []
+    moves = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+    return near + [(less, parts, i, i + gap, shift) for parts in sizes for gap in (2, 3) for i in range(parts - gap) for less, shift in moves]
+
+
+def keyed_by_rest(lines: DataFrame, edits: int) -> DataFrame:
+    """(key, half, own, first, last): ``lines`` once per gap, with the key of all text outside it, for one or two ``edits``.
+
+    Lines within the edits share a key under which both ``first`` and ``last``,
+    the hashes of the parts with an edit, differ.
+    """
+    names = ("less", "parts", "i", "j", "shift")
+    rows = lines.select("line", "n", "half", F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(names, gap)]) for gap in _gaps(edits)])))
+    length = F.col("n") - F.col("less")
+
+    def cut(part: Column) -> Column:
+        return F.floor(part * length.cast("long") / F.col("parts")).cast("int")
+
+    rows = rows.select("*", *[cut(F.col(part) + more).alias(f"{part}{more}") for part in "ij" for more in (0, 1)])
+
+    def text(start: str, end: str, shift: Column) -> Column:
+        return F.substring(F.col("line"), F.col(start) + shift + 1, F.col(end) - F.col(start))
+
+    less, one_gap = F.col("less"), F.col("j") == F.col("i") + 1
+    before, after = F.substring("line", F.lit(1), F.col("i0")), F.substring(F.col("line"), F.col("j1") + less + 1, F.col("n"))
+    return rows.select(
+        F.xxhash64(length, "parts", "i", "j", before, text("i1", "j0", F.col("shift")), after).alias("key"),
+        "half",
+        ((less == 0) & (F.col("shift") == 0)).alias("own"),
+        F.when(one_gap, F.col("half")).otherwise(F.xxhash64(text("i0", "i1", F.lit(0)))).alias("first"),
+        F.when(one_gap, F.col("half")).otherwise(F.xxhash64(text("j0", "j1", less))).alias("last"),
+    )
+
+
 def within(a: Column, b: Column, edits: int) -> Column:
     """Whether two array columns of characters are within ``edits`` edits.
 
@@ -149,52 +200,69 @@ def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -
     for fewer in range(edits - 1, 0, -1):
         # The first lengths that allow this many edits, and one more.
         low, high = (-(-shortest * e // edits) for e in (fewer, fewer + 1))
-        found = found.unionByName(_pairs_within(lines, fewer, low, high))
+        short = lines.where(F.col("n").between(low, high - 1 + fewer)).select("id", "line", "n").distinct()
+        found = found.unionByName(_pairs_within(tables.stored(short, "lines"), fewer, low, high))
     return found
 
 
 def _pairs_within(lines: DataFrame, edits: int, shortest: int, below: int | None = None) -> DataFrame:
-    """(x, y) ids of different lines within ``edits`` edits, the shorter one of ``shortest`` to ``below`` - 1 characters.
-
-    Only lines that share a key with a different line go on, which few do. Those
-    that meet under one are compared inside the join by the parities of their
-    words and characters, so most lines that merely share a segment make no pair;
-    then, as text, by their edit distance.
-    """
+    """(x, y) ids of different lines within ``edits`` edits, the shorter one of ``shortest`` to ``below`` - 1 characters."""
     long = lines.where(F.col("n") >= max(shortest, edits + 1))
     if below is not None:
         long = long.where(F.col("n") < below + edits)
+    both, texts = alike_pairs(long, edits)
+    for name in "xy":
+        both = both.join(texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")), name)
+
+    if below is not None:
+        both = both.where(F.least(F.char_length("line_x"), F.char_length("line_y")) < below)
 
+    def close(rest: Column) -> Column:
+        characters = F.struct(*[_characters(rest[name]).alias(name) for name in "xy"])
+        return _let(characters, lambda c: within(c["x"], c["y"], edits))
+
+    return both.where(_let(without_shared_ends(F.col("line_x"), F.col("line_y")), close)).select("x", "y")
+
+
+def alike_pairs(long: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """(x, y) ids of all different lines that may be within ``edits`` edits, and the texts of such lines by id.
+
+    Only lines that share a key with a different line go on, which few do. Those
+    of crowded segments meet by the rest of their text instead. Lines that meet
+    are compared inside the join by the parities of their words and characters,
+    so most lines that merely share a segment make no pair.
+    """
     # Half of the id is enough to meet; lines that share it are told apart by the whole id below.
     dealt = keyed(long.select("line", "n", F.col("id.a").alias("half")), edits).select("key", "half", "own")
     sharing = Window.partitionBy("key")
     spread = dealt.withColumn("low", F.min("half").over(sharing)).withColumn("high", F.max("half").over(sharing))
-    members = tables.stored(spread.where("low <> high").select("key", "half", "own").distinct(), "lines")
-    texts = long.select("id", "line", F.col("id.a").alias("half")).join(members.select("half").distinct(), "half", "left_semi").dropDuplicates(["id"])
+    members = spread.where("low <> high").select("key", "half", "own").distinct()
+    members = tables.stored(members.withColumn("size", F.count("*").over(sharing)), "lines")
+    texts = long.select("id", "line", "n", F.col("id.a").alias("half")).join(members.select("half").distinct(), "half", "left_semi").dropDuplicates(["id"])
     texts = tables.stored(texts.withColumn("words", parities(F.split("line", " "))).withColumn("characters", parities(_characters("line"))), "lines")
 
+    # More than two edits could be anywhere in the rest of the text.
+    crowded = F.col("size") > CROWD if edits <= 2 else F.lit(False)
+    rest = keyed_by_rest(texts.join(members.where(crowded).select("half").distinct(), "half", "left_semi"), edits)
+    for part in ("first", "last"):
+        rest = rest.withColumn(f"{part}_differs", F.min(part).over(sharing) != F.max(part).over(sharing))
+    rest = rest.where("first_differs and last_differs").select("key", "half", "own", "first", "last")
+    meeting = members.where(~crowded).select("key", "half", "own", F.col("half").alias("first"), F.col("half").alias("last"))
+    meeting = tables.stored(meeting.unionByName(rest), "lines")
+
     def side(rows: DataFrame, name: str) -> DataFrame:
-        found = rows.select("key", "half").join(texts.select("half", "id", "words", "characters"), "half")
-        return found.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "words", "characters")])
+        found = rows.join(texts.select("half", "id", "words", "characters"), "half")
+        return found.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "first", "last", "words", "characters")])
 
     def differ(column: str) -> Column:
         return F.bit_count(F.col(f"{column}_x").bitwiseXOR(F.col(f"{column}_y")))
 
-    x, y = side(members.where("own"), "x"), side(members, "y")
+    x, y = side(meeting.where("own"), "x"), side(meeting, "y")
     # An edit changes three words at most (it can split one in two), and two characters.
     alike = (x["key"] == y["key"]) & (F.col("id_x") != F.col("id_y")) & (differ("characters") <= 2 * edits) & (differ("words") <= 3 * edits)
-    both = x.join(y, alike).select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).distinct()
-    for name in "xy":
-        both = both.join(texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")), name)
-
-    if below is not None:
-        both = both.where(F.least(F.char_length("line_x"), F.char_length("line_y")) < below)
-
-    def close(rest: Column) -> Column:
-        characters = F.struct(*[_characters(rest[name]).alias(name) for name in "xy"])
-        return _let(characters, lambda c: within(c["x"], c["y"], edits))
-
-    return both.where(_let(without_shared_ends(F.col("line_x"), F.col("line_y")), close)).select("x", "y")
+    apart = (F.col("first_x") != F.col("first_y")) & (F.col("last_x") != F.col("last_y"))
+    both = x.join(y, alike & apart).select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).distinct()
+    return both, texts
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -201,6 +202,36 @@ def test_lines_within_two_edits_are_found(spark):
     assert got == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if distance(a, b) <= 2}
 
 
+def test_variants_of_one_line_make_few_pairs(spark):
+    """Made-up variants of one line: most have a word of their own added somewhere, some are two single edits from another."""
+    draw = random.Random(6)
+    base = " ".join("".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 8))) for _ in range(60))
+    lines = {base}
+    for i in range(240):
+        at = draw.randrange(len(base))
+        lines.add(base[:at] + "".join(draw.choices("aeiorst", k=4)) + base[at:])
+    for line in sorted(lines)[::12]:
+        a, b = sorted(draw.sample(range(len(line)), 2))
+        lines |= {line[:a] + c + line[a + d : b] + e + line[b + f :] for c, d, e, f in (("z", 1, "y", 1), ("z", 0, "", 1), ("", 1, "y", 0), ("z", 0, "y", 0))}
+    lines = sorted(lines)
+    named = line_dedup._named(line_dedup.lines_of(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    line_of = {tuple(r.id): r.line for r in named.collect()}
+    alike = {tuple(sorted((line_of[tuple(r.x)], line_of[tuple(r.y)]))) for r in line_dedup.alike_pairs(named, 2)[0].collect()}
+    assert len(alike) < 10 * len(lines)
+
+    def near(a: str, b: str) -> bool:
+        for _ in range(2):
+            same = len(os.path.commonprefix([a, b]))
+            a, b = a[same:][::-1], b[same:][::-1]
+        if min(len(a), len(b)) < 4:
+            return abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2
+        # What is left differs at both ends, so one edit is at each.
+        ends = ((1, 1), (0, 1), (1, 0))
+        return any(a[i : len(a) - k] == b[j : len(b) - m] for i, j in ends for k, m in ends)
+
+    assert near_lines(spark, lines) == [(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if near(a, b)]
+
+
 def test_personal_data_patterns():
     """All addresses and numbers are made up."""
     text = "a@b.c@d.e 1.2.3.4.5 x 999.1.1.1 y +1 (555) 010-0199 z 4111 1111 1111 1111"
