@@ -21,7 +21,7 @@ EDITS = 2
 #: Shorter lines may differ in fewer edits, in step with their length: from half of it on, in one of two.
 SHORTEST = 24
 #: Entries under one segment from which on its lines meet by the rest of their text.
-CROWD = 16
+CROWD = 8
 #: Parts, a power of two, into which a line is cut to say where it may differ.
 PARTS = 32
 
