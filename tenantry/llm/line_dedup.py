@@ -3,7 +3,7 @@
 Two lines within k edits of each other agree on at least one of k + 1 segments,
 shifted by at most k places. So every line is listed under its segments, and
 looked up by the substrings of its own that could equal a segment of a line of
-similar length. Where many lines share a segment, they meet instead where they
+similar length. The few lines that share a segment with another meet where they
 agree in all text but the places of two edits, so that variants of one line make
 few pairs. The lines that meet are compared by a banded, bit-parallel edit
 distance. Everything is a column expression; lines travel as 128-bit hashes, and
@@ -20,10 +20,8 @@ from tenantry.llm import tables
 EDITS = 2
 #: Shorter lines may differ in fewer edits, in step with their length: from half of it on, in one of two.
 SHORTEST = 24
-#: Entries under one segment from which on its lines meet by the rest of their text.
-CROWD = 8
 #: Parts, a power of two, into which a line is cut to say where it may differ.
-PARTS = 32
+PARTS = 16
 
 
 def _places(edits: int) -> list[tuple[int, int, int]]:
@@ -66,13 +64,14 @@ def _gaps(edits: int) -> list[tuple[int, int, int, int, int]]:
     Of two lines cut into ``parts``, all is equal before part ``first`` and after
     part ``last``. Two edits in neighbouring parts leave it at that. Otherwise one
     is in each, and the text between is equal too, moved by ``shift``. Parts are
-    as large as they can be with one or two of them between the edits. Of equally
-    long lines, the one whose text is moved to the right counts as the longer.
+    as large as they can be with one or two of them between the edits; with two,
+    the first one has an even number, or larger parts would do. Of equally long
+    lines, the one whose text is moved to the right counts as the longer.
     """
     near = [(less, PARTS, i, i + 1, 0) for less in range(edits + 1) for i in range(PARTS - 1)]
     sizes = [2**power for power in range(2, PARTS.bit_length())] if edits > 1 else []
     moves = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
-    return near + [(less, parts, i, i + gap, shift) for parts in sizes for gap in (2, 3) for i in range(parts - gap) for less, shift in moves]
+    return near + [(less, parts, i, i + gap, shift) for parts in sizes for gap in (2, 3) for i in range(0, parts - gap, gap - 1) for less, shift in moves]
 
 
 def keyed_by_rest(lines: DataFrame, edits: int) -> DataFrame:
@@ -82,7 +81,9 @@ def keyed_by_rest(lines: DataFrame, edits: int) -> DataFrame:
     the hashes of the parts with an edit, differ.
     """
     names = ("less", "parts", "i", "j", "shift")
-    rows = lines.select("line", "n", "half", F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(names, gap)]) for gap in _gaps(edits)])))
+    gaps = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(names, gap)]) for gap in _gaps(edits)])
+    # With four bytes for each character, a piece is found without reading all that is before it.
+    rows = lines.select("n", "half", F.encode("line", "UTF-32").alias("line")).select("*", F.inline(gaps))
     length = F.col("n") - F.col("less")
 
     def cut(part: Column) -> Column:
@@ -90,11 +91,12 @@ def keyed_by_rest(lines: DataFrame, edits: int) -> DataFrame:
 
     rows = rows.select("*", *[cut(F.col(part) + more).alias(f"{part}{more}") for part in "ij" for more in (0, 1)])
 
-    def text(start: str, end: str, shift: Column) -> Column:
-        return F.substring(F.col("line"), F.col(start) + shift + 1, F.col(end) - F.col(start))
+    def text(start: str | Column, end: str | Column, shift: Column) -> Column:
+        start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+        return F.substring(F.col("line"), 4 * (start + shift) + 1, 4 * (end - start))
 
     less, one_gap = F.col("less"), F.col("j") == F.col("i") + 1
-    before, after = F.substring("line", F.lit(1), F.col("i0")), F.substring(F.col("line"), F.col("j1") + less + 1, F.col("n"))
+    before, after = text(F.lit(0), "i0", F.lit(0)), text("j1", length, less)
     return rows.select(
         F.xxhash64(length, "parts", "i", "j", before, text("i1", "j0", F.col("shift")), after).alias("key"),
         "half",
@@ -190,6 +192,11 @@ def _characters(text: str | Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
 
+def _neighbours(characters: Column) -> Column:
+    """Each of an array of characters with the one after it, the last one alone."""
+    return F.transform(characters, lambda c, i: F.concat(c, F.coalesce(F.get(characters, i + 1), F.lit(""))))
+
+
 def near_pairs(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
     """(x, y) ids of all different lines within the edits that their length allows, each pair once.
 
@@ -227,39 +234,45 @@ def _pairs_within(lines: DataFrame, edits: int, shortest: int, below: int | None
 def alike_pairs(long: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
     """(x, y) ids of all different lines that may be within ``edits`` edits, and the texts of such lines by id.
 
-    Only lines that share a key with a different line go on, which few do. Those
-    of crowded segments meet by the rest of their text instead. Lines that meet
-    are compared inside the join by the parities of their words and characters,
-    so most lines that merely share a segment make no pair.
+    Only lines that share a segment with a different line go on, which few do.
+    They meet by the rest of their text, each under the same number of keys
+    however many share its segment, so the work grows with the lines. Lines that
+    meet are compared inside the join by the parities of their words, characters
+    and neighbouring characters, so most that are further apart make no pair.
     """
     # Half of the id is enough to meet; lines that share it are told apart by the whole id below.
-    dealt = keyed(long.select("line", "n", F.col("id.a").alias("half")), edits).select("key", "half", "own")
+    named = long.select("id", "line", "n", F.col("id.a").alias("half"))
     sharing = Window.partitionBy("key")
-    spread = dealt.withColumn("low", F.min("half").over(sharing)).withColumn("high", F.max("half").over(sharing))
-    members = spread.where("low <> high").select("key", "half", "own").distinct()
-    members = tables.stored(members.withColumn("size", F.count("*").over(sharing)), "lines")
-    texts = long.select("id", "line", "n", F.col("id.a").alias("half")).join(members.select("half").distinct(), "half", "left_semi").dropDuplicates(["id"])
-    texts = tables.stored(texts.withColumn("words", parities(F.split("line", " "))).withColumn("characters", parities(_characters("line"))), "lines")
-
-    # More than two edits could be anywhere in the rest of the text.
-    crowded = F.col("size") > CROWD if edits <= 2 else F.lit(False)
-    rest = keyed_by_rest(texts.join(members.where(crowded).select("half").distinct(), "half", "left_semi"), edits)
-    for part in ("first", "last"):
-        rest = rest.withColumn(f"{part}_differs", F.min(part).over(sharing) != F.max(part).over(sharing))
-    rest = rest.where("first_differs and last_differs").select("key", "half", "own", "first", "last")
-    meeting = members.where(~crowded).select("key", "half", "own", F.col("half").alias("first"), F.col("half").alias("last"))
-    meeting = tables.stored(meeting.unionByName(rest), "lines")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        found = rows.join(texts.select("half", "id", "words", "characters"), "half")
-        return found.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "first", "last", "words", "characters")])
+    def shared(dealt: DataFrame, part: str) -> DataFrame:
+        """Rows whose key is a line's own and has different values of ``part``."""
+        found = dealt.withColumn("low", F.min(part).over(sharing)).withColumn("high", F.max(part).over(sharing))
+        return found.withColumn("listed", F.max("own").over(sharing)).where("low <> high and listed").drop("low", "high", "listed")
+
+    members = shared(keyed(named.drop("id"), edits).select("key", "half", "own"), "half").select("half").distinct()
+    texts = named.join(members, "half", "left_semi").dropDuplicates(["id"])
+    for name, parts in (("words", F.split("line", " ")), ("characters", _characters("line")), ("neighbours", _let(_characters("line"), _neighbours))):
+        texts = texts.withColumn(name, parities(parts))
+    texts = tables.stored(texts, "lines")
 
-    def differ(column: str) -> Column:
-        return F.bit_count(F.col(f"{column}_x").bitwiseXOR(F.col(f"{column}_y")))
+    if edits <= 2:
+        dealt = keyed_by_rest(texts, edits)
+    else:
+        # More than two edits could be anywhere in the rest of the text.
+        dealt = keyed(texts.select("line", "n", "half"), edits).select("key", "half", "own", F.col("half").alias("first"), F.col("half").alias("last"))
+    meeting = tables.stored(shared(shared(dealt, "first"), "last"), "lines")
+
+    # An edit changes three words at most (it can split one in two), two characters, and four pairs of neighbours.
+    most = {"words": 3, "characters": 2, "neighbours": 4}
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.join(texts.select("half", "id", *most), "half")
+        return found.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "first", "last", *most)])
 
     x, y = side(meeting.where("own"), "x"), side(meeting, "y")
-    # An edit changes three words at most (it can split one in two), and two characters.
-    alike = (x["key"] == y["key"]) & (F.col("id_x") != F.col("id_y")) & (differ("characters") <= 2 * edits) & (differ("words") <= 3 * edits)
+    alike = (x["key"] == y["key"]) & (F.col("id_x") != F.col("id_y"))
+    for name, changes in most.items():
+        alike &= F.bit_count(F.col(f"{name}_x").bitwiseXOR(F.col(f"{name}_y"))) <= changes * edits
     apart = (F.col("first_x") != F.col("first_y")) & (F.col("last_x") != F.col("last_y"))
     both = x.join(y, alike & apart).select(F.least("id_x", "id_y").alias("x"), F.greatest("id_x", "id_y").alias("y")).distinct()
     return both, texts

@@ -232,6 +232,20 @@ def test_variants_of_one_line_make_few_pairs(spark):
     assert near_lines(spark, lines) == [(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if near(a, b)]
 
 
+def test_lines_are_dealt_alike_in_small_and_large_groups(spark, monkeypatch):
+    """Made-up lines, each with a word of its own in the middle: ten groups of 6 variants, then two groups of 30."""
+    draw = random.Random(8)
+    dealt, deal = [], line_dedup.keyed_by_rest
+    monkeypatch.setattr(line_dedup, "keyed_by_rest", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    for groups, size in ((10, 6), (2, 30)):
+        ends = [["".join(draw.choices("abcdefgh ", k=60)) for _ in range(2)] for _ in range(groups)]
+        lines = [f"{a} {''.join(draw.choices('rstuvw', k=8))} {b}" for a, b in ends for _ in range(size)]
+        named = line_dedup._named(line_dedup.lines_of(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+        line_dedup.alike_pairs(named, 2)
+    few, many = (rows.count() for rows in dealt)
+    assert few == many > 0
+
+
 def test_personal_data_patterns():
     """All addresses and numbers are made up."""
     text = "a@b.c@d.e 1.2.3.4.5 x 999.1.1.1 y +1 (555) 010-0199 z 4111 1111 1111 1111"
